@@ -207,27 +207,43 @@ def deviation(temperature: Column, target: Column) -> Column:
     return F.abs(temperature - target)
 
 
-def reading_stats(readings: DataFrame, shipments: DataFrame, threshold=EXCURSION_THRESHOLD) -> DataFrame:
+def reading_histogram(readings: DataFrame) -> DataFrame:
+    """Distinct readings per (shipment, temperature): id count and latest instant.
+
+    A grouped distinct count is planned as a partial aggregation on
+    (shipment, temperature, reading id) and a single shuffle on (shipment,
+    temperature), which both drops exact copies (they share all three) and
+    spreads a shipment that logs a third of all readings over as many tasks
+    as it has distinct temperatures.
+    """
+    return readings.groupBy("shipment_id", "temperature_c").agg(
+        F.count_distinct("reading_id").alias("n"), F.max("recorded_at").alias("last_at")
+    )
+
+
+def reading_stats(
+    readings: DataFrame, shipments: DataFrame, threshold=EXCURSION_THRESHOLD, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Per known shipment with readings: totals, excursions and extremes.
 
-    Readings are first de-duplicated by id and reduced to a histogram of
-    (shipment, temperature) counts, so even a shipment logging a third of all
-    readings contributes at most one row per distinct temperature to the join
-    with shipments. The deviation of every reading with the same temperature is
-    the same, so counting over the histogram is exact.
+    Readings are reduced to the per-shipment temperature histogram first, so
+    the join with shipment targets sees at most one row per distinct
+    temperature of a shipment. Every reading with the same temperature has the
+    same deviation, so counting over the histogram is exact. ``carry`` names
+    further shipment columns to keep, saving a second join with shipments.
 
-    Columns: shipment_id, total_readings, excursion_readings, max_deviation_c
-    (NULL without target), min_temperature_c, max_temperature_c, last_recorded_at.
+    Columns: shipment_id, the carried columns, total_readings,
+    excursion_readings, max_deviation_c (NULL without target),
+    min_temperature_c, max_temperature_c, last_recorded_at.
     """
-    deduped = distinct_readings(readings, "shipment_id", "temperature_c", "recorded_at")
-    histogram = deduped.groupBy("shipment_id", "temperature_c").agg(
-        F.count(F.lit(1)).alias("n"), F.max("recorded_at").alias("last_at")
-    )
-    targets = shipments.select("shipment_id", "required_temperature_c")
+    keep = ["shipment_id", *[c for c in carry if c != "required_temperature_c"]]
+    targets = shipments.select(*keep, "required_temperature_c")
     dev = deviation(F.col("temperature_c"), F.col("required_temperature_c"))
+    group = [*keep, *(["required_temperature_c"] if "required_temperature_c" in carry else [])]
     return (
-        histogram.join(targets, "shipment_id")
-        .groupBy("shipment_id")
+        reading_histogram(readings)
+        .join(targets, "shipment_id")
+        .groupBy(*group)
         .agg(
             F.sum("n").alias("total_readings"),
             F.coalesce(F.sum(F.when(dev > F.lit(threshold), F.col("n"))), F.lit(0)).cast("bigint").alias(

@@ -88,20 +88,26 @@ def shipment_flags(t: Tables, needed: set[str]) -> DataFrame:
     return out
 
 
-def _resolved(t: Tables) -> DataFrame:
-    """Shipments with one flag per reference telling whether it resolves."""
-    def ids(df: DataFrame, key: str, flag: str, alias: str) -> DataFrame:
-        return df.select(F.col(key).alias(alias)).groupBy(alias).agg(F.lit(True).alias(flag))
-
-    s = t.shipments
-    s = s.join(ids(t.customers, "customer_id", "_cust_ok", "customer_id"), "customer_id", "left")
-    s = s.join(ids(t.locations, "location_id", "_orig_ok", "origin_location_id"), "origin_location_id", "left")
-    s = s.join(
-        ids(t.locations, "location_id", "_dest_ok", "destination_location_id"), "destination_location_id", "left"
+def _resolved(t: Tables, base: DataFrame | None = None) -> DataFrame:
+    """Shipments (or ``base``) with one flag per reference telling whether it resolves.
+
+    Each flag is a correlated EXISTS, planned as an existence join: the
+    dimension needs no de-duplication, and a shipment row is never repeated.
+    """
+    s = (t.shipments if base is None else base).alias("s")
+
+    def exists(dim: DataFrame, key: str, column: str) -> Column:
+        d = dim.select(F.col(key).alias("_k")).alias("d")
+        return d.where(F.col("d._k") == F.col(f"s.{column}").outer()).exists()
+
+    return s.select(
+        "s.*",
+        exists(t.customers, "customer_id", "customer_id").alias("_cust_ok"),
+        exists(t.locations, "location_id", "origin_location_id").alias("_orig_ok"),
+        exists(t.locations, "location_id", "destination_location_id").alias("_dest_ok"),
+        exists(t.drivers, "driver_id", "driver_id").alias("_drv_ok"),
+        exists(t.vehicles, "vehicle_id", "vehicle_id").alias("_veh_ok"),
     )
-    s = s.join(ids(t.drivers, "driver_id", "_drv_ok", "driver_id"), "driver_id", "left")
-    s = s.join(ids(t.vehicles, "vehicle_id", "_veh_ok", "vehicle_id"), "vehicle_id", "left")
-    return s
 
 
 # --- check conditions -----------------------------------------------------
@@ -324,24 +330,32 @@ def dq_payment_mismatch(t: Tables) -> DataFrame:
 
 
 def structural_counts(t: Tables, tolerance=0.01) -> DataFrame:
-    """The fifteen structural counts, fused: one aggregation per input shape."""
-    shipments_only = {n: c() for n, (k, c, _) in SHIPMENT_CHECKS.items() if k == "shipments"}
-    flag_checks = {n: (c, need) for n, (k, c, need) in SHIPMENT_CHECKS.items() if k == "flags"}
+    """The fifteen structural counts, fused into four aggregations.
+
+    Every shipment-level check runs in one pass over shipments joined with
+    their existence flags and reference flags; the two grouped duplicate
+    checks run on their own keys; the three invoice checks share one pass
+    over invoices joined with their shipment.
+    """
+    flag_checks = {n: (c, need) for n, (k, c, need) in SHIPMENT_CHECKS.items()}
     needed = set().union(*[need for _, need in flag_checks.values()])
+    shipments = _resolved(t, shipment_flags(t, needed))
+    known = t.shipments.select(
+        "shipment_id", "actual_delivery_at", "agreed_revenue", F.lit(True).alias("_known")
+    )
+    invoices = t.invoices.join(known, "shipment_id", "left")
     parts = [
-        _count_checks(t.shipments, shipments_only),
+        _count_checks(shipments, {n: c() for n, (c, _) in flag_checks.items()}),
         _counts_to_rows(duplicate_references(t), [DUPLICATE_REFERENCES]),
-        _count_checks(_resolved(t), {BROKEN_FOREIGN_KEYS: _broken_fk()}),
-        _count_checks(shipment_flags(t, needed), {n: c() for n, (c, _) in flag_checks.items()}),
         _counts_to_rows(duplicate_reading_keys(t), [DUPLICATE_READINGS]),
         _count_checks(
-            _invoice_shipments(t),
+            invoices,
             {
-                UNDELIVERED_INVOICES: _c("actual_delivery_at").isNull(),
-                INVOICE_AMOUNT_MISMATCH: _amount_mismatch(tolerance),
+                UNDELIVERED_INVOICES: _flag("_known") & _c("actual_delivery_at").isNull(),
+                INVOICE_AMOUNT_MISMATCH: _flag("_known") & _amount_mismatch(tolerance),
+                PAYMENT_MISMATCH: INVOICE_CHECKS[PAYMENT_MISMATCH][1](),
             },
         ),
-        _count_checks(t.invoices, {PAYMENT_MISMATCH: INVOICE_CHECKS[PAYMENT_MISMATCH][1]()}),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -281,14 +281,12 @@ def driver_ranking(t: Tables, limit: int | None = 15) -> DataFrame:
 
 def worst_temperature_excursions(t: Tables, threshold=T.EXCURSION_THRESHOLD, limit: int | None = 20) -> DataFrame:
     """Shipments with at least one excursion, largest deviation first."""
-    stats = T.reading_stats(t.temperature_readings, t.shipments, threshold).where(F.col("excursion_readings") > 0)
+    carried = ("reference_number", "customer_id", "cargo_type", "required_temperature_c")
+    stats = T.reading_stats(t.temperature_readings, t.shipments, threshold, carried).where(
+        F.col("excursion_readings") > 0
+    )
     out = (
-        stats.join(
-            t.shipments.select(
-                "shipment_id", "reference_number", "customer_id", "cargo_type", "required_temperature_c"
-            ),
-            "shipment_id",
-        )
+        stats
         .join(t.customers.select("customer_id", "customer_name"), "customer_id")
         .orderBy(
             F.col("max_deviation_c").desc(),
@@ -369,17 +367,20 @@ def above_average_customers(t: Tables, limit: int | None = 20) -> DataFrame:
         )
         .join(t.customers.select("customer_id", "customer_name"), "customer_id")
     )
-    total = per.agg(F.sum(T.cents(F.col("lifetime_revenue")))).scalar()
-    count = per.agg(F.count("lifetime_revenue")).scalar()
-    above = T._int38(T.cents(F.col("lifetime_revenue")) * count) - T._int38(total)
+    stats = per.agg(
+        F.struct(F.sum(T.cents(F.col("lifetime_revenue"))).alias("total"), F.count("lifetime_revenue").alias("n"))
+    ).scalar()
+    with_mean = per.withColumn("_total", stats["total"]).withColumn("_n", stats["n"])
+    above = T._int38(T.cents(F.col("lifetime_revenue")) * F.col("_n")) - T._int38(F.col("_total"))
     out = (
-        per.where(above > 0)
+        with_mean.withColumn("_above", above)
+        .where(F.col("_above") > 0)
         .select(
             "customer_id",
             "customer_name",
             "delivered_shipments",
             "lifetime_revenue",
-            T.round_ratio(above, T._int38(count) * 100, 2, D23_2).alias("revenue_above_average"),
+            T.round_ratio(F.col("_above"), T._int38(F.col("_n")) * 100, 2, D23_2).alias("revenue_above_average"),
         )
         .orderBy(F.col("lifetime_revenue").desc(), F.col("customer_id").asc())
     )
