@@ -551,11 +551,21 @@ def restore_snapshot(spark, path, out=None):
     return snapshots.restore_snapshot(spark, f"{root}/snapshots/{name}", f"{root}/target", primary=path)
 
 
+def write_demo_tables(spark, out, shipments=20_000, customers=100, locations=50, drivers=100, vehicles=80):
+    """Write the generated demonstration data set as ``<out>/<table>.parquet``; returns row counts."""
+    from frostline.sources.generate import generate_dataset
+
+    t = generate_dataset(spark, shipments, customers, locations, drivers, vehicles)
+    for name, df in t.items():
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{out}/{name}.parquet")
+    return _row_counts(dict(load_tables(spark, out).items()))
+
+
 JOBS = {
     name: fn
     for name, fn in dict(globals()).items()
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
-    and name not in {"migrate_source_system", "source_system_report", "conformed_tables", "validate_batch", "main"}
+    and name not in {"migrate_source_system", "source_system_report", "conformed_tables", "validate_batch", "main", "write_demo_tables"}
 }
 
 
