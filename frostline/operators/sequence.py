@@ -7,7 +7,8 @@ numbering instead
 2. takes each row's position inside its partition,
 3. counts rows per partition (one small row per partition),
 4. turns those counts into starting offsets with a window over the counts
-   (as many rows as partitions, a bound fixed by the partition count), and
+   (as many rows as partitions, a bound fixed by the partition count, which
+   is sized from the input so each partition holds a bounded number of bytes), and
 5. adds the broadcast offset of the row's partition to its position.
 
 The positioned rows are checkpointed to the session's shared checkpoint
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from frostline.session import checkpoint_root
+from frostline.session import checkpoint_root, partitions_for
 
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -41,7 +42,7 @@ def assign_sequence(
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [_sort_key(k) for k in order_by]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     positioned = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)

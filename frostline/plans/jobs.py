@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,18 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out or scratch_path(spark, name)
 
 
+def _write_all(outputs: dict[str, tuple[DataFrame, str]], workers: int = 4) -> None:
+    """Write independent results concurrently: each is its own Spark job, and
+    the scheduler runs their stages side by side on the cluster."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [
+            pool.submit(lambda df=df, path=path: df.write.mode("errorifexists").parquet(path))
+            for df, path in outputs.values()
+        ]
+        for future in futures:
+            future.result()
+
+
 # --- business reports -----------------------------------------------------
 
 def executive_summary(spark, path):
@@ -493,12 +506,9 @@ def run_business_reports(spark, path, out=None):
     """Write the twelve business reports from one read of the tables; rows per report."""
     t = load_tables(spark, path)
     root = _out(spark, out, "reports")
-    written = {}
-    for name, fn in reports.REPORTS.items():
-        target = f"{root}/{name}.parquet"
-        fn(t).write.mode("errorifexists").parquet(target)
-        written[name] = spark.read.parquet(target)
-    return _row_counts(written, "report_name")
+    outputs = {name: (fn(t), f"{root}/{name}.parquet") for name, fn in reports.REPORTS.items()}
+    _write_all(outputs)
+    return _row_counts({name: spark.read.parquet(path) for name, (_, path) in outputs.items()}, "report_name")
 
 
 def acceptance_suite(spark, path, out=None, enforce=False):
@@ -519,18 +529,21 @@ def acceptance_suite(spark, path, out=None, enforce=False):
         if enforce:
             raise quality.QualityGateError("One or more structural data-quality checks failed")
         return rows
-    operational = quality.operational_exception_summary(t)
-    operational.write.mode("errorifexists").parquet(f"{root}/operational_exception_summary.parquet")
-    for name, fn in (
-        ("table_row_counts", quality.table_row_counts),
-        ("delivery_snapshot", quality.delivery_snapshot),
-        ("lifecycle_snapshot", quality.lifecycle_snapshot),
-        ("extreme_on_time_rates", quality.extreme_on_time_rates),
-        ("excursion_readings", quality.excursion_readings),
-        ("overdue_invoices", quality.overdue_invoices),
-        ("recent_latest_statuses", quality.recent_latest_statuses),
-    ):
-        fn(t).write.mode("errorifexists").parquet(f"{root}/{name}.parquet")
+    _write_all(
+        {
+            name: (fn(t), f"{root}/{name}.parquet")
+            for name, fn in (
+                ("operational_exception_summary", quality.operational_exception_summary),
+                ("table_row_counts", quality.table_row_counts),
+                ("delivery_snapshot", quality.delivery_snapshot),
+                ("lifecycle_snapshot", quality.lifecycle_snapshot),
+                ("extreme_on_time_rates", quality.extreme_on_time_rates),
+                ("excursion_readings", quality.excursion_readings),
+                ("overdue_invoices", quality.overdue_invoices),
+                ("recent_latest_statuses", quality.recent_latest_statuses),
+            )
+        }
+    )
     operational = spark.read.parquet(f"{root}/operational_exception_summary.parquet")
     return rows.unionByName(
         operational.select(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import terms as T
 from frostline.operators.views import OUTSTANDING_STATUSES
+from frostline.session import partitions_for
 from frostline.sources.tables import Tables
 
 # Sort orders of the four layouts, as (column, descending) pairs.
@@ -32,7 +33,7 @@ def _order(spec) -> list[Column]:
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partitions or partitions_for(df)
 
 
 def sorted_layout(df: DataFrame, order, partitions: int | None = None) -> DataFrame:

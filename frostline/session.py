@@ -68,3 +68,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared checkpoint root."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+# Target size of one range partition (and of one written file) in bytes.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def partitions_for(df, target_bytes: int | None = None) -> int:
+    """How many partitions ``df`` needs so that each holds about ``target_bytes``.
+
+    Uses the optimizer's size estimate of the plan (file sizes for scans), so
+    a layout of a large table gets proportionally many range partitions
+    instead of a fixed count; never fewer than the session's shuffle
+    partitions.
+    """
+    spark = df.sparkSession
+    target = target_bytes or int(spark.conf.get("frostline.targetPartitionBytes", str(TARGET_PARTITION_BYTES)))
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, -(-estimate // target))
