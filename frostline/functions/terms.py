@@ -208,16 +208,18 @@ def deviation(temperature: Column, target: Column) -> Column:
 
 
 def reading_histogram(readings: DataFrame) -> DataFrame:
-    """Distinct readings per (shipment, temperature): id count and latest instant.
+    """Distinct readings per (shipment, temperature): count and latest instant.
 
-    A grouped distinct count is planned as a partial aggregation on
-    (shipment, temperature, reading id) and a single shuffle on (shipment,
-    temperature), which both drops exact copies (they share all three) and
-    spreads a shipment that logs a third of all readings over as many tasks
-    as it has distinct temperatures.
+    Two steps, both safe when one shipment, or one shipment at one constant
+    temperature, holds a third of all readings: copies are dropped by a
+    shuffle keyed by the whole reading (spread by its near-unique id), and the
+    counts then combine within each partition before their own shuffle, so a
+    hot (shipment, temperature) group costs one row per partition.
     """
-    return readings.groupBy("shipment_id", "temperature_c").agg(
-        F.count_distinct("reading_id").alias("n"), F.max("recorded_at").alias("last_at")
+    return (
+        distinct_readings(readings, "shipment_id", "temperature_c", "recorded_at")
+        .groupBy("shipment_id", "temperature_c")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("recorded_at").alias("last_at"))
     )
 
 

@@ -91,23 +91,23 @@ def shipment_flags(t: Tables, needed: set[str]) -> DataFrame:
 def _resolved(t: Tables, base: DataFrame | None = None) -> DataFrame:
     """Shipments (or ``base``) with one flag per reference telling whether it resolves.
 
-    Each flag is a correlated EXISTS, planned as an existence join: the
-    dimension needs no de-duplication, and a shipment row is never repeated.
+    Each dimension is reduced to its distinct ids and left-joined, so a
+    shipment row is never repeated. A left outer join keeps the shipments on
+    the side AQE may split when one customer or location holds a large share
+    of them (an existence join could not be split).
     """
-    s = (t.shipments if base is None else base).alias("s")
-
-    def exists(dim: DataFrame, key: str, column: str) -> Column:
-        d = dim.select(F.col(key).alias("_k")).alias("d")
-        return d.where(F.col("d._k") == F.col(f"s.{column}").outer()).exists()
-
-    return s.select(
-        "s.*",
-        exists(t.customers, "customer_id", "customer_id").alias("_cust_ok"),
-        exists(t.locations, "location_id", "origin_location_id").alias("_orig_ok"),
-        exists(t.locations, "location_id", "destination_location_id").alias("_dest_ok"),
-        exists(t.drivers, "driver_id", "driver_id").alias("_drv_ok"),
-        exists(t.vehicles, "vehicle_id", "vehicle_id").alias("_veh_ok"),
+    def ids(df: DataFrame, key: str, flag: str, alias: str) -> DataFrame:
+        return df.select(F.col(key).alias(alias)).distinct().withColumn(flag, F.lit(True))
+
+    s = t.shipments if base is None else base
+    s = s.join(ids(t.customers, "customer_id", "_cust_ok", "customer_id"), "customer_id", "left")
+    s = s.join(ids(t.locations, "location_id", "_orig_ok", "origin_location_id"), "origin_location_id", "left")
+    s = s.join(
+        ids(t.locations, "location_id", "_dest_ok", "destination_location_id"), "destination_location_id", "left"
     )
+    s = s.join(ids(t.drivers, "driver_id", "_drv_ok", "driver_id"), "driver_id", "left")
+    s = s.join(ids(t.vehicles, "vehicle_id", "_veh_ok", "vehicle_id"), "vehicle_id", "left")
+    return s
 
 
 # --- check conditions -----------------------------------------------------
