@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import terms as T
-from frostline.operators import derive, integrity, quality, reports, sequence, views
+from frostline.operators import derive, integrity, operations, quality, reports, sequence, views
 from frostline.plans import catalog, layouts, snapshots, store
 from frostline.session import get_session, scratch_path
 from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SHIPMENTS, SOURCE_SYSTEMS, TABLE_NAMES, TABLES
@@ -126,6 +126,16 @@ def customer_delivery_slice(spark, path):
     return views.customer_delivery_slice(load_tables(spark, path))
 
 
+# --- operational monitoring -----------------------------------------------
+
+def lane_monthly_performance(spark, path):
+    return operations.lane_monthly_performance(load_tables(spark, path))
+
+
+def event_arrival_lag(spark, path):
+    return operations.event_arrival_lag(load_tables(spark, path))
+
+
 # --- acceptance metrics ---------------------------------------------------
 
 def table_row_counts(spark, path):
