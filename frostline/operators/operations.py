@@ -6,8 +6,10 @@
   readings reach the store (arrival ``created_at`` minus the event's own
   time), per source table and arrival day, to size store-and-forward delays
   and the lateness a streaming job must tolerate.
+* :func:`excursion_episodes` finds runs of consecutive out-of-range readings
+  per shipment and sensor (door openings, reefer faults) for claims and audits.
 
-Both group on several keys with map-side combining, so a busy lane or a busy
+All of them group on several keys with map-side combining, so a busy lane or a busy
 day never concentrates in one task; location labels join only to the
 per-lane rollup.
 """
@@ -22,6 +24,7 @@ from pyspark.sql.types import DecimalType
 
 from frostline.functions import terms as T
 from frostline.operators.reports import delivery_month
+from frostline.operators.sequence import assign_sequence
 from frostline.sources.tables import Tables
 
 # An arrival more than this many hours after its event counts as late.
@@ -95,3 +98,51 @@ def event_arrival_lag(t: Tables) -> DataFrame:
         _lag_by_day(t.temperature_readings, "temperature_readings", "reading_id", "recorded_at"),
     ]
     return reduce(DataFrame.unionByName, parts).orderBy("source_table", "arrival_date")
+
+
+def excursion_episodes(t: Tables, threshold=T.EXCURSION_THRESHOLD) -> DataFrame:
+    """Runs of consecutive excursion readings per shipment and sensor.
+
+    Readings of a (shipment, sensor) are ordered by time, then reading id; an
+    episode is a maximal run of consecutive readings whose deviation from the
+    shipment's target is above ``threshold``. One row per episode:
+    shipment_id, sensor_id, started_at, ended_at, duration_hours,
+    excursion_readings and peak_deviation_c.
+
+    Gaps and islands without a per-sensor window: every reading gets a dense
+    number in the global (shipment, sensor, time, id) order, excursion
+    readings get a second one in the same order, and within a run the
+    difference of the two is constant. Both numberings are range-partitioned
+    (so a trip logging a third of all readings spreads over many tasks), and
+    episodes are then a grouped aggregate with map-side combining.
+    """
+    order = ["shipment_id", "sensor_id", "recorded_at", "reading_id"]
+    readings = T.distinct_readings(t.temperature_readings, "shipment_id", "sensor_id", "recorded_at", "temperature_c")
+    targets = t.shipments.select("shipment_id", "required_temperature_c")
+    scored = readings.join(targets, "shipment_id").withColumn(
+        "_dev", T.deviation(F.col("temperature_c"), F.col("required_temperature_c"))
+    )
+    numbered = assign_sequence(scored.select(*order, "_dev"), order, name="_all")
+    excursions = numbered.where(F.col("_dev") > F.lit(threshold))
+    runs = assign_sequence(excursions, order, name="_exc")
+    return (
+        runs.groupBy("shipment_id", "sensor_id", (F.col("_all") - F.col("_exc")).alias("_island"))
+        .agg(
+            F.min("recorded_at").alias("started_at"),
+            F.max("recorded_at").alias("ended_at"),
+            F.count(F.lit(1)).alias("excursion_readings"),
+            F.max("_dev").cast(DecimalType(7, 2)).alias("peak_deviation_c"),
+        )
+        .select(
+            "shipment_id",
+            "sensor_id",
+            "started_at",
+            "ended_at",
+            T.round_ratio(
+                T.hours_between(F.col("started_at"), F.col("ended_at")), F.lit(T.MICROS_PER_HOUR), 2, DecimalType(18, 2)
+            ).alias("duration_hours"),
+            "excursion_readings",
+            "peak_deviation_c",
+        )
+        .orderBy("shipment_id", "sensor_id", "started_at")
+    )

@@ -136,6 +136,10 @@ def event_arrival_lag(spark, path):
     return operations.event_arrival_lag(load_tables(spark, path))
 
 
+def excursion_episodes(spark, path):
+    return operations.excursion_episodes(load_tables(spark, path))
+
+
 # --- acceptance metrics ---------------------------------------------------
 
 def table_row_counts(spark, path):

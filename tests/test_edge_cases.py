@@ -211,3 +211,24 @@ def test_checks_pass_on_null_and_fail_only_on_false(spark):
 def test_statuses_compare_exactly(spark, status):
     t = make_tables(spark, shipments=[shipment(1)], shipment_status_history=[event(1, 1, status, "2026-03-02 07:00:00")])
     assert quality.dq_delivered_mismatch(t).first().issue_count == 1
+
+
+def test_excursion_episodes_split_on_normal_readings_and_sensors(spark):
+    from frostline.operators.operations import excursion_episodes
+
+    hours = ["2026-03-01 0%d:00:00" % h for h in range(8)]
+    temps = ["9.00", "9.50", "2.00", "8.00", "8.00", "2.00", "2.00", "7.00"]
+    rows = [reading(i + 1, 1, temp, hours[i]) for i, temp in enumerate(temps)]
+    rows.append(reading(2, 1, "9.50", hours[1]))  # an exact repeat counts once
+    rows.append(reading(50, 1, "9.00", hours[2], sensor="LG-00001-B"))
+    t = make_tables(spark, shipments=[shipment(1, required_temperature_c=Decimal("2.00"))], temperature_readings=rows)
+    got = [
+        (r.sensor_id, r.started_at.hour, r.ended_at.hour, r.excursion_readings, r.peak_deviation_c, r.duration_hours)
+        for r in excursion_episodes(t).collect()
+    ]
+    assert got == [
+        ("LG-00001", 0, 1, 2, Decimal("7.50"), Decimal("1.00")),
+        ("LG-00001", 3, 4, 2, Decimal("6.00"), Decimal("1.00")),
+        ("LG-00001", 7, 7, 1, Decimal("5.00"), Decimal("0.00")),
+        ("LG-00001-B", 2, 2, 1, Decimal("7.00"), Decimal("0.00")),
+    ]
