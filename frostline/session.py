@@ -74,19 +74,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+# Upper bound on the partition count of one range partitioning.
+MAX_PARTITIONS = 100_000
+
+
 def partitions_for(df, target_bytes: int | None = None) -> int:
     """How many partitions ``df`` needs so that each holds about ``target_bytes``.
 
-    Uses the optimizer's size estimate of the plan (file sizes for scans), so
-    a layout of a large table gets proportionally many range partitions
-    instead of a fixed count; never fewer than the session's shuffle
-    partitions.
+    Sized from the bytes of the plan's leaf scans (the input it reads), since
+    the optimizer's estimate above a join can be far larger than any real
+    output. A layout of a large table thus gets proportionally many range
+    partitions instead of a fixed count: never fewer than the session's
+    shuffle partitions, never more than ``MAX_PARTITIONS``.
     """
     spark = df.sparkSession
     target = target_bytes or int(spark.conf.get("frostline.targetPartitionBytes", str(TARGET_PARTITION_BYTES)))
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
-        estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        total = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     except Exception:
         return floor
-    return max(floor, -(-estimate // target))
+    return int(min(MAX_PARTITIONS, max(floor, -(-total // target))))
