@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.plans import store
 from frostline.plans.store import table_digest
 from frostline.sources.schema import TABLE_NAMES
 from frostline.sources.tables import Tables, read_table, table_path
@@ -71,18 +72,19 @@ def _same_location(a: str, b: str) -> bool:
 def restore_snapshot(spark: SparkSession, snapshot: str, target: str, primary: str) -> DataFrame:
     """Restore ``snapshot`` into ``target`` and verify it against the manifest.
 
-    Raises :class:`RestoreError` if ``target`` is the primary location (before
+    ``target`` is a versioned store (:mod:`frostline.plans.store`): the
+    snapshot's eight tables are written as a new version and committed after
+    all of them are written, which replaces what readers of the target see
+    without removing anything stored there before. Raises
+    :class:`RestoreError` if ``target`` is the primary location (before
     writing anything) or if any restored table differs from the manifest.
     Returns one row: restore_check ('PASS') and the restored shipment count.
     """
     if _same_location(target, primary):
         raise RestoreError("refusing to restore over the primary location")
     manifest = spark.read.parquet(manifest_path(snapshot))
-    for name in TABLE_NAMES:
-        read_table(spark, snapshot, name).write.mode("overwrite").option("compression", "zstd").parquet(
-            table_path(target, name)
-        )
-    restored = Tables(**{n: read_table(spark, target, n) for n in TABLE_NAMES})
+    version = store.publish_version(spark, target, {n: read_table(spark, snapshot, n) for n in TABLE_NAMES})
+    restored = store.read_store(spark, target, version)
     check = digests(restored).alias("r").join(manifest.alias("m"), "table_name", "full_outer")
     mismatched = check.where(
         ~F.coalesce(

@@ -133,10 +133,8 @@ def append_batch(spark: SparkSession, root: str, table: str, batch: DataFrame) -
     already lists that folder the append already happened and nothing is
     written. Returns (folder, appended).
     """
-    digest = table_digest(batch).first()
-    key = f"{digest['row_count']}-{hashlib.sha1(digest['checksum'].encode()).hexdigest()[:16]}"
-    folder = f"append-{table}-{key}"
-    path = data_path(root, folder, table)
+    path = batch_folder(spark, root, table, batch)
+    folder = path
     manifest = current_manifest(spark, root)
     if manifest is None:
         raise FileNotFoundError(f"no committed version under {root}")
@@ -150,6 +148,13 @@ def append_batch(spark: SparkSession, root: str, table: str, batch: DataFrame) -
     return folder, True
 
 
+def batch_folder(spark: SparkSession, root: str, table: str, batch: DataFrame) -> str:
+    """The data folder an append of ``batch`` uses: named by the batch's content digest."""
+    digest = table_digest(batch).first()
+    key = f"{digest['row_count']}-{hashlib.sha1(digest['checksum'].encode()).hexdigest()[:16]}"
+    return data_path(root, f"append-{table}-{key}", table)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -16,8 +16,9 @@
   store only when it is clean against the stored keys.
 
 All three use a checkpoint location for their offsets and state; output is
-written per batch id so a restarted query neither loses nor double-applies
-a batch.
+written once per batch id (a replayed batch finds its completed output and
+writes nothing), so a restarted query neither loses nor double-applies a
+batch, and nothing written is ever overwritten.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from frostline.functions import terms as T
 from frostline.sources.schema import TABLES
-from frostline.streaming.sink import UpsertSink
+from frostline.streaming.sink import UpsertSink, completed_attempts, write_once
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -152,17 +153,32 @@ def start_validated_ingest(
         if found == 0 and not batch.isEmpty():
             _, appended = store.append_batch(spark, store_root, spec.name, batch)
         else:
-            violations.write.mode("overwrite").parquet(os.path.join(log_root, "violations", f"batch={batch_id:012d}"))
+            write_once(violations, os.path.join(log_root, "violations"), batch_id, "batch")
         rows = batch.count()
-        spark.createDataFrame(
-            [(batch_id, rows, found, bool(appended) or (found == 0 and rows == 0))],
-            "batch_id long, rows bigint, violations bigint, appended boolean",
-        ).write.mode("overwrite").parquet(os.path.join(log_root, "batches", f"batch={batch_id:012d}"))
+        stored_now = found == 0 and (rows == 0 or appended or _already_appended(spark, store_root, spec.name, batch))
+        write_once(
+            spark.createDataFrame(
+                [(batch_id, rows, found, stored_now)],
+                "batch_id long, rows bigint, violations bigint, appended boolean",
+            ),
+            os.path.join(log_root, "batches"),
+            batch_id,
+            "batch",
+        )
         violations.unpersist()
         batch.unpersist()
 
     return events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).start()
 
 
+def _already_appended(spark: SparkSession, store_root: str, table: str, batch: DataFrame) -> bool:
+    """Whether a replayed batch was appended by an earlier attempt."""
+    from frostline.plans import store
+
+    return store.batch_folder(spark, store_root, table, batch) in store.current_manifest(spark, store_root)["tables"][table]
+
+
 def ingest_log(spark: SparkSession, log_root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(log_root, "batches")).select("batch_id", "rows", "violations", "appended")
+    """One row per processed batch: batch_id, rows, violations and whether it is stored."""
+    paths = [p for _, p in sorted(completed_attempts(spark, os.path.join(log_root, "batches")).items())]
+    return spark.read.parquet(*paths).select("batch_id", "rows", "violations", "appended")

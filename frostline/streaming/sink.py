@@ -2,21 +2,59 @@
 
 A streaming aggregation in update mode emits, per micro-batch, the new value
 of every key that changed. The sink writes those rows, tagged with the batch
-id, to ``updates/batch=<id>``; overwriting that folder makes a replayed batch
-(after a restart) idempotent. The table's current state is the newest row per
-key over all batch folders. Every ``compact_every`` batches the folders up to
-that batch are merged into ``compacted/upto=<id>``, and readers start from the
-newest complete compaction, so the number of files read stays bounded.
+id, to a new folder ``updates/batch=<id>/attempt=<uuid>``; a write is complete
+once Spark's commit marker is in it. A batch replayed after a restart finds
+its completed attempt and writes nothing, so no batch is applied twice and
+nothing is ever overwritten or removed. The table's current state is the
+newest row per key over the completed attempts. Every ``compact_every``
+batches the updates up to that batch are merged into
+``compacted/upto=<id>/attempt=<uuid>``, and readers start from the newest
+complete compaction, so the number of folders read stays bounded.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def completed_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
+    """``{n: path}`` for subfolders ``<name>=n`` of ``folder`` holding a completed attempt."""
+    jvm, root, fs = _fs(spark, folder)
+    found: dict[int, str] = {}
+    if not fs.exists(root):
+        return found
+    for entry in fs.listStatus(root):
+        name = entry.getPath().getName()
+        if "=" not in name:
+            continue
+        number = int(name.split("=", 1)[1])
+        for attempt in fs.listStatus(entry.getPath()):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
+                found[number] = attempt.getPath().toString()
+                break
+    return found
+
+
+def write_once(df: DataFrame, folder: str, number: int, label: str) -> str:
+    """Write ``df`` as ``folder/<label>=number/attempt=<uuid>`` unless one is already complete."""
+    done = completed_attempts(df.sparkSession, folder)
+    if number in done:
+        return done[number]
+    path = os.path.join(folder, f"{label}={number:012d}", f"attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 class UpsertSink:
     def __init__(self, root: str, key: str, compact_every: int = 50):
         self.root = root
@@ -32,9 +70,8 @@ class UpsertSink:
         return os.path.join(self.root, "compacted")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` callback: store the batch's changed rows under its id."""
-        rows = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").parquet(os.path.join(self.updates, f"batch={batch_id:012d}"))
+        """``foreachBatch`` callback: store the batch's changed rows under its id, once."""
+        write_once(batch.withColumn("_batch", F.lit(batch_id).cast("long")), self.updates, batch_id, "batch")
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch.sparkSession, batch_id)
 
@@ -45,50 +82,23 @@ class UpsertSink:
             self.key, *[F.col(f"_row.{c}").alias(c) for c in ["_batch", *value_cols]]
         )
 
-    def _compactions(self, spark: SparkSession) -> list[int]:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.compacted)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        done = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
-
     def _read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        parts = []
-        done = [c for c in self._compactions(spark) if upto is None or c <= upto]
-        base = done[-1] if done else None
-        if base is not None:
-            parts.append(spark.read.parquet(os.path.join(self.compacted, f"upto={base:012d}")))
-        try:
-            updates = spark.read.option("basePath", self.updates).parquet(os.path.join(self.updates, "batch=*"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                updates = None
-            else:
-                raise
-        if updates is not None:
-            updates = updates.drop("batch")
-            if base is not None:
-                updates = updates.where(F.col("_batch") > base)
-            if upto is not None:
-                updates = updates.where(F.col("_batch") <= upto)
-            parts.append(updates)
-        if not parts:
+        compactions = {n: p for n, p in completed_attempts(spark, self.compacted).items() if upto is None or n <= upto}
+        base = max(compactions) if compactions else None
+        updates = {
+            n: p
+            for n, p in completed_attempts(spark, self.updates).items()
+            if (base is None or n > base) and (upto is None or n <= upto)
+        }
+        paths = ([compactions[base]] if base is not None else []) + [updates[n] for n in sorted(updates)]
+        if not paths:
             return None
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return rows
+        return spark.read.parquet(*paths)
 
     def compact(self, spark: SparkSession, upto: int) -> None:
         rows = self._read(spark, upto)
         if rows is not None:
-            self._latest(rows).write.mode("overwrite").parquet(os.path.join(self.compacted, f"upto={upto:012d}"))
+            write_once(self._latest(rows), self.compacted, upto, "upto")
 
     def table(self, spark: SparkSession) -> DataFrame | None:
         """Current state: the newest row per key (None before the first batch)."""

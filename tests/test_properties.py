@@ -78,7 +78,7 @@ def test_snapshot_restores_exactly_and_refuses_the_primary(spark, tables_dir):
     target = os.path.join(root, "restored")
     row = snapshots.restore_snapshot(spark, snap, target, primary=folder).first()
     assert (row.restore_check, row.shipments) == ("PASS", t.shipments.count())
-    again = snapshots.digests(load_tables(spark, target)).collect()
+    again = snapshots.digests(store.read_store(spark, target)).collect()
     assert sorted((r.table_name, r.row_count, r.checksum) for r in again) == sorted(
         (r.table_name, r.row_count, r.checksum) for r in manifest
     )
