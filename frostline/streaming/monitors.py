@@ -8,8 +8,8 @@
 * :func:`start_excursion_monitor` keeps per-shipment reading totals. Exact
   repeats are removed by a streaming de-duplication on ``reading_id`` with no
   watermark (a repeat counts once however late it arrives), so the
-  de-duplication state grows with the number of readings; the session should
-  use the RocksDB state store for that. Totals are a streaming aggregation
+  de-duplication state grows with the number of readings and is kept in the
+  RocksDB state store unless the session names another. Totals are a streaming aggregation
   that pre-aggregates within each batch, so one busy shipment never
   concentrates a batch.
 * :func:`start_validated_ingest` appends each arriving batch of events to a
@@ -90,6 +90,21 @@ def excursion_updates(readings: DataFrame, shipments: DataFrame, threshold=T.EXC
     )
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session names one.
+
+    State that grows with the stream (every reading id ever seen) then lives
+    on executor disk rather than in JVM memory. A restarted query keeps the
+    provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_KEY, None) is None:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def start_excursion_monitor(
     readings: DataFrame,
     shipments: DataFrame,
@@ -98,6 +113,7 @@ def start_excursion_monitor(
     threshold=T.EXCURSION_THRESHOLD,
     compact_every: int = 50,
 ) -> tuple[StreamingQuery, UpsertSink]:
+    prefer_rocksdb_state(readings.sparkSession)
     sink = UpsertSink(sink_root, "shipment_id", compact_every)
     query = (
         excursion_updates(readings, shipments, threshold)
