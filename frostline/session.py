@@ -12,11 +12,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every frostline job relies on. AQE re-plans joins from runtime
+# Settings every frostline job relies on. The web UI stays off: batch jobs
+# report through their results and logs, and open no server. AQE re-plans joins from runtime
 # sizes (broadcasting only sides measured under the threshold) and splits
 # skewed shuffle partitions, which matters for the national account and the
 # long-running cold-store trip that dominate some keys.
 SESSION_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -35,7 +37,7 @@ def get_session(master: str | None = None, app: str = "frostline", conf: dict |
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in SESSION_CONF.items():
-        if key == "spark.sql.session.timeZone" or not spark.conf.get(key, None):
+        if key.startswith("spark.sql.") and (key == "spark.sql.session.timeZone" or not spark.conf.get(key, None)):
             spark.conf.set(key, value)
     return spark
 
