@@ -88,24 +88,14 @@ def not_null_violations(df: DataFrame, table: Table) -> DataFrame | None:
 def check_violations(df: DataFrame, table: Table) -> DataFrame | None:
     """Rows whose check condition is FALSE (NULL passes)."""
     present = set(df.columns)
-    rules = []
-    for check in table.checks:
-        try:
-            cond = check.column()
-        except Exception:
-            continue
-        if not _referenced(check, table) <= present:
-            continue
-        rules.append(F.when(~F.coalesce(cond, F.lit(True)), F.lit(check.name)))
+    rules = [
+        F.when(~F.coalesce(check.column(), F.lit(True)), F.lit(check.name))
+        for check in table.checks
+        if set(check.columns) <= present
+    ]
     return _explode_rules(df, table, rules)
 
 
-def _referenced(check, table: Table) -> set[str]:
-    """The table's columns that a check reads, taken from its expression text."""
-    text = str(check.column())
-    return {c.name for c in table.columns if c.name in text}
-
-
 def validate_not_null(t: Tables) -> DataFrame:
     return _union([not_null_violations(df, TABLES[name]) for name, df in t.items()], t.shipments.sparkSession)
 

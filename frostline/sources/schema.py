@@ -51,10 +51,15 @@ class Col:
 
 @dataclass(frozen=True)
 class Check:
-    """A row rule; a row violates it only when the condition is FALSE."""
+    """A row rule; a row violates it only when the condition is FALSE.
+
+    ``condition`` builds the Column lazily, so no session is needed at import;
+    ``columns`` names the columns it reads.
+    """
 
     name: str
-    condition: object  # callable () -> Column, built lazily so no session is needed at import
+    condition: object
+    columns: tuple[str, ...] = ()
 
     def column(self) -> Column:
         return self.condition()
@@ -135,7 +140,7 @@ CUSTOMERS = Table(
         _CREATED,
     ),
     unique=(("customers_pkey", ("customer_id",)), ("customers_email_key", ("email",))),
-    checks=(Check("customers_customer_type_check", _in("customer_type", CUSTOMER_TYPES)),),
+    checks=(Check("customers_customer_type_check", _in("customer_type", CUSTOMER_TYPES), ("customer_type",)),),
     defaults={"active": True},
 )
 
@@ -189,8 +194,8 @@ VEHICLES = Table(
     ),
     unique=(("vehicles_pkey", ("vehicle_id",)), ("vehicles_unit_number_key", ("unit_number",))),
     checks=(
-        Check("vehicles_vehicle_type_check", _in("vehicle_type", VEHICLE_TYPES)),
-        Check("vehicles_model_year_check", lambda: _c("model_year").between(1990, 2100)),
+        Check("vehicles_vehicle_type_check", _in("vehicle_type", VEHICLE_TYPES), ("vehicle_type",)),
+        Check("vehicles_model_year_check", lambda: _c("model_year").between(1990, 2100), ("model_year",)),
     ),
     defaults={"refrigerated": False, "active": True},
 )
@@ -220,22 +225,24 @@ SHIPMENTS = Table(
     ),
     unique=(("shipments_pkey", ("shipment_id",)), ("shipments_reference_number_key", ("reference_number",))),
     checks=(
-        Check("shipments_weight_kg_check", lambda: _c("weight_kg") > 0),
-        Check("shipments_agreed_revenue_check", lambda: _c("agreed_revenue") >= 0),
-        Check("shipments_estimated_cost_check", lambda: _c("estimated_cost") >= 0),
-        Check("chk_different_locations", lambda: _c("origin_location_id") != _c("destination_location_id")),
-        Check("chk_scheduled_timeline", lambda: _c("scheduled_delivery_at") > _c("scheduled_pickup_at")),
+        Check("shipments_weight_kg_check", lambda: _c("weight_kg") > 0, ("weight_kg",)),
+        Check("shipments_agreed_revenue_check", lambda: _c("agreed_revenue") >= 0, ("agreed_revenue",)),
+        Check("shipments_estimated_cost_check", lambda: _c("estimated_cost") >= 0, ("estimated_cost",)),
+        Check("chk_different_locations", lambda: _c("origin_location_id") != _c("destination_location_id"), ("origin_location_id", "destination_location_id")),
+        Check("chk_scheduled_timeline", lambda: _c("scheduled_delivery_at") > _c("scheduled_pickup_at"), ("scheduled_pickup_at", "scheduled_delivery_at")),
         Check(
             "chk_actual_timeline",
             lambda: _c("actual_pickup_at").isNull()
             | _c("actual_delivery_at").isNull()
             | (_c("actual_delivery_at") >= _c("actual_pickup_at")),
+            ("actual_pickup_at", "actual_delivery_at"),
         ),
         Check(
             "chk_required_temperature",
             lambda: _c("required_temperature_c").isNull() | _c("required_temperature_c").between(-40, 25),
+            ("required_temperature_c",),
         ),
-        Check("chk_shipments_source_system", _in("source_system", SOURCE_SYSTEMS)),
+        Check("chk_shipments_source_system", _in("source_system", SOURCE_SYSTEMS), ("source_system",)),
     ),
     foreign_keys=(
         ForeignKey("fk_shipments_customer", "customer_id", "customers", "restrict"),
@@ -262,7 +269,7 @@ STATUS_HISTORY = Table(
         ("shipment_status_history_pkey", ("status_id",)),
         ("uq_shipment_status_event", ("shipment_id", "status", "status_time")),
     ),
-    checks=(Check("shipment_status_history_status_check", _in("status", STATUSES)),),
+    checks=(Check("shipment_status_history_status_check", _in("status", STATUSES), ("status",)),),
     foreign_keys=(ForeignKey("fk_status_shipment", "shipment_id", "shipments", "cascade"),),
 )
 
@@ -281,7 +288,7 @@ READINGS = Table(
         ("temperature_readings_pkey", ("reading_id",)),
         ("uq_sensor_reading", ("shipment_id", "sensor_id", "recorded_at")),
     ),
-    checks=(Check("temperature_readings_temperature_c_check", lambda: _c("temperature_c").between(-80, 60)),),
+    checks=(Check("temperature_readings_temperature_c_check", lambda: _c("temperature_c").between(-80, 60), ("temperature_c",)),),
     foreign_keys=(ForeignKey("fk_temperature_shipment", "shipment_id", "shipments", "cascade"),),
 )
 
@@ -305,13 +312,14 @@ INVOICES = Table(
         ("invoices_shipment_id_key", ("shipment_id",)),
     ),
     checks=(
-        Check("invoices_amount_check", lambda: _c("amount") >= 0),
-        Check("invoices_payment_status_check", _in("payment_status", PAYMENT_STATUSES)),
-        Check("chk_invoice_dates", lambda: _c("due_date") >= _c("invoice_date")),
+        Check("invoices_amount_check", lambda: _c("amount") >= 0, ("amount",)),
+        Check("invoices_payment_status_check", _in("payment_status", PAYMENT_STATUSES), ("payment_status",)),
+        Check("chk_invoice_dates", lambda: _c("due_date") >= _c("invoice_date"), ("invoice_date", "due_date")),
         Check(
             "chk_paid_timestamp",
             lambda: ((_c("payment_status") == "PAID") & _c("paid_at").isNotNull())
             | ((_c("payment_status") != "PAID") & _c("paid_at").isNull()),
+            ("payment_status", "paid_at"),
         ),
     ),
     foreign_keys=(ForeignKey("fk_invoice_shipment", "shipment_id", "shipments", "restrict"),),
