@@ -232,3 +232,44 @@ def test_excursion_episodes_split_on_normal_readings_and_sensors(spark):
         ("LG-00001", 7, 7, 1, Decimal("5.00"), Decimal("0.00")),
         ("LG-00001-B", 2, 2, 1, Decimal("7.00"), Decimal("0.00")),
     ]
+
+
+def test_conformance_reports_wrong_kinds_overflow_and_length(spark):
+    from frostline.sources.schema import SHIPMENTS
+
+    # Stored as text, as a careless export might; the values are made up for the test.
+    raw = spark.createDataFrame(
+        [
+            (1, "R" * 40, "12.345", "1.5"),
+            (2, "R" * 41, "not a number", "2"),
+            (3, "ok", "123456789.99", "999.999"),
+        ],
+        "shipment_id long, reference_number string, weight_kg string, required_temperature_c string",
+    )
+    got = sorted((r.row_key, r.column_name, r.problem) for r in integrity.conform_problems(raw, SHIPMENTS).collect())
+    assert got == [
+        ("2", "reference_number", "too_long"),
+        ("2", "weight_kg", "not_castable"),
+        ("3", "required_temperature_c", "overflow"),
+        ("3", "weight_kg", "overflow"),
+    ]
+    conformed = {r.shipment_id: r for r in integrity.conform(raw, SHIPMENTS).collect()}
+    assert conformed[1].weight_kg == Decimal("12.35") and conformed[1].required_temperature_c == Decimal("1.50")
+    assert conformed[2].weight_kg is None
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from frostline.sources.schema import CUSTOMERS, INVOICES
+
+    now = dt.datetime(2026, 7, 16, 12, tzinfo=dt.timezone.utc)
+    omitted = make_tables(spark, customers=[customer(1)]).customers.drop("active", "created_at")
+    filled = integrity.apply_defaults(omitted, CUSTOMERS, now).first()
+    assert filled.active is True and filled.created_at == dt.datetime(2026, 7, 16, 12)
+    explicit = make_tables(spark, invoices=[{**invoice(1, 1, None, "2026-04-01"), "payment_status": None}]).invoices
+    kept = integrity.apply_defaults(explicit, INVOICES, now).first()
+    assert kept.payment_status is None
+    report = integrity.default_fill_report({"customers": omitted, "invoices": explicit}, now)
+    got = {(r.table_name, r.column_name): (r.default_value, r.rows_filled) for r in report.collect()}
+    assert got[("customers", "active")] == ("true", 1)
+    assert got[("customers", "created_at")] == ("2026-07-16T12:00:00+00:00", 1)
+    assert got[("invoices", "payment_status")] == ("PENDING", 0)
