@@ -181,15 +181,6 @@ def latest_events(history: DataFrame) -> DataFrame:
     )
 
 
-def event_flags(history: DataFrame, *statuses: str) -> DataFrame:
-    """Per shipment, whether any event has each status (exact match).
-
-    Columns: shipment_id, has_<status lower-case> booleans.
-    """
-    aggs = [F.max(F.col("status") == s).alias(f"has_{s.lower()}") for s in statuses]
-    return history.groupBy("shipment_id").agg(*aggs)
-
-
 # --- temperature readings -------------------------------------------------
 
 def distinct_readings(readings: DataFrame, *cols: str) -> DataFrame:

@@ -24,14 +24,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DecimalType,
-    IntegralType,
-    StringType,
-    TimestampType,
-)
+from pyspark.sql.types import DecimalType, IntegralType, StringType
 
 from frostline.functions import terms as T
 from frostline.sources.schema import TABLES, Table
@@ -173,10 +166,6 @@ def validate_all(t: Tables) -> DataFrame:
 
 # --- types, lengths and defaults ------------------------------------------
 
-def _type_sql(dtype) -> str:
-    return dtype.simpleString()
-
-
 def conform_problems(df: DataFrame, table: Table) -> DataFrame | None:
     """Values that do not fit their declared type or length.
 

@@ -26,7 +26,7 @@ from frostline.functions import terms as T
 from frostline.operators import derive, integrity, operations, quality, reports, sequence, views
 from frostline.plans import catalog, layouts, snapshots, store
 from frostline.session import get_session, scratch_path
-from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SHIPMENTS, SOURCE_SYSTEMS, TABLE_NAMES, TABLES
+from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SOURCE_SYSTEMS, TABLES
 from frostline.sources.tables import Tables, load_raw_tables, load_tables, read_raw
 
 
