@@ -60,12 +60,14 @@ def _flag(name: str) -> Column:
 
 # --- per-shipment existence flags ----------------------------------------
 
-def shipment_flags(t: Tables, needed: set[str]) -> DataFrame:
+def shipment_flags(t: Tables, needed: set[str], reading_keys: DataFrame | None = None) -> DataFrame:
     """Shipments with the requested existence flags (all keyed by shipment id).
 
     Flags: has_event, has_delivered_event, has_cancelled_event, has_reading,
     has_invoice. Each source is reduced to one row per shipment before the
     join, so the joins are one-to-one and share one hash partitioning.
+    ``reading_keys``, when given, is an already reduced frame of readings with
+    a ``shipment_id`` column to take the reading flag from.
     """
     out = t.shipments
     history_flags = [f for f in ("has_event", "has_delivered_event", "has_cancelled_event") if f in needed]
@@ -78,9 +80,8 @@ def shipment_flags(t: Tables, needed: set[str]) -> DataFrame:
         flags = t.shipment_status_history.groupBy("shipment_id").agg(*[aggs[f].alias(f) for f in history_flags])
         out = out.join(flags, "shipment_id", "left")
     if "has_reading" in needed:
-        readings = t.temperature_readings.select("shipment_id").groupBy("shipment_id").agg(
-            F.lit(True).alias("has_reading")
-        )
+        source = t.temperature_readings if reading_keys is None else reading_keys
+        readings = source.select("shipment_id").groupBy("shipment_id").agg(F.lit(True).alias("has_reading"))
         out = out.join(readings, "shipment_id", "left")
     if "has_invoice" in needed:
         invoices = t.invoices.select("shipment_id").groupBy("shipment_id").agg(F.lit(True).alias("has_invoice"))
@@ -244,14 +245,22 @@ def duplicate_references(t: Tables) -> DataFrame:
     return dup.agg(F.count(F.lit(1)).alias(DUPLICATE_REFERENCES))
 
 
-def duplicate_reading_keys(t: Tables) -> DataFrame:
-    """(shipment, sensor, instant) keys held by two or more distinct reading ids.
+READING_KEY = ("shipment_id", "sensor_id", "recorded_at")
+
+
+def reading_key_counts(t: Tables) -> DataFrame:
+    """Distinct reading ids per (shipment, sensor, instant) key.
 
     Copies with the same reading id collapse first; the key includes the
     instant, so a shipment with a huge log still spreads over partitions.
     """
-    keys = ["shipment_id", "sensor_id", "recorded_at"]
-    per_key = T.distinct_readings(t.temperature_readings, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    keys = list(READING_KEY)
+    return T.distinct_readings(t.temperature_readings, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def duplicate_reading_keys(t: Tables, per_key: DataFrame | None = None) -> DataFrame:
+    """(shipment, sensor, instant) keys held by two or more distinct reading ids."""
+    per_key = reading_key_counts(t) if per_key is None else per_key
     return per_key.where(_c("n") > 1).agg(F.count(F.lit(1)).alias(DUPLICATE_READINGS))
 
 
@@ -335,11 +344,14 @@ def structural_counts(t: Tables, tolerance=0.01) -> DataFrame:
     Every shipment-level check runs in one pass over shipments joined with
     their existence flags and reference flags; the two grouped duplicate
     checks run on their own keys; the three invoice checks share one pass
-    over invoices joined with their shipment.
+    over invoices joined with their shipment. The per-key reading counts feed
+    both the reading flag and the duplicate-reading check, so readings are
+    scanned and shuffled once.
     """
     flag_checks = {n: (c, need) for n, (k, c, need) in SHIPMENT_CHECKS.items()}
     needed = set().union(*[need for _, need in flag_checks.values()])
-    shipments = _resolved(t, shipment_flags(t, needed))
+    per_key = reading_key_counts(t)
+    shipments = _resolved(t, shipment_flags(t, needed, reading_keys=per_key))
     known = t.shipments.select(
         "shipment_id", "actual_delivery_at", "agreed_revenue", F.lit(True).alias("_known")
     )
@@ -347,7 +359,7 @@ def structural_counts(t: Tables, tolerance=0.01) -> DataFrame:
     parts = [
         _count_checks(shipments, {n: c() for n, (c, _) in flag_checks.items()}),
         _counts_to_rows(duplicate_references(t), [DUPLICATE_REFERENCES]),
-        _counts_to_rows(duplicate_reading_keys(t), [DUPLICATE_READINGS]),
+        _counts_to_rows(duplicate_reading_keys(t, per_key), [DUPLICATE_READINGS]),
         _count_checks(
             invoices,
             {
