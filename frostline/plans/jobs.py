@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -600,13 +601,23 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Run one frostline job over a folder of freight tables.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet for the eight tables")
-    parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
+    parser.add_argument(
+        "--out",
+        help="for jobs that write (store, layouts, snapshots, deletes, migration): where to write; "
+        "for the others: write the result here as Parquet instead of printing it",
+    )
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = get_session(args.master)
     job = JOBS[args.job]
-    result = enforce_quality_gate(spark, args.tables) if args.job == "quality_gate" else job(spark, args.tables)
-    if args.out:
+    writes = "out" in inspect.signature(job).parameters
+    if args.job == "quality_gate":
+        result = enforce_quality_gate(spark, args.tables)
+    elif writes:
+        result = job(spark, args.tables, out=args.out)
+    else:
+        result = job(spark, args.tables)
+    if args.out and not writes:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)

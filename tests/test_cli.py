@@ -36,3 +36,14 @@ def test_quality_gate_job_fails_on_dirty_tables():
     done = run("quality_gate", os.path.join(data_root(), "sf0.001"))
     assert done.returncode != 0
     assert "One or more structural data-quality checks failed" in done.stderr
+
+
+def test_writing_job_uses_out_as_its_location(tmp_path):
+    out = tmp_path / "layout"
+    done = subprocess.run(
+        [sys.executable, "-m", "frostline.plans.jobs", "layout_open_shipments", "--tables",
+         os.path.join(data_root(), "sf0.001"), "--out", str(out), "--master", "local[2]"],
+        capture_output=True, text=True, timeout=600, env={**os.environ, "PYTHONPATH": REPO}, cwd=REPO,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert (out / "layout_open_shipments.parquet" / "_SUCCESS").exists()
