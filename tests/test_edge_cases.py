@@ -273,3 +273,37 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert got[("customers", "active")] == ("true", 1)
     assert got[("customers", "created_at")] == ("2026-07-16T12:00:00+00:00", 1)
     assert got[("invoices", "payment_status")] == ("PENDING", 0)
+
+
+def test_active_exceptions_put_unscheduled_first_and_allow_negative_hours(spark):
+    t = make_tables(
+        spark,
+        customers=[customer(1)],
+        shipments=[
+            shipment(1, actual_delivery_at=None, scheduled_delivery_at=None),
+            shipment(2, actual_delivery_at=None, scheduled_delivery_at=ts("2026-07-15 21:45:00")),
+            shipment(3, actual_delivery_at=None, scheduled_delivery_at=ts("2026-07-16 01:30:00")),
+            shipment(4, actual_delivery_at=None, scheduled_delivery_at=ts("2026-07-10 00:00:00")),
+        ],
+        shipment_status_history=[
+            event(1, 1, "IN_TRANSIT", "2026-07-01 00:00:00"),
+            event(2, 2, "DELAYED", "2026-07-15 22:00:00"),
+            event(3, 3, "PICKED_UP", "2026-07-14 00:00:00"),
+            event(4, 4, "in_transit", "2026-07-09 00:00:00"),
+        ],
+    )
+    rows = [(r.reference_number, r.hours_past_scheduled_delivery) for r in reports.active_exceptions(t).collect()]
+    assert rows == [("REF-1", None), ("REF-2", Decimal("2.3")), ("REF-3", Decimal("-1.5"))]
+
+
+def test_worklists_exclude_unscheduled_and_unknown_customers(spark):
+    t = make_tables(
+        spark,
+        shipments=[
+            shipment(1, actual_delivery_at=None, scheduled_delivery_at=None),
+            shipment(2, actual_delivery_at=None, scheduled_delivery_at=ts("2026-07-15 23:59:59")),
+            shipment(3, actual_delivery_at=None, scheduled_delivery_at=ts("2026-07-16 00:00:00")),
+        ],
+    )
+    assert [r.shipment_id for r in views.oldest_open_shipments(t).collect()] == [2]
+    assert views.customer_delivery_slice(t, customer_id=999).count() == 0
