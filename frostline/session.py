@@ -75,6 +75,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+# Plan leaves whose size estimate is the size of the files they read.
+FILE_SCANS = ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation", "DataSourceV2ScanRelation")
+
 # Upper bound on the partition count of one range partitioning.
 MAX_PARTITIONS = 100_000
 
@@ -82,9 +85,11 @@ MAX_PARTITIONS = 100_000
 def partitions_for(df, target_bytes: int | None = None) -> int:
     """How many partitions ``df`` needs so that each holds about ``target_bytes``.
 
-    Sized from the bytes of the plan's leaf scans (the input it reads), since
-    the optimizer's estimate above a join can be far larger than any real
-    output. A layout of a large table thus gets proportionally many range
+    Sized from the bytes of the plan's leaf file scans (the input it reads),
+    since the optimizer's estimate above a join can be far larger than any
+    real output. When a leaf is not a file scan (a checkpoint or an in-memory
+    table, whose size estimates are unreliable), the partition count the
+    input already has is used instead. A layout of a large table thus gets proportionally many range
     partitions instead of a fixed count: never fewer than the session's
     shuffle partitions, never more than ``MAX_PARTITIONS``.
     """
@@ -93,7 +98,10 @@ def partitions_for(df, target_bytes: int | None = None) -> int:
     floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        total = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+        nodes = [leaves.apply(i) for i in range(leaves.size())]
+        if not all(n.getClass().getSimpleName() in FILE_SCANS for n in nodes):
+            return int(min(MAX_PARTITIONS, max(floor, df._jdf.rdd().getNumPartitions())))
+        sizes = [int(str(n.stats().sizeInBytes())) for n in nodes]
     except Exception:
         return floor
-    return int(min(MAX_PARTITIONS, max(floor, -(-total // target))))
+    return int(min(MAX_PARTITIONS, max(floor, -(-sum(sizes) // target))))
