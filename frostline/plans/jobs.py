@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from frostline.functions import terms as T
 from frostline.operators import derive, integrity, operations, quality, reports, sequence, views
 from frostline.plans import catalog, layouts, snapshots, store
-from frostline.session import get_session, scratch_path
+from frostline.session import checkpoint_root, get_session, scratch_path
 from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SOURCE_SYSTEMS, TABLES
 from frostline.sources.tables import Tables, load_raw_tables, load_tables, read_raw
 
@@ -35,6 +35,17 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out or scratch_path(spark, name)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the session's shared folder.
+
+    Used where a job must both decide on a result (is it empty?) and return
+    it: the validators then run once, and the returned rows survive the loss
+    of an executor.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _write_all(outputs: dict[str, tuple[DataFrame, str]], workers: int = 4) -> None:
     """Write independent results concurrently: each is its own Spark job, and
     the scheduler runs their stages side by side on the cluster."""
@@ -319,7 +330,7 @@ def delete_restrict(spark, path, parent="customers", ids=None, out=None):
     The delete is all or nothing: any blocker refuses it and nothing is written.
     """
     t = load_tables(spark, path)
-    blockers = integrity.delete_restrict(t, parent, ids)
+    blockers = _materialized(integrity.delete_restrict(t, parent, ids))
     if blockers.isEmpty():
         if ids is None:
             ids = t.get(parent).where(F.col("active") == F.lit(False)).select(TABLES[parent].key)
@@ -435,7 +446,7 @@ def build_validated_store(spark, path, out=None, now=None, as_of=T.AS_OF):
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     frames = conformed_tables(load_raw_tables(spark, path), now)
-    violations = integrity.validate_all(Tables(**frames))
+    violations = _materialized(integrity.validate_all(Tables(**frames)))
     if violations.isEmpty():
         root = _out(spark, out, "store")
         manifest = store.publish_version(spark, root, frames, now)
@@ -468,7 +479,7 @@ def append_validated_batch(
     if store.current_manifest(spark, root) is None:
         store.publish_version(spark, root, {table: stored})
     current = store.read_store_table(spark, store.current_manifest(spark, root), table)
-    violations = validate_batch(t, table, batch, current)
+    violations = _materialized(validate_batch(t, table, batch, current))
     if violations.isEmpty():
         store.append_batch(spark, root, table, batch)
     return violations
