@@ -63,6 +63,21 @@ def midnight_lit(day) -> Column:
     return instant_lit(as_date(day))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    column = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_midnight(day) -> Column:
+    """00:00 UTC of a date, whatever the session time zone."""
+    column = F.col(day) if isinstance(day, str) else day
+    return F.timestamp_micros(F.unix_date(column).cast("long") * F.lit(MICROS_PER_DAY))
+
+
 # --- delivery terms -------------------------------------------------------
 
 def delivered() -> Column:

@@ -68,7 +68,7 @@ def _lag_by_day(df: DataFrame, source: str, id_col: str, time_col: str) -> DataF
     distinct = df.select(id_col, time_col, "created_at").distinct()
     return (
         distinct.where(F.col("created_at").isNotNull() & F.col(time_col).isNotNull())
-        .groupBy(F.to_date("created_at").alias("arrival_date"))
+        .groupBy(T.utc_date("created_at").alias("arrival_date"))
         .agg(
             F.count(F.lit(1)).alias("arrivals"),
             T.count_where(late).alias("late_arrivals"),

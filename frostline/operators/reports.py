@@ -37,7 +37,7 @@ def _delivery_aggs() -> list:
 
 def delivery_month() -> "F.Column":
     """First day of the UTC month of the actual delivery."""
-    return F.trunc(F.to_date("actual_delivery_at"), "month")
+    return F.trunc(T.utc_date("actual_delivery_at"), "month")
 
 
 def executive_summary(t: Tables) -> DataFrame:

@@ -307,3 +307,22 @@ def test_worklists_exclude_unscheduled_and_unknown_customers(spark):
     )
     assert [r.shipment_id for r in views.oldest_open_shipments(t).collect()] == [2]
     assert views.customer_delivery_slice(t, customer_id=999).count() == 0
+
+
+def test_dates_are_utc_whatever_the_session_zone(spark):
+    from frostline.operators import derive
+
+    t = make_tables(
+        spark,
+        shipments=[shipment(1, actual_delivery_at=ts("2026-03-01 02:00:00")), shipment(2, actual_delivery_at=ts("2026-02-28 23:30:00"))],
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+        months = [(r.delivery_month, r.delivered_shipments) for r in reports.monthly_revenue_growth(t).collect()]
+        invoices = {r.shipment_id: (r.invoice_date, r.paid_at) for r in derive.derive_invoices(t.shipments).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert months == [(dt.date(2026, 2, 1), 1), (dt.date(2026, 3, 1), 1)]
+    assert invoices[1][0] == dt.date(2026, 3, 2)
+    assert invoices[1][1] == dt.datetime(2026, 3, 8)
