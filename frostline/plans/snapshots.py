@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,25 @@ def digests(t: Tables, label: str | None = None) -> DataFrame:
 def snapshot_tables(spark: SparkSession, t: Tables, root: str, now: dt.datetime | None = None) -> DataFrame:
     """Write all eight tables under a new UTC-stamped snapshot, then its manifest.
 
-    Returns the manifest as read back. An existing snapshot of the same name is
-    never overwritten: the write fails instead.
+    The eight tables are written concurrently (independent jobs); the
+    manifest is written only after all of them. Returns the manifest as read
+    back. An existing snapshot of the same name is never overwritten: the
+    write fails instead.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
     name = snapshot_name(now)
     folder = os.path.join(root, name)
-    for table, df in t.items():
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(table_path(folder, table))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        writes = [
+            pool.submit(
+                lambda df=df, table=table: df.write.mode("errorifexists")
+                .option("compression", "zstd")
+                .parquet(table_path(folder, table))
+            )
+            for table, df in t.items()
+        ]
+        for write in writes:
+            write.result()
     written = Tables(**{n: read_table(spark, folder, n) for n in TABLE_NAMES})
     digests(written, name).coalesce(1).write.mode("errorifexists").parquet(manifest_path(folder))
     return spark.read.parquet(manifest_path(folder)).orderBy("table_name")
