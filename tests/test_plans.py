@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import re
 import io
 
 import pytest
@@ -56,3 +57,27 @@ def test_latest_status_count_reads_one_column(t):
 def test_structural_report_reads_readings_once_per_use(t):
     text = formatted(quality.structural_quality_report(t))
     assert text.count("temperature_readings.parquet") <= 3
+
+
+def test_reading_totals_combine_before_every_shuffle(t):
+    text = plan(reports.worst_temperature_excursions(t))
+    assert "Window" not in text
+    # the per (shipment, temperature) counts are partial aggregates ahead of their exchange
+    assert re.search(r"HashAggregate\(keys=\[shipment_id#\d+L?, temperature_c#\d+\], functions=\[partial_count", text)
+
+
+def test_latest_status_combines_per_partition(t):
+    text = plan(views.shipment_current_status(t))
+    partial = text.index("partial_max")
+    exchange = text.index("Exchange hashpartitioning(shipment_id")
+    # in the printed tree the partial aggregate sits below (after) the exchange
+    assert partial > exchange
+
+
+def test_no_window_partitions_readings_in_excursion_episodes(t):
+    from frostline.operators.operations import excursion_episodes
+
+    text = plan(excursion_episodes(t))
+    windows = [line for line in text.split("\n") if "Window [" in line]
+    # the only windows are the numbering offsets, one row per partition
+    assert windows and all("windowspecdefinition(_part" in line for line in windows)
