@@ -130,17 +130,20 @@ def append_batch(spark: SparkSession, root: str, table: str, batch: DataFrame) -
     """Append ``batch`` to ``table`` in a new version, once.
 
     The batch folder is named by the batch's digest; if the current version
-    already lists that folder the append already happened and nothing is
-    written. Returns (folder, appended).
+    already lists data under that folder the append already happened and
+    nothing is written. Each attempt writes its own subfolder, so an attempt
+    stopped half-way never blocks the next one, and a completed but
+    uncommitted attempt is reused. Returns (folder, appended).
     """
-    path = batch_folder(spark, root, table, batch)
-    folder = path
+    folder = batch_folder(spark, root, table, batch)
     manifest = current_manifest(spark, root)
     if manifest is None:
         raise FileNotFoundError(f"no committed version under {root}")
-    if path in manifest["tables"][table]:
+    if is_appended(manifest, table, folder):
         return folder, False
-    if not _exists(spark, path):
+    path = _completed_attempt(spark, folder)
+    if path is None:
+        path = os.path.join(folder, f"attempt={uuid.uuid4().hex}")
         write_table(batch, path)
     tables = dict(manifest["tables"])
     tables[table] = list(tables[table]) + [path]
@@ -155,8 +158,20 @@ def batch_folder(spark: SparkSession, root: str, table: str, batch: DataFrame) -
     return data_path(root, f"append-{table}-{key}", table)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_appended(manifest: dict, table: str, folder: str) -> bool:
+    """Whether the version ``manifest`` already holds data written under ``folder``."""
+    prefix = folder.rstrip("/") + "/"
+    return any(p == folder or p.startswith(prefix) for p in manifest["tables"][table])
+
+
+def _completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """A subfolder of ``folder`` that a finished write left complete, if any."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    for entry in fs.listStatus(root):
+        if entry.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS")):
+            return entry.getPath().toString()
+    return None

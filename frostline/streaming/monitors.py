@@ -191,7 +191,8 @@ def _already_appended(spark: SparkSession, store_root: str, table: str, batch: D
     """Whether a replayed batch was appended by an earlier attempt."""
     from frostline.plans import store
 
-    return store.batch_folder(spark, store_root, table, batch) in store.current_manifest(spark, store_root)["tables"][table]
+    folder = store.batch_folder(spark, store_root, table, batch)
+    return store.is_appended(store.current_manifest(spark, store_root), table, folder)
 
 
 def ingest_log(spark: SparkSession, log_root: str) -> DataFrame:
