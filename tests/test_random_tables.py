@@ -8,9 +8,9 @@ from frostline.operators.reference_sql import REFERENCE_SQL
 from frostline.plans import jobs
 from tests.conftest import canonical_rows, duck
 from tests.random_tables import write_random_tables
-from tests.test_reference_sql import JOB_NAMES, PARTIAL_ORDER, PREPARED_ELSEWHERE, ordered
+from tests.test_reference_sql import JOB_NAMES, PARTIAL_ORDER, ordered
 
-QUERIES = sorted(n for n in REFERENCE_SQL if n not in PREPARED_ELSEWHERE)
+QUERIES = sorted(REFERENCE_SQL)
 
 
 @pytest.fixture(scope="module", params=[11, 29])

@@ -15,14 +15,12 @@ from frostline.operators.reference_sql import REFERENCE_SQL
 from frostline.plans import jobs
 from tests.conftest import canonical_rows, duck
 
-# Queries with reference SQL whose inputs are prepared outside the library run in their own tests.
-PREPARED_ELSEWHERE: set[str] = set()
 # Queries whose order is only partial (rows with equal keys may come in any order).
 PARTIAL_ORDER = {"customer_delivery_slice"}
 
 JOB_NAMES = {"load_tables": "load_tables_schema"}
 
-QUERIES = sorted(n for n in REFERENCE_SQL if n not in PREPARED_ELSEWHERE)
+QUERIES = sorted(REFERENCE_SQL)
 
 
 def ordered(sql: str) -> bool:
