@@ -606,6 +606,8 @@ JOBS = {
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
     and name not in {"migrate_source_system", "source_system_report", "conformed_tables", "validate_batch", "main", "write_demo_tables"}
 }
+# The schema report is known to users by the name of what it checks.
+JOBS["load_tables"] = load_tables_schema
 
 
 def main(argv=None) -> None:
