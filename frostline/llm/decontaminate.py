@@ -1,10 +1,12 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-1. Documents are cut into passages of ``PASSAGE`` words. Passages are TF-IDF vectors over the words of the benchmark.
+1. Documents are cut into passages of ``PASSAGE`` words. Passages are TF-IDF vectors over the words that tell
+   benchmark items apart: the rarer half of each item's words, by the documents' own frequencies.
 2. A randomised SVD finds the latent space of these vectors: each task multiplies its
    passages with a random matrix, the products are summed across tasks, and the singular
    vectors follow from the sum (Nystroem's method).
-3. Overlapping windows are compared with the benchmark items by cosine in that space.
+3. Overlapping windows are compared with the benchmark items by cosine in that space. Words that are rare among
+   the passages hardly show there, so random directions of the remaining space are added to it.
 4. For each candidate, the longest common subsequence of the item and the text around the window
    tells how much of the item is there, in order; reworded passages keep most of it. The
    item's last words, where its answer stands, must be there too.
@@ -26,49 +28,69 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.common import stored
+
 HALF = 16
 PASSAGE = 2 * HALF
-RANK = 128
+RANK = 64
+#: Random directions for what the latent space leaves out.
+REST = 96
 ITEMS = 5_000
 MIN_WORDS = 8
-MIN_COSINE = 0.45
+MIN_COSINE = 0.5
 MIN_COVERAGE = 0.7
 ANSWER_WORDS = 5
 MIN_ANSWER = 0.6
 #: Words that are handled at once, which bounds a task's memory.
 CHUNK = 200_000
 
-_PLAIN = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+#: Bytes without ASCII punctuation and letter case. 32 also lies between the UTF-8 bytes of accented capitals and their small letters.
+_PLAIN = bytes(c + 32 if 65 <= c <= 90 or 128 <= c <= 158 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def plain_words(text: str | None) -> list[bytes]:
-    """Words in lower case without ASCII punctuation."""
-    return text.lower().encode("utf-8", "replace").translate(_PLAIN).split() if text else []
+    """Words as bytes, without regard to letter case and ASCII punctuation."""
+    return text.encode("utf-8", "replace").translate(_PLAIN).split() if text else []
+
+
+def coded_texts(docs: DataFrame, terms) -> DataFrame:
+    """``doc_id`` and ``codes``: each word of the text as the number of its term, or -1 (four bytes each)."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = terms.value.get
+        for batch in batches:
+            codes = [np.array([known(w, -1) for w in plain_words(t.as_py())], np.int32).tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codes, pa.binary())], names=["doc_id", "codes"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return stored(docs.select("doc_id", "text").mapInArrow(code, f"doc_id {kind}, codes binary"), "coded-texts")
 
 
 class _Passages:
     """The benchmark's words in some documents, with the half passage that each lies in."""
 
-    def __init__(self, texts: list[str | None], terms: dict[bytes, int]):
-        known = terms.get
-        self.words = [np.fromiter((known(w, -1) for w in plain_words(t)), np.int32) for t in texts]
+    def __init__(self, codes: list[bytes], telling: np.ndarray | None = None):
+        self.words = [np.frombuffer(c, np.int32) for c in codes]
         halves = np.array([-(-len(w) // HALF) for w in self.words], np.int64)
         self.first = np.cumsum(halves) - halves
         self.n = int(halves.sum())
-        self.doc = np.repeat(np.arange(len(texts)), halves)
+        self.doc = np.repeat(np.arange(len(codes)), halves)
         ids = np.concatenate(self.words) if self.words else np.empty(0, np.int32)
         half = np.concatenate([f + np.arange(len(w)) // HALF for f, w in zip(self.first, self.words)] or [ids])
-        self.ids, self.half = ids[ids >= 0], half[ids >= 0].astype(np.int64)
+        used = ids >= 0 if telling is None else np.append(telling, False)[ids]
+        self.ids, self.half = ids[used], half[used].astype(np.int64)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], terms: dict[bytes, int]) -> Iterator[tuple[int, list, _Passages]]:
-    """Documents in chunks of about ``CHUNK`` words, with their batch."""
+def _chunks(
+    batches: Iterator[pa.RecordBatch], telling: np.ndarray | None = None
+) -> Iterator[tuple[pa.RecordBatch, range, _Passages]]:
+    """Coded texts in chunks of about ``CHUNK`` words, with their batch and rows. ``telling`` marks the terms to use."""
     for batch in batches:
-        texts, start, size = batch["text"].to_pylist(), 0, 0
-        for i, text in enumerate(texts):
-            size += len(text or "") // 6
-            if size > CHUNK or i == len(texts) - 1:
-                yield batch, range(start, i + 1), _Passages(texts[start : i + 1], terms)
+        codes, start, size = batch["codes"].to_pylist(), 0, 0
+        for i, code in enumerate(codes):
+            size += len(code) // 4
+            if size > CHUNK or i == len(codes) - 1:
+                yield batch, range(start, i + 1), _Passages(codes[start : i + 1], telling)
                 start, size = i + 1, 0
 
 
@@ -81,35 +103,34 @@ def _sums(rows: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def _inverse_frequencies(docs: DataFrame, terms) -> np.ndarray:
+def _inverse_frequencies(coded: DataFrame, size: int) -> np.ndarray:
     """The inverse document frequency of each term over all half passages."""
-    size = len(terms.value)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size + 1, np.int64)
-        for _, _, passages in _chunks(batches, terms.value):
+        for _, _, passages in _chunks(batches):
             distinct = np.unique(passages.half * size + passages.ids)
             total[:-1] += np.bincount(distinct % size, minlength=size)
             total[-1] += passages.n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["term", "n"])
 
-    found = docs.mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = coded.select("codes").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size + 1)
     counts[found["term"].to_numpy()] = found["n"].to_numpy()
     return np.log((counts[-1] + 2) / (counts[:-1] + 1)).astype(np.float32)
 
 
-def latent_space(docs: DataFrame, terms, weights: np.ndarray, rank: int = RANK, seed: int = 7) -> np.ndarray:
-    """The leading right singular vectors of the passages' TF-IDF matrix, one row per term."""
+def latent_space(coded: DataFrame, weights: np.ndarray, rank: int = RANK, seed: int = 7) -> np.ndarray:
+    """The leading right singular vectors of the passages' TF-IDF matrix and random directions of the rest, one row per term."""
     size, rank = len(weights), min(rank, len(weights))
     random = np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, random))
+    shared = coded.sparkSession.sparkContext.broadcast((weights, random))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, omega = shared.value
         total = np.zeros((size, rank), np.float32)
-        for _, _, p in _chunks(batches, terms.value):
+        for _, _, p in _chunks(batches, weight > 0):
             w = weight[p.ids][:, None]
             products = _sums(w * omega[p.ids], p.half, p.n)
             norms = np.maximum(np.bincount(p.half, w[:, 0] ** 2, p.n), 1e-6).astype(np.float32)[:, None]
@@ -120,7 +141,7 @@ def latent_space(docs: DataFrame, terms, weights: np.ndarray, rank: int = RANK,
         rows = pa.ListArray.from_arrays(pa.array(np.arange(len(seen) + 1) * rank, pa.int32()), values)
         yield pa.RecordBatch.from_arrays([pa.array(seen), rows], names=["term", "row"])
 
-    rows = docs.mapInArrow(multiply, "term bigint, row array<double>")
+    rows = coded.select("codes").mapInArrow(multiply, "term bigint, row array<double>")
     summed = rows.groupBy("term").agg(F.array(*(F.sum(F.col("row")[k]) for k in range(rank))).alias("row")).toArrow()
     y = np.zeros((size, rank))
     if len(summed):
@@ -130,7 +151,9 @@ def latent_space(docs: DataFrame, terms, weights: np.ndarray, rank: int = RANK,
     core = random.T @ y
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     half = vectors / np.sqrt(np.maximum(values, 1e-9 * max(values.max(), 1e-9)))
-    return np.linalg.svd(y @ half, full_matrices=False)[0].astype(np.float32)
+    leading = np.linalg.svd(y @ half, full_matrices=False)[0]
+    rest = np.random.default_rng(seed + 1).standard_normal((size, REST)) / np.sqrt(REST)
+    return np.hstack([leading, rest - leading @ (leading.T @ rest)]).astype(np.float32)
 
 
 def common_subsequence(item: list[int], text: list[int]) -> int:
@@ -155,23 +178,30 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]]) -> DataFrame:
     """The leaks of one block of items."""
     context = docs.sparkSession.sparkContext
     terms = {w: i for i, w in enumerate(sorted({w for _, words in items for w in words}))}
-    shared_terms = context.broadcast(terms)
-    weights = _inverse_frequencies(docs, shared_terms)
-    space = latent_space(docs, shared_terms, weights) * weights[:, None]
+    texts = coded_texts(docs, context.broadcast(terms))
+    weights = _inverse_frequencies(texts, len(terms))
     coded = [(item_id, [terms[w] for w in words]) for item_id, words in items]
+    telling = np.zeros(len(terms), bool)
+    for _, ids in coded:
+        distinct = np.unique(ids)
+        telling[distinct[np.argsort(-weights[distinct], kind="stable")][: (len(distinct) + 1) // 2]] = True
+    weights = np.where(telling, np.maximum(weights, 1e-3), 0).astype(np.float32)
+    space = latent_space(texts, weights) * weights[:, None]
     wanted = _unit(np.stack([space[ids].sum(0) for _, ids in coded]))
-    shared = context.broadcast((space, wanted, coded))
+    shared = context.broadcast((space, wanted, coded, telling))
 
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, wanted, coded = shared.value
-        for batch, rows, p in _chunks(batches, shared_terms.value):
+        space, wanted, coded, telling = shared.value
+        for batch, rows, p in _chunks(batches, telling):
             halves = _sums(space[p.ids], p.half, p.n)
             same = np.append(p.doc[1:] == p.doc[:-1], False) if p.n else np.empty(0, bool)
             windows = halves.copy()
             windows[:-1][same[:-1]] += halves[1:][same[:-1]]
             found: dict[tuple[int, int], float] = {}
-            for at, k in np.argwhere(_unit(windows) @ wanted.T >= MIN_COSINE):
-                doc, (item_id, item) = int(p.doc[at]), coded[k]
+            filled = np.flatnonzero(windows.any(1))
+            for i, k in np.argwhere(_unit(windows[filled]) @ wanted.T >= MIN_COSINE):
+                at, item = filled[i], coded[k][1]
+                doc = int(p.doc[at])
                 start = (at - p.first[doc]) * HALF
                 text = p.words[doc][max(0, start - len(item)) : start + PASSAGE + len(item)].tolist()
                 coverage = common_subsequence(item, text) / len(item)
@@ -186,7 +216,7 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]]) -> DataFrame:
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(leaks, f"doc_id {kind}, item_id bigint, coverage double")
+    return texts.mapInArrow(leaks, f"doc_id {kind}, item_id bigint, coverage double")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
