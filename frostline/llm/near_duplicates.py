@@ -71,7 +71,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     shingle = np.concatenate(sets)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     for turn in range(2 * REGISTERS):
-        h = mixed(shingle + np.uint64(turn) * _ODD[0])
+        h = mixed(shingle + mixed(np.full(1, turn + 1, np.uint64)))
         register = (h & np.uint64(REGISTERS - 1)).astype(np.int64) if turn < REGISTERS else turn - REGISTERS
         # the turn stands in the top bits, so later turns only fill what is still empty
         np.minimum.at(lowest.reshape(-1), row * REGISTERS + register, np.uint64(turn << 56) | (h >> np.uint64(8)))
