@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -37,42 +36,54 @@ PAIR_SHARE = 1e-6
 #: Pseudo-counts with which the unigrams are mixed into a state's arcs.
 PRIOR = 200.0
 #: Characters of text in a block.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 12_000_000
 #: Distinct words that a task holds before it hands its counts on.
 HELD_WORDS = 400_000
 
 
 @dataclass
 class BackoffAutomaton:
-    """States by word: their arcs with log10 probabilities, and the log10 weight of their failure arcs."""
-
-    arcs: dict[bytes, dict[bytes, float]]
-    failure: dict[bytes, float]
-
-    def score(self, tokens: list[bytes], unigram: dict[bytes, float]) -> float:
-        """The log10 probability of ``tokens``, from the root on."""
-        total, arcs, failure = 0.0, {}, 0.0
-        for token in tokens:
-            step = arcs.get(token)
-            total += failure + unigram[token] if step is None else step
-            arcs = self.arcs.get(token)
-            if arcs is None:
-                arcs, failure = {}, 0.0
-            else:
-                failure = self.failure[token]
-        return total
+    """States and arcs in arrays.
+
+    ``number`` has the state of each frequent word. An arc's key is its state, shifted by 32 bits, with the
+    state that it leads to; keys are sorted, and ``arc`` has their log10 probabilities. ``failure``
+    has the log10 weight of each state's failure arc, and 0 for the root, which stands last.
+    """
+
+    number: dict[bytes, int]
+    keys: np.ndarray
+    arc: np.ndarray
+    failure: np.ndarray
+
+    def steps(self, states: np.ndarray, starts: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+        """The log10 probability of every token of some texts, read one after the other.
+
+        ``states`` has each token's own state or -1, ``starts`` the first token of each text and
+        ``unigram`` each token's log10 probability at the root. The state before a token is that of the token
+        before it, or the root, so all steps can be looked up at once.
+        """
+        before = np.append(-1, states[:-1])
+        before[starts] = -1
+        failed = self.failure[before] + unigram
+        if not len(self.keys):
+            return failed
+        wanted = np.where((before >= 0) & (states >= 0), before << 32 | states, -1)
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.arc[at], failed)
 
 
 def build_automaton(words: dict[bytes, int], pairs: dict[tuple[bytes, bytes], int], n: int, v: int) -> BackoffAutomaton:
     """The automaton of frequent ``words`` and ``pairs``, of a corpus with ``n`` tokens of ``v`` kinds."""
-    after: dict[bytes, dict[bytes, float]] = defaultdict(dict)
-    below: dict[bytes, float] = defaultdict(float)
-    unigram = {w: (c + 1) / (n + v + 1) for w, c in words.items()}
-    for (first, second), count in pairs.items():
-        after[first][second] = (count + PRIOR * unigram[second]) / (words[first] + PRIOR)
-        below[first] += unigram[second]
-    failure = {w: log10(max(1 - sum(p.values()), 1e-12) / max(1 - below[w], 1e-12)) for w, p in after.items()}
-    return BackoffAutomaton({w: {x: log10(p) for x, p in arcs.items()} for w, arcs in after.items()}, failure)
+    number = {w: i for i, w in enumerate(words)}
+    count = np.array([*words.values()], np.float64)
+    unigram = (count + 1) / (n + v + 1)
+    first, second = (np.array([number[p[k]] for p in pairs], np.int64) for k in (0, 1))
+    arc = (np.array([*pairs.values()], np.float64) + PRIOR * unigram[second]) / (count[first] + PRIOR)
+    above, below = np.bincount(first, arc, len(words)), np.bincount(first, unigram[second], len(words))
+    failure = np.log10(np.maximum(1 - above, 1e-12) / np.maximum(1 - below, 1e-12))
+    keys = first << 32 | second
+    order = np.argsort(keys)
+    return BackoffAutomaton(number, keys[order], np.log10(arc[order]), np.append(failure, 0.0))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +139,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     blocks = 1 + chars // BLOCK_CHARS
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     dealt = docs.repartition(int(blocks), "block")
+    # a block's word can occur in more than one row, if its task had to hand counts on early
     seen = stored(dealt.mapInArrow(_count_words, "block int, word binary, n bigint"), "block-words")
-    seen = seen.groupBy("block", "word").agg(F.sum("n").alias("n"))
     counts = stored(seen.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
     n, v = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = counts.where(F.col("n") >= max(1.0, WORD_SHARE * n)).toArrow().to_pydict()
@@ -138,17 +149,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast(automaton)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        model, least = shared.value, 1 / (n + v + 1)
-        count = dict(zip(known["word"].to_pylist(), known["n"].to_pylist()))
-        unigram = {w: log10((c + 1) * least) for w, c in count.items()}
-        rows = []
+        model = shared.value
+        place = {word: i for i, word in enumerate(known["word"].to_pylist())}
+        count = known["n"].to_numpy()
+        unigram = np.log10((count + 1) / (n + v + 1))
+        state = np.full(len(count), -1)
+        for word, i in model.number.items():
+            if word in place:
+                state[place[word]] = i
+        tokens, sizes = [], []
         for text in texts["text"].to_pylist():
-            tokens = [*words_of(text), END]
-            rows.append((len(tokens), sum(count[t] > 0 for t in tokens), sum(unigram[t] for t in tokens), model.score(tokens, unigram)))
-        columns = list(zip(*rows)) or [()] * 4
+            tokens += [place[w] for w in words_of(text)]
+            tokens.append(place[END])
+            sizes.append(len(tokens))
+        tokens = np.array(tokens, np.int64)
+        starts = np.append(0, sizes[:-1]).astype(np.int64)
+        steps = model.steps(state[tokens], starts, unigram[tokens])
+        total = lambda values: np.add.reduceat(values, starts)
+        columns = (np.diff(sizes, prepend=0), total((count[tokens] > 0).astype(np.int64)), total(unigram[tokens]), total(steps))
         kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
         made = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        whole = pa.array(np.full(len(rows), n, np.int64))
+        whole = pa.array(np.full(len(sizes), n, np.int64))
         return pa.Table.from_arrays(
             [texts["doc_id"], texts["learn"], *made[:2], whole, *made[2:]],
             names=["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
