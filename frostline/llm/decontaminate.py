@@ -71,14 +71,15 @@ class _Passages:
 
     def __init__(self, codes: list[bytes], telling: np.ndarray | None = None):
         self.words = [np.frombuffer(c, np.int32) for c in codes]
-        halves = np.array([-(-len(w) // HALF) for w in self.words], np.int64)
+        sizes = np.array([len(w) for w in self.words], np.int64)
+        halves = -(-sizes // HALF)
         self.first = np.cumsum(halves) - halves
         self.n = int(halves.sum())
         self.doc = np.repeat(np.arange(len(codes)), halves)
-        ids = np.concatenate(self.words) if self.words else np.empty(0, np.int32)
-        half = np.concatenate([f + np.arange(len(w)) // HALF for f, w in zip(self.first, self.words)] or [ids])
-        used = ids >= 0 if telling is None else np.append(telling, False)[ids]
-        self.ids, self.half = ids[used], half[used].astype(np.int64)
+        ids = np.frombuffer(b"".join(codes), np.int32)
+        used = np.flatnonzero(ids >= 0 if telling is None else np.append(telling, False)[ids])
+        doc = np.repeat(np.arange(len(codes)), sizes)[used]
+        self.ids, self.half = ids[used], self.first[doc] + (used - (np.cumsum(sizes) - sizes)[doc]) // HALF
 
 
 def _chunks(
