@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frostline.llm.common import broadcast_if_small
+
 #: Elements whose content is never text of the page.
 SILENT = frozenset(("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "title", "textarea"))
 #: Elements that hold menus, page footers, sidebars and forms.
@@ -174,7 +176,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") ->
         return pd.Series([main_text(p, frozenset(() if t is None else t)) for p, t in zip(pages, templates)], dtype=object)
 
     return (
-        pages.join(host_templates(seen), "_host", "left")
+        pages.join(broadcast_if_small(host_templates(seen)), "_host", "left")
         .withColumn("text", text(F.col(html), F.col("template")))
         .drop("_host", "template")
     )
