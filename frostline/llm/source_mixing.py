@@ -1,7 +1,6 @@
 """Mixing sources to target weights by temperature.
 
-Each source's share of all tokens is raised to an exponent between 1 (as stored) and 0 (all sources alike), and the results
-are scaled to sum to one. The exponent is the smallest at which no source is repeated more than
+Each source's share of all tokens is raised to an exponent (1: as stored, 0: all sources alike), and the results are scaled to sum to one. The exponent is the smallest at which no source is repeated more than
 ``max_repeats`` times; with a target entropy (in bits) it is the one that meets the entropy, if the limit allows it.
 
 The weights are then realised within a token budget. Every source is split into ``BLOCKS`` blocks by a hash.
@@ -31,6 +30,8 @@ BLOCKS = 4096
 #: Exponents tried at once, and how often the interval between two of them is searched again.
 TRIED = 32
 ROUNDS = 4
+#: The largest exponent tried for a target entropy; above 1, large sources gain.
+STEEPEST = 16.0
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class Mixture:
 def _exponent(totals: DataFrame, mixture: Mixture, tokens: int, budget: int) -> float:
     """Bisect for the exponent; each pass over the sources tries ``TRIED`` of them."""
     share = F.col("tokens") / F.lit(float(tokens))
-    low, high = 0.0, 1.0
+    low, high = 0.0, 1.0 if mixture.entropy is None else STEEPEST
     for _ in range(ROUNDS):
         tried = [low + (high - low) * i / TRIED for i in range(TRIED + 1)]
         sums = []
@@ -55,12 +56,13 @@ def _exponent(totals: DataFrame, mixture: Mixture, tokens: int, budget: int) ->
             sums += [F.sum(power), F.sum(power * F.log2(share)), F.max(power / share)]
         row = totals.agg(*(s.alias(f"s{i}") for i, s in enumerate(sums))).first()
 
-        def fits(i: int) -> bool:
-            z, logs, most = row[3 * i : 3 * i + 3]
-            entropy = log2(z) - tried[i] * logs / z
-            return most / z * budget / tokens <= mixture.max_repeats and (mixture.entropy is None or entropy <= mixture.entropy)
-
-        first = next((i for i in range(TRIED + 1) if fits(i)), TRIED)
+        sums = [row[3 * i : 3 * i + 3] for i in range(TRIED + 1)]
+        allowed = [i for i, (z, _, most) in enumerate(sums) if most / z * budget / tokens <= mixture.max_repeats]
+        entropy = [log2(z) - a * logs / z for a, (z, logs, _) in zip(tried, sums)]
+        met = [i for i in allowed if mixture.entropy is None or entropy[i] <= mixture.entropy]
+        if not met:
+            return tried[allowed[-1]] if allowed else 1.0
+        first = met[0]
         if first == 0:
             return tried[0]
         low, high = tried[first - 1], tried[first]
