@@ -20,8 +20,8 @@ from frostline.sources.tables import table_path
 
 # One-line description of each published view.
 VIEW_DESCRIPTIONS = {
-    "vw_shipment_current_status": "Latest append-only lifecycle event for each shipment.",
-    "vw_customer_delivery_performance": "Customer-level delivery reliability and delivered revenue metrics.",
+    "vw_shipment_current_status": "Where each shipment stands now, by its newest event.",
+    "vw_customer_delivery_performance": "How punctually each customer's freight arrives, and what it earns.",
     "vw_invoice_aging": "Reproducible invoice aging as of the publishing date.",
 }
 

@@ -329,8 +329,15 @@ def delete_restrict(spark, path, parent="customers", ids=None, out=None):
 
     The delete is all or nothing: any blocker refuses it and nothing is written.
     """
+    if parent in ("drivers", "vehicles"):
+        raise ValueError(f"deleting {parent} clears references to them; use delete_set_null")
     t = load_tables(spark, path)
     blockers = _materialized(integrity.delete_restrict(t, parent, ids))
+    if parent == "shipments" and blockers.isEmpty():
+        remaining = integrity.delete_cascade(t, ids)[1]
+        if remaining is not None:
+            store.publish_version(spark, _out(spark, out, "delete-restrict"), remaining)
+        return blockers
     if blockers.isEmpty():
         if ids is None:
             ids = t.get(parent).where(F.col("active") == F.lit(False)).select(TABLES[parent].key)
@@ -445,15 +452,18 @@ def build_validated_store(spark, path, out=None, now=None, as_of=T.AS_OF):
     the four access layouts are written and the three views published over it.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
-    frames = conformed_tables(load_raw_tables(spark, path), now)
+    raw = load_raw_tables(spark, path)
+    frames = conformed_tables(raw, now)
     violations = _materialized(integrity.validate_all(Tables(**frames)))
     if violations.isEmpty():
+        if not integrity.conform_types(raw).isEmpty():
+            raise ValueError("some stored values do not fit their declared types; conform_types lists them")
         root = _out(spark, out, "store")
-        manifest = store.publish_version(spark, root, frames, now)
+        manifest = store.publish_version(spark, root, frames)
         published = store.read_store(spark, root, manifest)
         layout_root = f"{root}/layouts/{manifest['version']}"
         layouts.write_all_layouts(published, layout_root)
-        version_root = f"{root}/data/{manifest['version']}"
+        version_root = manifest["tables"]["shipments"][0].rpartition("/")[0]
         catalog.publish_views(spark, version_root, as_of)
     return violations
 
@@ -504,7 +514,7 @@ def reload_store(spark, path, out=None, now=None):
     t = load_tables(spark, path)
     frames = {name: integrity.conform(df, TABLES[name]) for name, df in t.items()}
     root = _out(spark, out, "reload")
-    manifest = store.publish_version(spark, root, frames, now)
+    manifest = store.publish_version(spark, root, frames)
     written = store.read_store(spark, root, manifest)
     return _row_counts(dict(written.items()))
 
@@ -624,8 +634,8 @@ def main(argv=None) -> None:
     spark = get_session(args.master)
     job = JOBS[args.job]
     writes = "out" in inspect.signature(job).parameters
-    if args.job == "quality_gate":
-        result = enforce_quality_gate(spark, args.tables)
+    if args.job == "acceptance_suite":
+        result = acceptance_suite(spark, args.tables, out=args.out, enforce=True)
     elif writes:
         result = job(spark, args.tables, out=args.out)
     else:
@@ -634,6 +644,8 @@ def main(argv=None) -> None:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)
+    if args.job == "quality_gate":
+        enforce_quality_gate(spark, args.tables)
 
 
 if __name__ == "__main__":

@@ -18,6 +18,12 @@ def _files(spark: SparkSession, path: str):
     return _path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without relative parts."""
+    full = _files(spark, path).makeQualified(_path(spark, path)).toUri().normalize()
+    return f"{full.getScheme()}://{full.getAuthority() or ''}{full.getPath().rstrip('/')}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return _files(spark, path).exists(_path(spark, path))
 

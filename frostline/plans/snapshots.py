@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frostline.plans import store
+from frostline.plans import markers, store
 from frostline.plans.store import table_digest
 from frostline.sources.schema import TABLE_NAMES
 from frostline.sources.tables import Tables, read_table, table_path
@@ -73,30 +73,26 @@ def snapshot_tables(spark: SparkSession, t: Tables, root: str, now: dt.datetime
     return spark.read.parquet(manifest_path(folder)).orderBy("table_name")
 
 
-def _same_location(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p[len("file:"):] if p.startswith("file:") else p
-        return os.path.normpath(p).rstrip("/")
-
-    return norm(a) == norm(b)
+def _same_location(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two paths name one place, however they are spelt."""
+    return markers.qualified(spark, a) == markers.qualified(spark, b)
 
 
 def restore_snapshot(spark: SparkSession, snapshot: str, target: str, primary: str) -> DataFrame:
     """Restore ``snapshot`` into ``target`` and verify it against the manifest.
 
     ``target`` is a versioned store (:mod:`frostline.plans.store`): the
-    snapshot's eight tables are written as a new version and committed after
-    all of them are written, which replaces what readers of the target see
+    snapshot's eight tables are written and compared with the manifest, and only then committed as a new version, which replaces what readers of the target see
     without removing anything stored there before. Raises
     :class:`RestoreError` if ``target`` is the primary location (before
     writing anything) or if any restored table differs from the manifest.
     Returns one row: restore_check ('PASS') and the restored shipment count.
     """
-    if _same_location(target, primary):
+    if _same_location(spark, target, primary):
         raise RestoreError("refusing to restore over the primary location")
     manifest = spark.read.parquet(manifest_path(snapshot))
-    version = store.publish_version(spark, target, {n: read_table(spark, snapshot, n) for n in TABLE_NAMES})
-    restored = store.read_store(spark, target, version)
+    written = store.write_frames(target, {n: read_table(spark, snapshot, n) for n in TABLE_NAMES})
+    restored = store.read_store(spark, target, {"tables": written})
     check = digests(restored).alias("r").join(manifest.alias("m"), "table_name", "full_outer")
     mismatched = check.where(
         ~F.coalesce(
@@ -109,4 +105,5 @@ def restore_snapshot(spark: SparkSession, snapshot: str, target: str, primary: s
     out = spark.createDataFrame([(result, shipments)], "restore_check string, shipments bigint")
     if mismatched:
         raise RestoreError(f"{mismatched} restored tables differ from the snapshot manifest")
+    store.commit(spark, target, lambda tables: tables | written)
     return out

@@ -2,8 +2,8 @@
 
 Layout under a store root::
 
-    data/<version or batch>/<table>.parquet/   table files, never rewritten
-    _commits/<version>/                         one JSON line: the version's manifest
+    data/<write or batch>/<table>.parquet/   table files, never rewritten
+    _commits/<version>                       one JSON line: the version's manifest
 
 A version's manifest maps each table to the data folders that make it up.
 Publishing writes every data folder first and the commit last, so readers,
@@ -15,28 +15,20 @@ stopped run leaves no commit, so the previous version stays current.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import json
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frostline.plans import markers
 from frostline.sources.schema import TABLE_NAMES, TABLES
 from frostline.sources.tables import Tables
 
 
-def _stamp(now: dt.datetime | None = None) -> str:
-    now = (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc)
-    return now.strftime("%Y%m%dT%H%M%S%fZ")
-
-
-def new_version_id(now: dt.datetime | None = None) -> str:
-    return f"v{_stamp(now)}-{uuid.uuid4().hex[:8]}"
-
-
 def _commits(root: str) -> str:
     return os.path.join(root, "_commits")
 
@@ -45,49 +37,43 @@ def data_path(root: str, folder: str, table: str) -> str:
     return os.path.join(root, "data", folder, f"{table}.parquet")
 
 
-def committed_manifests(spark: SparkSession, root: str) -> list[dict]:
-    """Every committed manifest under ``root`` (empty when nothing is committed)."""
-    try:
-        lines = spark.read.text(os.path.join(_commits(root), "*")).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return [json.loads(r.value) for r in lines]
-
-
 def current_manifest(spark: SparkSession, root: str) -> dict | None:
-    manifests = committed_manifests(spark, root)
-    return max(manifests, key=lambda m: m["version"]) if manifests else None
+    """The newest committed version, the only one that is read; None when nothing is committed."""
+    versions = markers.names(spark, _commits(root))
+    return json.loads(markers.read(spark, f"{_commits(root)}/{versions[-1]}")) if versions else None
 
 
-def commit(spark: SparkSession, root: str, manifest: dict) -> None:
-    """Publish ``manifest``: a single committed text file under ``_commits``."""
-    line = json.dumps(manifest, sort_keys=True)
-    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("errorifexists").text(
-        os.path.join(_commits(root), manifest["version"])
-    )
+def commit(spark: SparkSession, root: str, change: Callable[[dict], dict]) -> dict:
+    """Publish the next version: ``change`` turns the tables of the one before it into its own.
+
+    Versions are numbered 1, 2, 3 and so on, whatever the clocks say. A version's file is created without
+    overwriting; if another writer took the number, ``change`` is applied again to what that writer published.
+    """
+    while True:
+        before = current_manifest(spark, root) or {"version": f"v{0:012d}", "tables": {}}
+        version = f"v{int(before['version'][1:]) + 1:012d}"
+        manifest = {"version": version, "tables": change(dict(before["tables"]))}
+        if markers.create_once(spark, f"{_commits(root)}/{version}", json.dumps(manifest, sort_keys=True)):
+            return manifest
 
 
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
 
-def publish_version(spark: SparkSession, root: str, frames: dict[str, DataFrame], now=None) -> dict:
-    """Write ``frames`` as a new complete version and commit it."""
-    version = new_version_id(now)
-    tables = {}
+def write_frames(root: str, frames: dict[str, DataFrame]) -> dict[str, list[str]]:
+    """Write ``frames`` into a new data folder that no version lists yet; returns their paths."""
+    folder = uuid.uuid4().hex
+    paths = {name: data_path(root, folder, name) for name in frames}
     for name, df in frames.items():
-        path = data_path(root, version, name)
-        write_table(df, path)
-        tables[name] = [path]
-    previous = current_manifest(spark, root)
-    if previous:
-        for name, paths in previous["tables"].items():
-            tables.setdefault(name, paths)
-    manifest = {"version": version, "tables": tables}
-    commit(spark, root, manifest)
-    return manifest
+        write_table(df, paths[name])
+    return {name: [path] for name, path in paths.items()}
+
+
+def publish_version(spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> dict:
+    """Write ``frames`` and commit them as a new version; other tables stay as they are."""
+    written = write_frames(root, frames)
+    return commit(spark, root, lambda tables: tables | written)
 
 
 def read_store_table(spark: SparkSession, manifest: dict, name: str) -> DataFrame:
@@ -115,7 +101,7 @@ def table_digest(df: DataFrame) -> DataFrame:
     for c in df.columns:
         parts += [F.col(c), F.col(c).isNull()]
     h1 = F.xxhash64(*parts).cast("decimal(38,0)")
-    h2 = F.hash(*parts).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.lit(1), *parts).cast("decimal(38,0)")
     return df.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.concat_ws(
@@ -145,10 +131,15 @@ def append_batch(spark: SparkSession, root: str, table: str, batch: DataFrame) -
     if path is None:
         path = os.path.join(folder, f"attempt={uuid.uuid4().hex}")
         write_table(batch, path)
-    tables = dict(manifest["tables"])
-    tables[table] = list(tables[table]) + [path]
-    commit(spark, root, {"version": new_version_id(), "tables": tables})
-    return folder, True
+    appended = True
+
+    def add(tables: dict) -> dict:
+        nonlocal appended
+        appended = not is_appended({"tables": tables}, table, folder)
+        return tables | {table: [*tables[table], path]} if appended else tables
+
+    commit(spark, root, add)
+    return folder, appended
 
 
 def batch_folder(spark: SparkSession, root: str, table: str, batch: DataFrame) -> str:

@@ -78,30 +78,25 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 # Plan leaves whose size estimate is the size of the files they read.
 FILE_SCANS = ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation", "DataSourceV2ScanRelation")
 
-# Upper bound on the partition count of one range partitioning.
-MAX_PARTITIONS = 100_000
-
 
 def partitions_for(df, target_bytes: int | None = None) -> int:
     """How many partitions ``df`` needs so that each holds about ``target_bytes``.
 
-    Sized from the bytes of the plan's leaf file scans (the input it reads),
-    since the optimizer's estimate above a join can be far larger than any
-    real output. When a leaf is not a file scan (a checkpoint or an in-memory
-    table, whose size estimates are unreliable), the partition count the
-    input already has is used instead. A layout of a large table thus gets proportionally many range
-    partitions instead of a fixed count: never fewer than the session's
-    shuffle partitions, never more than ``MAX_PARTITIONS``.
+    Sized from the bytes of the files that the plan reads, so the count grows with the input; it is never below
+    the session's shuffle partitions. A checkpoint counts with the partitions it was written in. For other
+    inputs no size is known before they run: that is an error, and the caller has to say how
+    many partitions it wants.
     """
     spark = df.sparkSession
     target = target_bytes or int(spark.conf.get("frostline.targetPartitionBytes", str(TARGET_PARTITION_BYTES)))
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        nodes = [leaves.apply(i) for i in range(leaves.size())]
-        if not all(n.getClass().getSimpleName() in FILE_SCANS for n in nodes):
-            return int(min(MAX_PARTITIONS, max(floor, df._jdf.rdd().getNumPartitions())))
-        sizes = [int(str(n.stats().sizeInBytes())) for n in nodes]
-    except Exception:
-        return floor
-    return int(min(MAX_PARTITIONS, max(floor, -(-sum(sizes) // target))))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = count = 0
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        kind = leaf.getClass().getSimpleName()
+        if kind in FILE_SCANS:
+            size += int(str(leaf.stats().sizeInBytes()))
+        elif kind == "LogicalRDD":
+            count += leaf.rdd().getNumPartitions()
+        elif kind != "LocalRelation":
+            raise ValueError(f"the size of {kind} is not known before it runs; give the number of partitions")
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), count, -(-size // target))

@@ -52,8 +52,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with the types stored in its files (for conformance checks)."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one table with the types stored in its files (for conformance checks).
+
+    Its columns are those of all its files; a file without one reads as NULL there.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:

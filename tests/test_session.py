@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from frostline.session import MAX_PARTITIONS, partitions_for, scratch_path
+from frostline.session import partitions_for, scratch_path
 from frostline.sources.tables import load_tables
 
 
@@ -18,8 +18,8 @@ def test_partition_count_follows_file_bytes(spark, tables_dir):
     assert partitions_for(readings) == floor
     assert partitions_for(readings, target_bytes=1024) > floor
     size = os.path.getsize(os.path.join(tables_dir("sf0.001"), "temperature_readings.parquet"))
-    assert partitions_for(readings, target_bytes=1) == min(MAX_PARTITIONS, size)
-    assert partitions_for(readings.unionByName(readings), target_bytes=1) == min(MAX_PARTITIONS, 2 * size)
+    assert partitions_for(readings, target_bytes=1) == size
+    assert partitions_for(readings.unionByName(readings), target_bytes=1) == 2 * size
 
 
 def test_checkpointed_input_keeps_its_partition_count(spark, tables_dir):
