@@ -407,17 +407,6 @@ def enforce_quality_gate(gate: DataFrame) -> dict:
 
 # --- operational exceptions ----------------------------------------------
 
-def _exception_rows(t: Tables, threshold=T.EXCURSION_THRESHOLD) -> list[DataFrame]:
-    return [
-        late_delivery_count(t),
-        unassigned_count(t),
-        excursion_reading_count(t, threshold),
-        excursion_shipment_count(t, threshold),
-        overdue_invoice_count(t),
-        outstanding_invoice_count(t),
-    ]
-
-
 def late_delivery_count(t: Tables) -> DataFrame:
     return _count_checks(t.shipments, {LATE_DELIVERIES: T.late()}, "exception_name")
 

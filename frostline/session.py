@@ -75,8 +75,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
-# Plan leaves whose size estimate is the size of the files they read.
-FILE_SCANS = ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation", "DataSourceV2ScanRelation")
+# Plan leaves whose size is known before they run: file scans and number ranges.
+SIZED_LEAVES = ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation", "DataSourceV2ScanRelation", "Range")
 
 
 def partitions_for(df, target_bytes: int | None = None) -> int:
@@ -93,7 +93,7 @@ def partitions_for(df, target_bytes: int | None = None) -> int:
     size = count = 0
     for leaf in (leaves.apply(i) for i in range(leaves.size())):
         kind = leaf.getClass().getSimpleName()
-        if kind in FILE_SCANS:
+        if kind in SIZED_LEAVES:
             size += int(str(leaf.stats().sizeInBytes()))
         elif kind == "LogicalRDD":
             count += leaf.rdd().getNumPartitions()

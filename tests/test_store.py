@@ -61,10 +61,20 @@ def test_files_with_different_columns_keep_all_values(spark, tmp_path):
 
 
 def test_unknown_sizes_are_an_error(spark):
+    cached = spark.range(10).cache()
     with pytest.raises(ValueError, match="number of partitions"):
-        partitions_for(spark.range(10))
+        partitions_for(cached)
+    cached.unpersist()
 
 
 def test_parents_whose_references_are_cleared_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="delete_set_null"):
         jobs.delete_restrict(spark, str(tmp_path), parent="drivers")
+
+
+def test_the_structural_report_agrees_with_its_single_checks(spark, tables_dir):
+    folder = tables_dir("sf0.001")
+    single = [getattr(jobs, name)(spark, folder).first() for name in dir(jobs) if name.startswith("dq_")]
+    report = {r.check_name: (r.issue_count, r.result) for r in jobs.structural_quality_report(spark, folder).collect()}
+    assert report == {r.check_name: (r.issue_count, "FAIL" if r.issue_count else "PASS") for r in single}
+    assert len(report) == 15
