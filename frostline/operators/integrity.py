@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StringType
 
 from frostline.functions import terms as T
+from frostline.session import checkpoint_root
 from frostline.sources.schema import TABLES, Table
 from frostline.sources.tables import Tables
 
@@ -113,7 +114,9 @@ def unique_violations(df: DataFrame, table: Table, stored: DataFrame | None = No
         keyed = df.where(complete)
         keys = keyed.select(*parts)
         if stored is not None and set(parts) <= set(stored.columns):
-            keys = keys.unionByName(stored.where(complete).select(*parts))
+            # a small batch shuffles only the stored keys that it could collide with
+            held = stored.where(complete).select(*parts).join(keys.distinct(), list(parts), "left_semi")
+            keys = keys.unionByName(held)
         shared = keys.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*parts)
         hits = keyed.join(shared, list(parts), "left_semi")
         frames.append(
@@ -129,22 +132,18 @@ def validate_unique(t: Tables) -> DataFrame:
 # --- foreign keys ---------------------------------------------------------
 
 def foreign_key_violations(df: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame | None:
-    """Child rows whose non-null reference matches no parent id."""
-    frames = []
-    for fk in table.foreign_keys:
-        if fk.column not in df.columns or fk.parent not in parents:
-            continue
-        parent_key = TABLES[fk.parent].key
-        parent_ids = parents[fk.parent].select(F.col(parent_key).alias(fk.column)).distinct()
-        child_keys = df.select(fk.column).where(F.col(fk.column).isNotNull()).distinct()
-        orphans = child_keys.join(parent_ids, fk.column, "left_anti")
-        hits = df.join(orphans, fk.column, "left_semi")
-        frames.append(
-            hits.select(
-                F.lit(table.name).alias("table_name"), F.lit(fk.name).alias("constraint_name"), _row_key(hits, table)
-            )
-        )
-    return _union(frames, df.sparkSession) if frames else None
+    """Child rows whose non-null reference matches no parent id.
+
+    The rows are read once and looked up in the id set of each parent.
+    """
+    checked = [fk for fk in table.foreign_keys if fk.column in df.columns and fk.parent in parents]
+    rows = df.select(*{c: None for c in (table.key, *(fk.column for fk in checked)) if c in df.columns})
+    rules = []
+    for n, fk in enumerate(checked):
+        ids = parents[fk.parent].select(F.col(TABLES[fk.parent].key).alias(f"_id{n}")).distinct()
+        rows = rows.join(ids, F.col(fk.column) == F.col(f"_id{n}"), "left")
+        rules.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_id{n}").isNull(), F.lit(fk.name)))
+    return _explode_rules(rows, table, rules)
 
 
 def validate_foreign_keys(t: Tables) -> DataFrame:
@@ -374,6 +373,9 @@ def delete_cascade(t: Tables, ids: DataFrame | None = None) -> tuple[DataFrame,
     """
     if ids is None:
         ids = cancelled_shipment_ids(t)
+    # the ids are used for every table and may be costly to find
+    checkpoint_root(ids.sparkSession)
+    ids = ids.checkpoint()
     refused = cascade_blocked(t, ids)
     counts = delete_cascade_counts(t, ids, refused)
     if refused:

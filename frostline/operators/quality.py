@@ -476,27 +476,20 @@ def operational_exception_summary(t: Tables, threshold=T.EXCURSION_THRESHOLD) ->
     )
 
 
-def excursion_candidates(t: Tables, threshold=T.EXCURSION_THRESHOLD) -> DataFrame:
-    """(shipment, temperature) pairs whose readings are excursions, with shipment details.
+def excursion_readings(t: Tables, threshold=T.EXCURSION_THRESHOLD, limit: int | None = 15) -> DataFrame:
+    """The excursion readings that deviate most from their shipment's target.
 
-    Built from the per-shipment temperature histogram, so a shipment with a
-    huge log yields at most one pair per distinct temperature.
+    Readings are compared with their targets first, so only excursions are
+    shuffled to drop their copies.
     """
-    hist = (
-        t.temperature_readings.select("shipment_id", "temperature_c").distinct()
-    )
-    ships = t.shipments.select("shipment_id", "reference_number", "cargo_type", "required_temperature_c")
-    dev = T.deviation(_c("temperature_c"), _c("required_temperature_c"))
-    return hist.join(ships, "shipment_id").where(dev > F.lit(threshold)).withColumn("deviation_c", dev)
-
-
-def excursion_readings(t: Tables, threshold=T.EXCURSION_THRESHOLD, limit: int | None = 15) -> DataFrame:
-    """The excursion readings that deviate most from their shipment's target."""
-    readings = T.distinct_readings(
-        t.temperature_readings, "shipment_id", "temperature_c", "recorded_at", "sensor_id"
+    details = ("reference_number", "cargo_type", "required_temperature_c")
+    deviation = T.deviation(_c("temperature_c"), _c("required_temperature_c"))
+    found = t.temperature_readings.join(t.shipments.select("shipment_id", *details), "shipment_id").where(
+        deviation > F.lit(threshold)
     )
     out = (
-        readings.join(excursion_candidates(t, threshold), ["shipment_id", "temperature_c"])
+        T.distinct_readings(found, "shipment_id", "temperature_c", "recorded_at", "sensor_id", *details)
+        .withColumn("deviation_c", deviation)
         .orderBy(
             F.col("deviation_c").desc(),
             F.col("recorded_at").asc(),

@@ -56,9 +56,11 @@ def write_once(df: DataFrame, folder: str, number: int, label: str) -> str:
 
 
 class UpsertSink:
-    def __init__(self, root: str, key: str, compact_every: int = 50):
+    """The newest row for each value of ``keys``."""
+
+    def __init__(self, root: str, *keys: str, compact_every: int = 50):
         self.root = root
-        self.key = key
+        self.keys = keys
         self.compact_every = compact_every
 
     @property
@@ -76,10 +78,10 @@ class UpsertSink:
             self.compact(batch.sparkSession, batch_id)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        value_cols = [c for c in rows.columns if c not in (self.key, "_batch")]
+        value_cols = [c for c in rows.columns if c not in (*self.keys, "_batch")]
         newest = F.max(F.struct("_batch", *value_cols)).alias("_row")
-        return rows.groupBy(self.key).agg(newest).select(
-            self.key, *[F.col(f"_row.{c}").alias(c) for c in ["_batch", *value_cols]]
+        return rows.groupBy(*self.keys).agg(newest).select(
+            *self.keys, *[F.col(f"_row.{c}").alias(c) for c in ["_batch", *value_cols]]
         )
 
     def _read(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:

@@ -81,3 +81,15 @@ def test_no_window_partitions_readings_in_excursion_episodes(t):
     windows = [line for line in text.split("\n") if "Window [" in line]
     # the only windows are the numbering offsets, one row per partition
     assert windows and all("windowspecdefinition(_part" in line for line in windows)
+
+
+def test_excursion_readings_scan_readings_once(t):
+    assert formatted(quality.excursion_readings(t)).count("temperature_readings.parquet") == 1
+
+
+def test_foreign_keys_read_each_child_once(t):
+    from frostline.operators import integrity
+    from frostline.sources.schema import TABLES
+
+    found = integrity.foreign_key_violations(t.shipments, TABLES["shipments"], dict(t.items()))
+    assert formatted(found).count("shipments.parquet") == 1
