@@ -1,16 +1,14 @@
 """Language-model scores from a weighted back-off automaton.
 
 The model is learnt from a whole corpus. Every word has a unigram probability, smoothed by one
-count. Frequent words are also states of an automaton: a state has an arc for each frequent
-pair that begins with its word, and a failure arc to the root that carries the back-off weight.
+count. Every word is also a state of an automaton: a state has an arc for each pair of words that begins
+with its word and occurs at least twice, and a failure arc to the root that carries the back-off weight.
 Reading a text from left to right, the automaton follows the arc of the next word, or fails to
 the root and takes the word's unigram from there; log-probabilities add up on the way. The
 probabilities after any state sum to one.
 
-A word is frequent from a share of ``WORD_SHARE`` of all tokens on, a pair from
-``PAIR_SHARE`` on, so there are at most 10,000 states and 1,000,000 arcs however large the corpus is,
-and they are broadcast. The vocabulary grows with the corpus and is never gathered: documents
-are dealt out in blocks, and each block is joined with the counts of its own words.
+States and arcs grow with the corpus and are never gathered: documents are dealt out in blocks, and each
+block is joined with the part of the automaton that its own words and pairs can reach.
 
 Defined results: a null or empty text is one token, the end; without a training text every count is 0;
 repeated rows count and are scored as often as they occur.
@@ -24,15 +22,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frostline.llm.common import fold_of, stored, words_of
 
 #: The token after a text's last word. No word is empty.
 END = b""
-WORD_SHARE = 1e-4
-PAIR_SHARE = 1e-6
+#: Occurrences from which on a pair of words has an arc.
+MIN_PAIRS = 2
 #: Pseudo-counts with which the unigrams are mixed into a state's arcs.
 PRIOR = 200.0
 #: Characters of text in a block.
@@ -45,12 +44,11 @@ HELD_WORDS = 400_000
 class BackoffAutomaton:
     """States and arcs in arrays.
 
-    ``number`` has the state of each frequent word. An arc's key is its state, shifted by 32 bits, with the
-    state that it leads to; keys are sorted, and ``arc`` has their log10 probabilities. ``failure``
-    has the log10 weight of each state's failure arc, and 0 for the root, which stands last.
+    An arc's key is its state, shifted by 32 bits, with the state that it leads to; keys are sorted, and
+    ``arc`` has their log10 probabilities. ``failure`` has the log10 weight of each state's failure arc, and 0
+    for the root, which stands last.
     """
 
-    number: dict[bytes, int]
     keys: np.ndarray
     arc: np.ndarray
     failure: np.ndarray
@@ -72,18 +70,32 @@ class BackoffAutomaton:
         return np.where(self.keys[at] == wanted, self.arc[at], failed)
 
 
+def partial_automaton(
+    count: np.ndarray, unigram: np.ndarray, followed: np.ndarray, reached: np.ndarray, arcs: tuple[np.ndarray, np.ndarray, np.ndarray]
+) -> BackoffAutomaton:
+    """The automaton of some words, with those ``arcs`` (state, next state, count) that are wanted.
+
+    ``followed`` has the summed counts of all arcs of each word, ``reached`` the summed unigram probabilities
+    of the words that they lead to, so failure weights are right whichever arcs are left out.
+    """
+    first, second, n = arcs
+    arc = (n + PRIOR * unigram[second]) / (count[first] + PRIOR)
+    above = (followed + PRIOR * reached) / (count + PRIOR)
+    failure = np.log10(np.maximum(1 - above, 1e-12) / np.maximum(1 - reached, 1e-12))
+    keys = first << 32 | second
+    order = np.argsort(keys)
+    return BackoffAutomaton(keys[order], np.log10(arc[order]), np.append(failure, 0.0))
+
+
 def build_automaton(words: dict[bytes, int], pairs: dict[tuple[bytes, bytes], int], n: int, v: int) -> BackoffAutomaton:
-    """The automaton of frequent ``words`` and ``pairs``, of a corpus with ``n`` tokens of ``v`` kinds."""
+    """The whole automaton of a small corpus with ``n`` tokens of ``v`` kinds, from its counts."""
     number = {w: i for i, w in enumerate(words)}
     count = np.array([*words.values()], np.float64)
     unigram = (count + 1) / (n + v + 1)
     first, second = (np.array([number[p[k]] for p in pairs], np.int64) for k in (0, 1))
-    arc = (np.array([*pairs.values()], np.float64) + PRIOR * unigram[second]) / (count[first] + PRIOR)
-    above, below = np.bincount(first, arc, len(words)), np.bincount(first, unigram[second], len(words))
-    failure = np.log10(np.maximum(1 - above, 1e-12) / np.maximum(1 - below, 1e-12))
-    keys = first << 32 | second
-    order = np.argsort(keys)
-    return BackoffAutomaton(number, keys[order], np.log10(arc[order]), np.append(failure, 0.0))
+    times = np.array([*pairs.values()], np.float64)
+    followed, reached = (np.bincount(first, x, len(words)) for x in (times, unigram[second]))
+    return partial_automaton(count, unigram, followed, reached, (first, second, times))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,31 +121,36 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from handed_on()
 
 
-def _frequent_pairs(docs: DataFrame, words: dict[bytes, int], least: float) -> dict[tuple[bytes, bytes], int]:
-    """Counts of pairs of ``words`` that follow each other at least ``least`` times in training texts."""
-    names = list(words)
-    number = docs.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(names)})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = number.value.get
-        for batch in batches:
-            ids: list[int] = []
-            for text in batch["text"].to_pylist():
-                ids += [known(w, -1) for w in words_of(text)]
-                ids += (known(END, -1), -1)
-            at = np.array(ids, np.int64)
-            both = (at[:-1] >= 0) & (at[1:] >= 0)
-            pairs, n = np.unique(at[:-1][both] << 32 | at[1:][both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
-
-    pairs = docs.where("learn").select("text").mapInArrow(count, "pair bigint, n bigint")
-    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2.0, least)).toArrow().to_pydict()
-    return {(names[p >> 32], names[p & 0xFFFFFFFF]): n for p, n in zip(frequent["pair"], frequent["n"])}
+def _coded(texts: pa.Table, words: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A block's distinct words by id, the tokens of its texts as places among them, and where each text begins."""
+    words = words.take(np.unique(words["id"].to_numpy(), return_index=True)[1])
+    place = {word: i for i, word in enumerate(words["word"].to_pylist())}
+    tokens, sizes = [], []
+    for text in texts["text"].to_pylist():
+        tokens += [place[w] for w in words_of(text)]
+        tokens.append(place[END])
+        sizes.append(len(tokens))
+    return words, np.array(tokens, np.int64), np.append(0, sizes[:-1]).astype(np.int64)
+
+
+def _count_pairs(texts: pa.Table, words: pa.Table) -> pa.Table:
+    """The distinct pairs of words in a block that can have an arc, with their count in its training texts."""
+    words, tokens, starts = _coded(texts, words)
+    count, ids = words["n"].to_numpy(), words["id"].to_numpy()
+    follows = count[tokens] >= MIN_PAIRS
+    follows[1:] &= follows[:-1]
+    follows[starts] = False
+    second = np.flatnonzero(follows)
+    learn = np.repeat(texts["learn"].to_numpy(), np.diff(np.append(starts, len(tokens))))
+    pairs, which = np.unique(tokens[second - 1] << 32 | tokens[second], return_inverse=True)
+    n = np.bincount(which, learn[second], len(pairs)).astype(np.int64)
+    block = np.full(len(pairs), texts["block"][0].as_py(), np.int32)
+    columns = (block, ids[pairs >> 32], ids[pairs & 0xFFFFFFFF], n, count[pairs & 0xFFFFFFFF])
+    return pa.Table.from_arrays([pa.array(c) for c in columns], names=["block", "id", "next", "n", "next_n"])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``learn``) with their scores; the model is learnt where ``learn`` is true."""
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
@@ -141,45 +158,47 @@ def score_texts(docs: DataFrame) -> DataFrame:
     dealt = docs.repartition(int(blocks), "block")
     # a block's word can occur in more than one row, if its task had to hand counts on early
     seen = stored(dealt.mapInArrow(_count_words, "block int, word binary, n bigint"), "block-words")
-    counts = stored(seen.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
+    counts = seen.groupBy("word").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id())
+    counts = stored(counts, "vocabulary")
     n, v = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where(F.col("n") >= max(1.0, WORD_SHARE * n)).toArrow().to_pydict()
-    words = dict(zip(frequent["word"], frequent["n"]))
-    automaton = build_automaton(words, _frequent_pairs(docs, words, PAIR_SHARE * n), n, v)
-    shared = spark.sparkContext.broadcast(automaton)
+
+    slices = seen.select("block", "word").join(counts, "word")
+    pairs = docs.groupBy("block").cogroup(slices.groupBy("block")).applyInArrow(
+        _count_pairs, "block int, id bigint, next bigint, n bigint, next_n bigint"
+    )
+    # every block keeps its own row of a pair, with the count in all blocks; the first block's row stands for the pair
+    pair = Window.partitionBy("id", "next")
+    whole = {"n": F.sum("n").over(pair), "counted": F.min("block").over(pair) == F.col("block")}
+    arcs = stored(pairs.withColumns(whole).where(F.col("n") >= MIN_PAIRS), "arcs")
+    followers = arcs.where("counted").groupBy("id").agg(
+        F.sum("n").cast("double").alias("followed"), (F.sum(F.col("next_n") + 1) / F.lit(float(n + v + 1))).alias("reached")
+    )
+    states = seen.select("block", "word").join(counts.join(followers, "id", "left"), "word")
+    known = states.unionByName(arcs.select("block", "id", "next", "n"), allowMissingColumns=True)
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        model = shared.value
-        place = {word: i for i, word in enumerate(known["word"].to_pylist())}
-        count = known["n"].to_numpy()
-        unigram = np.log10((count + 1) / (n + v + 1))
-        state = np.full(len(count), -1)
-        for word, i in model.number.items():
-            if word in place:
-                state[place[word]] = i
-        tokens, sizes = [], []
-        for text in texts["text"].to_pylist():
-            tokens += [place[w] for w in words_of(text)]
-            tokens.append(place[END])
-            sizes.append(len(tokens))
-        tokens = np.array(tokens, np.int64)
-        starts = np.append(0, sizes[:-1]).astype(np.int64)
-        steps = model.steps(state[tokens], starts, unigram[tokens])
+        is_word = pc.is_valid(known["word"])
+        arcs = known.filter(pc.invert(is_word))
+        words, tokens, starts = _coded(texts, known.filter(is_word))
+        count, ids = words["n"].to_numpy(), words["id"].to_numpy()
+        share = (count + 1) / (n + v + 1)
+        followed, reached = (pc.fill_null(words[c], 0.0).to_numpy() for c in ("followed", "reached"))
+        ends = (np.searchsorted(ids, arcs[c].to_numpy()) for c in ("id", "next"))
+        model = partial_automaton(count, share, followed, reached, (*ends, arcs["n"].to_numpy()))
+        unigram = np.log10(share)[tokens]
+        steps = model.steps(tokens, starts, unigram)
         total = lambda values: np.add.reduceat(values, starts)
-        columns = (np.diff(sizes, prepend=0), total((count[tokens] > 0).astype(np.int64)), total(unigram[tokens]), total(steps))
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        made = [pa.array(c, k) for c, k in zip(columns, kinds)]
-        whole = pa.array(np.full(len(sizes), n, np.int64))
+        sizes = np.diff(np.append(starts, len(tokens)))
+        columns = (sizes, total((count[tokens] > 0).astype(np.int64)), np.full(len(sizes), n, np.int64), total(unigram), total(steps))
         return pa.Table.from_arrays(
-            [texts["doc_id"], texts["learn"], *made[:2], whole, *made[2:]],
+            [texts["doc_id"], texts["learn"], *map(pa.array, columns)],
             names=["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    slices = seen.select("block", "word").join(counts, "word")
     return (
         docs.groupBy("block")
-        .cogroup(slices.groupBy("block"))
+        .cogroup(known.groupBy("block"))
         .applyInArrow(
             score,
             f"doc_id {kind}, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",

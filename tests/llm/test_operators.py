@@ -1,6 +1,7 @@
 """Training-data operators on small made-up tables with nulls, repeats, ties and empty tables."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,6 +104,30 @@ def test_language_model_on_odd_rows(spark):
     assert backoff_lm.document_scores(frame(spark, [])).count() == 0
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    filler = " ".join(f"w{i % 500}" for i in range(60_000))
+    rows = [(1, filler, True), (2, "zebra quokka", True), (3, "zebra quokka", True), (4, "zebra quokka", False), (5, "quokka zebra", False)]
+    out = {r.doc_id: r for r in backoff_lm.score_texts(frame(spark, rows, "doc_id long, text string, learn boolean")).collect()}
+    assert out[4].score > out[4].base_score + 2
+    assert out[5].score < out[4].score - 2
+
+
+@pytest.mark.parametrize("block_chars", [12_000_000, 400])
+def test_scores_equal_the_whole_automaton(spark, monkeypatch, block_chars):
+    monkeypatch.setattr(backoff_lm, "BLOCK_CHARS", block_chars)
+    rows = [(i, prose(i), i % 4 > 0) for i in range(30)]
+    tokens = {i: [*text.encode().split(), b""] for i, text, _ in rows}
+    learnt = [tokens[i] for i, _, learn in rows if learn]
+    words = Counter(w for t in learnt for w in t)
+    pairs = {p: c for p, c in Counter(p for t in learnt for p in zip(t, t[1:])).items() if c > 1}
+    n, v, number = words.total(), len(words), {w: i for i, w in enumerate(words)}
+    whole = backoff_lm.build_automaton(words, pairs, n, v)
+    for r in backoff_lm.score_texts(frame(spark, rows, "doc_id long, text string, learn boolean")).collect():
+        states = np.array([number.get(w, -1) for w in tokens[r.doc_id]])
+        unigram = np.log10((np.array([words[w] for w in tokens[r.doc_id]]) + 1) / (n + v + 1))
+        assert r.score == pytest.approx(whole.steps(states, np.array([0]), unigram).sum())
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(5)
     base = [f"w{i}" for i in range(80)]
