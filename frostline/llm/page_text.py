@@ -1,7 +1,7 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
 1. Every page is cut into tokens: the paths of its container elements, and its
-   text blocks outside an article.
+   text blocks, articles included. Pages with the same tokens are copies and count once.
 2. Across the pages of one host, each token has an occurrence vector (how often
    it occurs on which page). Tokens with equal vectors form an equivalence class.
    The vector is kept as a sum of hashes, so it is built by partial
@@ -11,7 +11,10 @@
    host's template, and text in them is part of it (menus, notices).
 4. What is left are the template's slots. Slots for navigation, adverts, forms and
    the like are dropped by the name of their element; the others, in
-   page order, are the main text. If a page marks its article, only that is taken.
+   page order, are the main text.
+5. An element that marks an article is a further check. If it holds most of the text in the slots, the
+   rest is left out; if not, it is a teaser beside the main text. If the template would take
+   most of such an article, the host's pages are near copies, and the article stays whole.
 
 White space inside a block becomes one space, and blocks are joined by line feeds.
 
@@ -22,6 +25,7 @@ pages only element names tell a template; extra columns are carried through.
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
 
@@ -29,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frostline.llm.common import broadcast_if_small
+from frostline.llm.common import broadcast_if_small, stored
 
 #: Elements whose content is never text of the page.
 SILENT = frozenset(("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "title", "textarea"))
@@ -114,44 +118,56 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool, bool]], list[str]]:
     return found, paths
 
 
+def text_mark(said: str) -> str:
+    """A short stand-in for a text block, equal for equal blocks."""
+    return hashlib.blake2b(said.encode("utf-8", "replace"), digest_size=16).hexdigest()
+
+
 def page_tokens(page: str | None) -> list[dict]:
-    """Container paths and the text blocks that may belong to a template."""
+    """Container paths and the marks of the text blocks that may belong to a template."""
     found, paths = blocks(page)
     return [{"token": p, "markup": True} for p in paths] + [
-        {"token": said, "markup": False} for said, in_article, in_chrome in found if not (in_article or in_chrome)
+        {"token": text_mark(said), "markup": False} for said, _, in_chrome in found if not in_chrome
     ]
 
 
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The text of a page's slots. ``template`` has the texts of the host's template."""
-    found, _ = blocks(page)
-    marked = any(in_article and not in_chrome for _, in_article, in_chrome in found)
-    return "\n".join(
-        said
-        for said, in_article, in_chrome in found
-        if not in_chrome and (in_article if marked else said not in template)
-    )
+    """The text of a page's slots. ``template`` has the marks of the text blocks in the host's template."""
+    found = [(said, in_article) for said, in_article, in_chrome in blocks(page)[0] if not in_chrome]
+    slots = [block for block in found if text_mark(block[0]) not in template] if template else found
+
+    def sizes(some: list[tuple[str, bool]]) -> tuple[int, int]:
+        return sum(len(said) for said, in_article in some if in_article), sum(len(said) for said, _ in some)
+
+    (article, whole), (left, _) = sizes(found), sizes(slots)
+    if 2 * article >= whole and 2 * left < article:
+        slots = [block for block in found if block[1]]
+    left, whole = sizes(slots)
+    marked = left and 2 * left >= whole
+    return "\n".join(said for said, in_article in slots if in_article or not marked)
 
 
 def host_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
-    """Per host: ``template``, the text blocks in valid equivalence classes with markup.
+    """Per host: ``template``, the marks of the text blocks in valid equivalence classes with markup.
 
-    ``pages`` hold ``_host``, ``_page`` (a hash that tells pages apart) and ``html``.
+    ``pages`` hold ``_host`` and ``html``.
     """
 
     @F.pandas_udf(TOKENS)
     def tokens(pages: pd.Series) -> pd.Series:
         return pages.map(page_tokens)
 
+    cut = stored(pages.select("_host", tokens("html").alias("tokens")), "page-tokens").withColumn("_page", F.xxhash64("tokens"))
     per_page = (
-        pages.select("_host", "_page", F.explode(tokens("html")).alias("t"))
+        cut.dropDuplicates(["_host", "_page"])
+        .select("_host", "_page", F.explode("tokens").alias("t"))
         .groupBy("_host", "_page", "t")
         .agg(F.count(F.lit(1)).alias("times"))
     )
     vectors = per_page.groupBy("_host", "t").agg(
         F.bit_xor(F.xxhash64("_page", "times")).alias("vector"), F.count(F.lit(1)).alias("on_pages")
     )
-    sizes = pages.groupBy("_host").agg(F.approx_count_distinct("_page", 0.02).alias("pages"))
+    sizes = cut.groupBy("_host").agg(F.approx_count_distinct("_page", 0.02).alias("pages"))
     frequent = vectors.where(F.col("on_pages") >= min_pages).join(sizes, "_host").where(
         F.col("on_pages") >= 0.5 * F.col("pages")
     )
@@ -169,7 +185,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url") ->
     """``pages`` with ``text``, the main text of each."""
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     pages = pages.withColumn("_host", host)
-    seen = pages.select("_host", F.xxhash64(url, html).alias("_page"), F.col(html).alias("html"))
+    seen = pages.select("_host", F.col(html).alias("html"))
 
     @F.pandas_udf("string")
     def text(pages: pd.Series, templates: pd.Series) -> pd.Series:

@@ -42,6 +42,17 @@ def test_main_text_without_chrome_and_host_template(spark):
     assert out[9] == "Tïtle\na bc\nd" and out[10] == out[11] == ""
 
 
+def test_template_decides_on_pages_with_articles(spark):
+    notice = "<article><div>All rights kept</div><p>{}</p></article>"
+    teasers = "<div>{}</div><article>Read {} too</article>"
+    pages = [(i, f"http://notice/{i}", notice.format(prose(i))) for i in range(4)]
+    pages += [(10 + i, f"http://teasers/{i}", teasers.format(prose(10 + i), "this")) for i in range(4)]
+    pages += [(20 + i, f"http://copies/{i}", f"<article><p>{prose(20)}</p><p>Copy {i}</p></article>") for i in range(4)]
+    out = {r.page_id: r.text for r in page_text.page_texts(frame(spark, pages, "page_id long, url string, html string")).collect()}
+    assert all(out[i] == prose(i) for i in (*range(4), *range(10, 14)))
+    assert all(out[20 + i] == f"{prose(20)}\nCopy {i}" for i in range(4))
+
+
 def test_decontamination_finds_copies_and_rewordings(spark):
     item = prose(1000, 40)
     words = item.split()
