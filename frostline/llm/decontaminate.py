@@ -5,13 +5,14 @@
 2. A randomised SVD finds the latent space of these vectors: each task multiplies its
    passages with a random matrix, the products are summed across tasks, and the singular
    vectors follow from the sum (Nystroem's method).
-3. Overlapping windows are compared with the benchmark items by cosine in that space. Words that are rare among
-   the passages hardly show there, so random directions of the remaining space are added to it.
+3. Overlapping windows are compared with the benchmark items by cosine in that space. Items longer than a window
+   are also compared passage by passage, since a window holds too little of them to be like the whole. Words that are
+   rare among the passages hardly show there, so random directions of the remaining space are added to it.
 4. For each candidate, the longest common subsequence of the item and the text around the window
    tells how much of the item is there, in order; reworded passages keep most of it. The
    item's last words, where its answer stands, must be there too.
 
-The benchmark is the query set: it is taken in blocks of ``ITEMS`` items, each a pass over all documents.
+The benchmark is the query set: it is taken in blocks of about ``QUERIES`` items and passages, each a pass over all documents.
 
 Defined results: null and empty texts or items match nothing; items without ``MIN_WORDS`` words are
 too short to tell a leak from chance and match nothing; repeated documents and repeated items each get their own
@@ -35,7 +36,7 @@ PASSAGE = 2 * HALF
 RANK = 64
 #: Random directions for what the latent space leaves out.
 REST = 96
-ITEMS = 5_000
+QUERIES = 15_000
 MIN_WORDS = 8
 MIN_COSINE = 0.5
 MIN_COVERAGE = 0.7
@@ -43,6 +44,8 @@ ANSWER_WORDS = 5
 MIN_ANSWER = 0.6
 #: Words that are handled at once, which bounds a task's memory.
 CHUNK = 200_000
+#: Windows that are compared at once.
+WINDOWS = 4_000
 
 #: Bytes without ASCII punctuation and letter case. 32 also lies between the UTF-8 bytes of accented capitals and their small letters.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 or 128 <= c <= 158 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -175,6 +178,13 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def item_parts(item: list) -> list[list]:
+    """What an item is searched by: the whole and, if it is longer than a window, its passages."""
+    if len(item) <= PASSAGE:
+        return [item]
+    return [item, *(item[i : i + PASSAGE] for i in (*range(0, len(item) - PASSAGE, PASSAGE), len(item) - PASSAGE))]
+
+
 def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]]) -> DataFrame:
     """The leaks of one block of items."""
     context = docs.sparkSession.sparkContext
@@ -188,11 +198,12 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]]) -> DataFrame:
         telling[distinct[np.argsort(-weights[distinct], kind="stable")][: (len(distinct) + 1) // 2]] = True
     weights = np.where(telling, np.maximum(weights, 1e-3), 0).astype(np.float32)
     space = latent_space(texts, weights) * weights[:, None]
-    wanted = _unit(np.stack([space[ids].sum(0) for _, ids in coded]))
-    shared = context.broadcast((space, wanted, coded, telling))
+    parts = [(k, part) for k, (_, ids) in enumerate(coded) for part in item_parts(ids)]
+    wanted = _unit(np.stack([space[part].sum(0) for _, part in parts]))
+    shared = context.broadcast((space, wanted, np.array([k for k, _ in parts]), coded, telling))
 
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, wanted, coded, telling = shared.value
+        space, wanted, owner, coded, telling = shared.value
         for batch, rows, p in _chunks(batches, telling):
             halves = _sums(space[p.ids], p.half, p.n)
             same = np.append(p.doc[1:] == p.doc[:-1], False) if p.n else np.empty(0, bool)
@@ -200,8 +211,13 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]]) -> DataFrame:
             windows[:-1][same[:-1]] += halves[1:][same[:-1]]
             found: dict[tuple[int, int], float] = {}
             filled = np.flatnonzero(windows.any(1))
-            for i, k in np.argwhere(_unit(windows[filled]) @ wanted.T >= MIN_COSINE):
-                at, item = filled[i], coded[k][1]
+            alike = set()
+            for start in range(0, len(filled), WINDOWS):
+                some = filled[start : start + WINDOWS]
+                window, part = np.nonzero(_unit(windows[some]) @ wanted.T >= MIN_COSINE)
+                alike.update(zip(some[window].tolist(), owner[part].tolist()))
+            for at, k in sorted(alike):
+                item = coded[k][1]
                 doc = int(p.doc[at])
                 start = (at - p.first[doc]) * HALF
                 text = p.words[doc][max(0, start - len(item)) : start + PASSAGE + len(item)].tolist()
@@ -223,14 +239,15 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]]) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and the benchmark items found in them, with the share of the item that is there."""
     docs = docs.select("doc_id", "text")
-    blocks, block = [], []
+    blocks, block, queries = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         words = plain_words(row.text)
         if len(words) >= MIN_WORDS:
             block.append((row.item_id, words))
-        if len(block) == ITEMS:
+            queries += len(item_parts(words))
+        if queries >= QUERIES:
             blocks.append(_search(docs, block))
-            block = []
+            block, queries = [], 0
     if block:
         blocks.append(_search(docs, block))
     none = docs.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(None).cast("double").alias("coverage")).limit(0)

@@ -65,6 +65,19 @@ def test_decontamination_finds_copies_and_rewordings(spark):
     assert decontaminate.find_leaks(frame(spark, rows), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", [130, 300, 900])
+def test_decontamination_finds_long_items(spark, length):
+    rng = random.Random(length)
+    made_up = lambda n: " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(n))
+    items = [made_up(length) for _ in range(8)]
+    rows = [(i, f"{made_up(50 + 3 * i)} {item} {made_up(90)}", "en", "a") for i, item in enumerate(items)]
+    rows += [(100 + i, made_up(300), "en", "a") for i in range(20)]
+    # a single passage of an item is not the item
+    rows += [(200 + i, f"{made_up(40)} {' '.join(item.split()[:40])} {made_up(400)}", "en", "a") for i, item in enumerate(items)]
+    found = decontaminate.find_leaks(frame(spark, rows), frame(spark, [*enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(8)}
+
+
 def test_common_subsequence_equals_dynamic_programming():
     rng = random.Random(3)
     for _ in range(200):
