@@ -4,7 +4,9 @@ Three kinds of secrets are searched: ``assign`` (a password, secret, token or
 API key with its value), ``access`` (cloud access key ids) and ``hex`` (long
 hexadecimal keys). The text itself is the first layer. Every layer that holds
 percent escapes, Unicode escapes or base64 runs gives new layers with those
-unwrapped; base64 of gzip, zlib or bzip2 data is decompressed. New layers join the
+unwrapped; base64 of gzip, zlib or bzip2 data is decompressed. Base64 may be wrapped into lines and may
+follow other letters, such as a path, without a gap: a run is decoded from each of its first four characters, and
+every readable stretch of the result is a layer. New layers join the
 worklist until none is left; a layer that was seen before is not taken
 up again. Findings of inner layers are mapped back to the characters of the
 original text that they came from.
@@ -20,7 +22,6 @@ expand to any size; its own text is scanned all the same.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import re
@@ -41,7 +42,13 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run of base64, with the ends of lines that it is wrapped into, also escaped or quoted ones.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*[A-Za-z0-9+/_-]+)*")
+_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*")
+_URL_SAFE = str.maketrans("-_", "+/")
+#: All secrets, escapes and base64 are ASCII, so none reaches beyond such a stretch; the shortest has 12 characters.
+_STRETCH = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]1AY&SY")
 
 
 def scan_layer(text: str) -> list[tuple[str, int, int]]:
@@ -51,36 +58,23 @@ def scan_layer(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def _readable(data: bytes) -> str | None:
-    """Bytes as text if they are UTF-8 without control characters."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and text.translate({9: 32, 10: 32, 13: 32}).isprintable() else None
-
-
 def _decompressed(data: bytes) -> bytes | None:
-    """The content of gzip, zlib or bzip2 data, or None for anything else."""
+    """The content of gzip, zlib or bzip2 data as far as it is there, or None for anything else."""
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            unpacker = zlib.decompressobj(wbits=47)
-            out = unpacker.decompress(data, MAX_LAYER)
-            return None if unpacker.unconsumed_tail else out
         if data[:3] == b"BZh":
-            unpacker = bz2.BZ2Decompressor()
-            out = unpacker.decompress(data, MAX_LAYER)
-            return out if unpacker.eof else None
+            return bz2.BZ2Decompressor().decompress(data, MAX_LAYER)
+        unpacker = zlib.decompressobj(wbits=47)
+        out = unpacker.decompress(data, MAX_LAYER)
+        return None if unpacker.unconsumed_tail else out
     except (zlib.error, OSError, ValueError):
-        pass
-    return None
+        return None
 
 
-def _unescaped(run: str) -> str | None:
+def _unescaped(run: str) -> str:
     if run[0] == "%":
-        return _readable(bytes.fromhex(run.replace("%", "")))
+        return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
     if run[1] == "x":
-        return _readable(bytes.fromhex(run.replace("\\x", "")))
+        return bytes.fromhex(run.replace("\\x", "")).decode("utf-8", "replace")
     text = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
     return text.encode("utf-8", "replace").decode("utf-8")
 
@@ -101,8 +95,6 @@ def _inner_layers(layer: _Layer):
     pieces, starts, ends, at = [], [], [], 0
     for m in _ESCAPE.finditer(text) if "%" in text or "\\" in text else ():
         plain = _unescaped(m.group())
-        if plain is None:
-            continue
         first, last = layer.origin(*m.span())
         pieces += [text[at : m.start()], plain]
         starts += [*layer.starts[at : m.start()], *[first] * len(plain)]
@@ -111,22 +103,28 @@ def _inner_layers(layer: _Layer):
     if pieces:
         yield _Layer("".join(pieces) + text[at:], [*starts, *layer.starts[at:]], [*ends, *layer.ends[at:]])
     for m in _BASE64.finditer(text):
-        run = m.group().rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        plain = _readable(data)
-        if plain is not None and len(plain) == len(data):  # three bytes come from four characters
-            spots = [m.start() + 4 * i // 3 for i in range(len(plain) + 1)]
-            yield _Layer(
-                plain, [layer.starts[i] for i in spots[:-1]], [layer.ends[min(i, m.end() - 1)] for i in spots[1:]]
-            )
-            continue
-        plain = plain or _readable(_decompressed(data) or b"")
-        if plain is not None:
-            first, last = layer.origin(*m.span())
-            yield _Layer(plain, [first] * len(plain), [last] * len(plain))
+        run, spots = m.group(), range(*m.span())
+        if "\n" in run or "\\" in run:
+            breaks = [b.span() for b in _BREAK.finditer(text, *m.span())]
+            lines = [*zip([m.start(), *(end for _, end in breaks)], [*(start for start, _ in breaks), m.end()])]
+            run, spots = "".join(text[a:b] for a, b in lines), [i for a, b in lines for i in range(a, b)]
+        run = run.translate(_URL_SAFE)
+        for skip in range(4):
+            size = len(run) - skip
+            size -= size % 4 == 1
+            data = binascii.a2b_base64(run[skip : skip + size] + "=" * (-size % 4))
+            for found in _STRETCH.finditer(data):
+                # byte i has its bits in the characters from 8 i // 6 to (8 i + 7) // 6
+                places = range(*found.span())
+                yield _Layer(
+                    found.group().decode("ascii"),
+                    [layer.starts[spots[skip + 8 * i // 6]] for i in places],
+                    [layer.ends[spots[skip + (8 * i + 7) // 6]] for i in places],
+                )
+            for found in _PACKED.finditer(data):
+                first, last = layer.starts[spots[skip + 8 * found.start() // 6]], layer.ends[spots[-1]]
+                for inner in _STRETCH.findall(_decompressed(data[found.start() :]) or b""):
+                    yield _Layer(inner.decode("ascii"), [first] * len(inner), [last] * len(inner))
 
 
 def find_in_text(text: str | None) -> list[tuple[str, int, int, bool]]:

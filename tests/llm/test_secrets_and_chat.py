@@ -25,6 +25,13 @@ KEY = "AKIA" + "Q7" * 8
         base64.b64encode(gzip.compress(SECRET.encode())).decode(),
         base64.b64encode(base64.b64encode(SECRET.encode())).decode(),
         urllib.parse.quote(base64.b64encode(gzip.compress(SECRET.encode())).decode(), safe=""),
+        *("/cb/x"[:n] + base64.b64encode(SECRET.encode()).decode() for n in (2, 3, 4, 5)),
+        "/cb/" + base64.b64encode(gzip.compress(SECRET.encode())).decode(),
+        base64.encodebytes(b"x" * 45 + b" " + SECRET.encode()).decode(),
+        base64.encodebytes(b"x" * 45 + b" " + SECRET.encode()).decode().replace("\n", "\\n"),
+        base64.encodebytes(gzip.compress(bytes(range(256)) + SECRET.encode())).decode().replace("\n", "\r\n"),
+        *(base64.b64encode(f"some{c} words {SECRET}".encode()).decode() for c in "\xa0\xad\ufeff\0"),
+        urllib.parse.quote(f"\xa0{SECRET}").replace("password", "".join(f"%{ord(c):02x}" for c in "password")),
     ],
 )
 def test_wrapped_secrets_are_found_at_their_place(wrapped):
