@@ -15,24 +15,27 @@ Positions count code points; ends are exclusive.
 
 Defined results: a null or empty text has no findings; equal rows have equal
 findings; other columns are carried through, and ``findings`` is replaced if the
-input has such a column. Texts are scanned whole. A compressed layer that would
-grow beyond ``MAX_LAYER`` bytes is not unwrapped, since a few bytes can
-expand to any size; its own text is scanned all the same.
+input has such a column. Texts are scanned whole. A few compressed bytes can expand to any
+size, so they are unwrapped in pieces of ``PIECE`` bytes, one at a time; each piece begins with the
+last ``OVERLAP`` bytes of the one before, for what lies across the cut.
 """
 
 from __future__ import annotations
 
 import binascii
 import bz2
+import hashlib
 import re
 import zlib
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
-MAX_LAYER = 64 * 1024 * 1024
+PIECE = 4 * 1024 * 1024
+OVERLAP = 1024 * 1024
 PLACEHOLDER = "[SECRET]"
 FINDINGS = "array<struct<kind:string,start:int,end:int,inner:boolean>>"
 
@@ -58,16 +61,20 @@ def scan_layer(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def _decompressed(data: bytes) -> bytes | None:
-    """The content of gzip, zlib or bzip2 data as far as it is there, or None for anything else."""
+def _decompressed(data: bytes) -> Iterator[bytes]:
+    """The content of gzip, zlib or bzip2 data as far as it is there, in overlapping pieces; none for anything else."""
+    packed = bz2.BZ2Decompressor() if data[:3] == b"BZh" else zlib.decompressobj(wbits=47)
+    before = b""
     try:
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MAX_LAYER)
-        unpacker = zlib.decompressobj(wbits=47)
-        out = unpacker.decompress(data, MAX_LAYER)
-        return None if unpacker.unconsumed_tail else out
+        while not packed.eof:
+            piece = packed.decompress(data, PIECE)
+            data = b"" if isinstance(packed, bz2.BZ2Decompressor) else packed.unconsumed_tail
+            if not piece:
+                return
+            yield before + piece
+            before = (before + piece)[-OVERLAP:]
     except (zlib.error, OSError, ValueError):
-        return None
+        return
 
 
 def _unescaped(run: str) -> str:
@@ -123,8 +130,9 @@ def _inner_layers(layer: _Layer):
                 )
             for found in _PACKED.finditer(data):
                 first, last = layer.starts[spots[skip + 8 * found.start() // 6]], layer.ends[spots[-1]]
-                for inner in _STRETCH.findall(_decompressed(data[found.start() :]) or b""):
-                    yield _Layer(inner.decode("ascii"), [first] * len(inner), [last] * len(inner))
+                for piece in _decompressed(data[found.start() :]):
+                    for inner in _STRETCH.findall(piece):
+                        yield _Layer(inner.decode("ascii"), [first] * len(inner), [last] * len(inner))
 
 
 def find_in_text(text: str | None) -> list[tuple[str, int, int, bool]]:
@@ -133,16 +141,20 @@ def find_in_text(text: str | None) -> list[tuple[str, int, int, bool]]:
         return []
     outer = scan_layer(text)
     found = {span: False for span in outer}
-    work = [_Layer(text, range(len(text)), range(1, len(text) + 1))]
-    seen = {(text, 0)}
+    # layers are made when their turn comes, so that only one piece of each depth is held
+    work = [_inner_layers(_Layer(text, range(len(text)), range(1, len(text) + 1)))]
+    seen = set()
     while work:
-        for layer in _inner_layers(work.pop()):
-            key = (layer.text, layer.starts[0])
-            if key not in seen:
-                seen.add(key)
-                work.append(layer)
-                for kind, start, end in scan_layer(layer.text):
-                    found.setdefault((kind, *layer.origin(start, end)), True)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        key = (hashlib.blake2b(layer.text.encode("utf-8", "replace"), digest_size=16).digest(), layer.starts[0])
+        if key not in seen:
+            seen.add(key)
+            work.append(_inner_layers(layer))
+            for kind, start, end in scan_layer(layer.text):
+                found.setdefault((kind, *layer.origin(start, end)), True)
     order = lambda f: (f[1], KINDS.index(f[0]), f[2])
     return [(*span, found[span]) for span in sorted(found, key=order)]
 

@@ -1,9 +1,11 @@
 """Secret scanning and chat formatting. All secrets and chats here are made up for the tests."""
 
 import base64
+import bz2
 import gzip
 import hashlib
 import urllib.parse
+import zlib
 
 import pytest
 from hypothesis import given
@@ -43,6 +45,13 @@ def test_wrapped_secrets_are_found_at_their_place(wrapped):
     assert SECRET not in secrets.redact_text(text, secrets.find_in_text(text))
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, zlib.compress])
+@pytest.mark.parametrize("before", [70 * 1024 * 1024, secrets.PIECE - 10])
+def test_large_compressed_layers_are_scanned_to_their_end(pack, before):
+    text = base64.b64encode(pack(b"\0" * before + SECRET.encode() + b"\0" * 100)).decode()
+    assert [(kind, inner) for kind, _, _, inner in secrets.find_in_text(text)] == [("assign", True)]
+
+
 def test_base_rules():
     text = f'Api_Key: "abc12" token="abc123" {KEY} AKIASHORT ' + "ab12" * 6
     found = secrets.find_in_text(text)
