@@ -256,5 +256,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those in which a benchmark item was found."""
-    leaked = find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    # ids can be missing, so a row is known by its id and text; the key itself is never null
+    key = F.md5(F.concat_ws("\n", F.col("doc_id").cast("string"), "text"))
+    leaked = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", key).join(leaked, "_row", "left_anti").drop("_row")

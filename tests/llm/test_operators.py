@@ -65,6 +65,13 @@ def test_decontamination_finds_copies_and_rewordings(spark):
     assert decontaminate.find_leaks(frame(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_leaked_documents_without_an_id_are_removed(spark):
+    item = prose(1000, 40)
+    rows = [(i, prose(i, 200), "en", "a") for i in range(30)] + [(None, f"{prose(100)} {item}", "en", "a"), (None, prose(101), "en", "a"), *ODD]
+    left = decontaminate.without_leaks(frame(spark, rows), frame(spark, [(7, item)], "item_id long, text string")).collect()
+    assert len(left) == len(rows) - 1 and not any(item in (r.text or "") for r in left)
+
+
 @pytest.mark.parametrize("length", [130, 300, 900])
 def test_decontamination_finds_long_items(spark, length):
     rng = random.Random(length)
