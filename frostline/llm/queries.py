@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from frostline.llm import (
     backoff_lm,
+    collocations,
     decontaminate,
     language_id,
     near_duplicates,
@@ -16,6 +17,7 @@ from frostline.llm import (
     secret_scan,
     source_mixing,
     token_rollups,
+    url_rules,
 )
 from frostline.llm.common import read_table
 
@@ -64,3 +66,13 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens per source and language; the vocabulary comes from the folder TOKENIZER_DIR."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return token_rollups.document_token_totals(read_table(spark, folder, "documents"), rank_file)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages the site rules allow by their URLs."""
+    return url_rules.page_verdicts(read_table(spark, folder, "pages"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.top_phrases(read_table(spark, folder, "documents"))
