@@ -5,9 +5,10 @@ counts its own stripes, and equal entries of all tasks are added up. A stripe's
 extensions; the counts of longer phrases are looked up by the parts that they are cut into, and the largest
 extension tells whether a phrase only ever occurs inside a longer one.
 
-A phrase can't occur more often than a part of it, so each pass counts only words whose prefix and suffix
-were frequent in the pass before. Tasks know them by a filter of hashes, whose size is bounded: if it lets too many
-through, there is more to count, but nothing is missed, and all counts are exact.
+A phrase can't occur more often than a part of it, so each pass counts only phrases whose prefix and suffix
+were frequent in the pass before. Pairs of frequent words are still many, and most of them rare, so they are first
+counted by a hash alone, and spelt out only if that count is high. Tasks know frequent phrases by a filter of hashes, whose
+size is bounded: if it lets too many through, there is more to count, but nothing is missed, and all counts are exact.
 
 Defined results: a missing language is ``und``; missing and empty texts have no words; repeated rows count as often
 as they occur; other columns are ignored. An empty table gives an empty result.
@@ -87,97 +88,133 @@ def _numbered(text: bytes) -> tuple[list[bytes], np.ndarray]:
     return list(words), ids
 
 
-def stripes(text: bytes, size: int, frequent: Callable[[np.ndarray], np.ndarray] | None) -> tuple[list[str], list[int], list[str], np.ndarray]:
+def _windows(words: list[bytes], ids: np.ndarray, size: int, known: int, frequent: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of ``size`` words begin whose parts of ``known`` words are all frequent, and the hashes of all such parts."""
+    hashes = np.array([word_hash(w) for w in words], np.uint64)
+    part, whole = hashes[ids], ids > 0
+    for k in range(1, known):
+        part = _longer(part[:-1], hashes[ids[k:]])
+        whole = whole[:-1] & (ids[k:] > 0)
+    whole[whole] = frequent(part[whole])
+    for _ in range(size - known):
+        whole = whole[:-1] & whole[1:]
+    return np.flatnonzero(whole), hashes
+
+
+def pair_hashes(text: bytes, frequent: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of pairs of frequent words, and how often each occurs."""
+    words, ids = _numbered(text)
+    at, hashes = _windows(words, ids, 2, 1, frequent)
+    return np.unique(_longer(hashes[ids[at]], hashes[ids[at + 1]]), return_counts=True)
+
+
+def stripes(text: bytes, size: int, known: int, frequent: Callable[[np.ndarray], np.ndarray]) -> tuple[list[str], list[int], list[str], np.ndarray]:
     """The stripes of phrases of ``size`` words: prefixes, where each one's entries end, next words and counts.
 
-    ``frequent`` tells for hashes of phrases one word shorter which are frequent.
+    ``frequent`` tells for hashes of phrases of ``known`` words which are frequent; all such parts of a phrase have to be.
     """
     words, ids = _numbered(text)
+    spelt = [w.decode("utf-8", "replace") for w in words]
     if size == 1:
         counts = np.bincount(ids, minlength=len(words))[1:]
-        return [""], [len(counts)], [w.decode("utf-8", "replace") for w in words[1:]], counts
-    hashes = np.array([word_hash(w) for w in words], np.uint64)
-    shorter, whole = hashes[ids], ids > 0
-    for k in range(1, size - 1):
-        shorter = _longer(shorter[:-1], hashes[ids[k:]])
-        whole = whole[:-1] & (ids[k:] > 0)
-    whole[whole] = frequent(shorter[whole])
-    at = np.flatnonzero(whole[:-1] & whole[1:])
+        return [""], [len(counts)], spelt[1:], counts
+    at, _ = _windows(words, ids, size, known, frequent)
     # prefixes are numbered word by word, so equal numbers mean equal words
-    prefix, first = ids[at], at
+    _, first, prefix = np.unique(ids[at], return_index=True, return_inverse=True)
     for k in range(1, size - 1):
         _, first, prefix = np.unique(prefix * len(words) + ids[at + k], return_index=True, return_inverse=True)
-        first = at[first]
-    if size == 2:
-        first = None
     entries, counts = np.unique(prefix * len(words) + ids[at + size - 1], return_counts=True)
     prefix, following = entries // len(words), entries % len(words)
     ends = np.append(np.flatnonzero(np.diff(prefix)) + 1, len(prefix)) if len(prefix) else np.empty(0, np.int64)
-    spelt = [w.decode("utf-8", "replace") for w in words]
-    heads = prefix[ends - 1].tolist()
-    names = [spelt[p] for p in heads] if first is None else [" ".join(spelt[w] for w in ids[first[p] : first[p] + size - 1]) for p in heads]
+    begin = at[first[prefix[ends - 1]]].tolist()
+    names = [" ".join(spelt[w] for w in ids[i : i + size - 1]) for i in begin]
     return names, ends.tolist(), [spelt[w] for w in following.tolist()], counts
 
 
-def _filter_of(phrases: DataFrame) -> Callable[[str], Callable[[np.ndarray], np.ndarray]]:
-    """A test for frequent phrases by language and hash; it may let others through."""
-    bits = min(FILTER_BITS, max(10, (16 * phrases.count()).bit_length()))
+def _keys(hashes: np.ndarray, lang: str) -> np.ndarray:
+    """What phrases of a language are known by."""
+    return _longer(hashes, np.uint64(word_hash(lang.encode())))
 
-    def places(hashes: np.ndarray, lang: str) -> np.ndarray:
-        return _longer(hashes, np.uint64(word_hash(lang.encode()))) >> np.uint64(64 - bits)
 
+def _keys_of(phrases: DataFrame) -> DataFrame:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
+            found = np.empty(len(batch), np.uint64)
+            for i, (lang, phrase) in enumerate(zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist())):
                 first, *rest = (np.array([word_hash(w.encode())], np.uint64) for w in phrase.split(" "))
-                found.append(int(places(reduce(_longer, rest, first), lang)[0]))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["place"])
+                found[i] = _keys(reduce(_longer, rest, first), lang)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["key"])
+
+    return phrases.select("lang", "phrase").mapInArrow(task, "key bigint")
 
-    set_bytes = phrases.select("lang", "phrase").mapInArrow(task, "place bigint").groupBy(F.expr("place DIV 8").alias("at"))
-    rows = set_bytes.agg(F.bit_or(F.expr("shiftleft(1, CAST(7 - place % 8 AS INT))")).alias("byte")).toPandas()
+
+def _filter_of(keys: DataFrame) -> Callable[[str], Callable[[np.ndarray], np.ndarray]]:
+    """A test for hashes of a language's phrases: true for those with ``keys``, and perhaps for others."""
+    keys = stored(keys, "phrase-keys")
+    bits = min(FILTER_BITS, max(10, (16 * keys.count()).bit_length()))
+    place = keys.select(F.shiftrightunsigned("key", 64 - bits).alias("place"))
+    byte = F.bit_or(F.expr("shiftleft(1, CAST(place % 8 AS INT))")).alias("byte")
+    rows = place.groupBy(F.expr("place DIV 8").alias("at")).agg(byte).toPandas()
     marked = np.zeros(1 << bits - 3, np.uint8)
     marked[rows["at"].to_numpy(np.int64)] = rows["byte"].to_numpy(np.uint8)
-    shared = phrases.sparkSession.sparkContext.broadcast(marked)
+    shared = keys.sparkSession.sparkContext.broadcast(marked)
 
     def test(lang: str) -> Callable[[np.ndarray], np.ndarray]:
         def frequent(hashes: np.ndarray) -> np.ndarray:
-            place = places(hashes, lang)
-            return (shared.value[place >> np.uint64(3)] >> (np.uint64(7) - place % np.uint64(8)).astype(np.uint8)) & 1 > 0
+            place = _keys(hashes, lang) >> np.uint64(64 - bits)
+            return (shared.value[place >> np.uint64(3)] >> (place % np.uint64(8)).astype(np.uint8)) & 1 > 0
 
         return frequent
 
     return test
 
 
-def count_phrases(texts: DataFrame, size: int, shorter: DataFrame | None = None) -> DataFrame:
-    """How often phrases of ``size`` words occur in ``texts`` (``lang``, ``text``): lang, prefix, word, n.
+def frequent_pair_keys(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Keys of the pairs of ``words`` that may be frequent in ``texts``: one column, ``key``."""
+    test = _filter_of(_keys_of(words))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, text in _chunks(batches):
+            pairs, counts = pair_hashes(text, test(lang))
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(pairs, lang).view(np.int64)), pa.array(counts)], names=["key", "n"])
+
+    counted = texts.mapInArrow(task, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= MIN_COUNT).select("key")
+
+
+def count_phrases(texts: DataFrame, sizes: tuple[int, ...], known: int = 0, keys: DataFrame | None = None) -> DataFrame:
+    """How often phrases of ``sizes`` words occur in ``texts`` (``lang``, ``text``): lang, size, prefix, word, n.
 
-    Of phrases of two words or more, only those are counted for sure whose prefix and suffix are in ``shorter``.
+    Of phrases of two words or more, only those are counted for sure whose parts of ``known`` words all have ``keys``.
     """
-    test = _filter_of(shorter) if size > 1 else lambda lang: None
+    test = _filter_of(keys) if keys else lambda lang: None
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _chunks(batches):
-            prefixes, ends, words, counts = stripes(text, size, test(lang))
-            offsets = pa.array([0, *ends], pa.int32())
-            lists = (pa.ListArray.from_arrays(offsets, pa.array(x, kind)) for x, kind in ((words, pa.string()), (counts, pa.int64())))
-            columns = [pa.array([lang] * len(prefixes), pa.string()), pa.array(prefixes, pa.string()), *lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "prefix", "words", "counts"])
+            for size in sizes:
+                prefixes, ends, words, counts = stripes(text, size, known, test(lang))
+                offsets = pa.array([0, *ends], pa.int32())
+                lists = (pa.ListArray.from_arrays(offsets, pa.array(x, kind)) for x, kind in ((words, pa.string()), (counts, pa.int64())))
+                columns = [pa.array([lang] * len(prefixes), pa.string()), pa.array([size] * len(prefixes), pa.int32()), pa.array(prefixes, pa.string()), *lists]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "size", "prefix", "words", "counts"])
 
-    striped = texts.mapInArrow(task, "lang string, prefix string, words array<string>, counts array<bigint>")
-    entries = striped.select("lang", "prefix", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
-    return entries.groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
+    striped = texts.mapInArrow(task, "lang string, size int, prefix string, words array<string>, counts array<bigint>")
+    entries = striped.select("lang", "size", "prefix", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("n"))))
+    return entries.groupBy("lang", "size", "prefix", "word").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All phrases with ``MIN_COUNT`` occurrences (lang, size, phrase, suffix, a), and the words of each language (lang, n)."""
+    """All phrases with ``MIN_COUNT`` occurrences (lang, size, phrase, prefix, a), and the words of each language (lang, n)."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-    words = stored(count_phrases(texts, 1), "words")
-    levels = [words.where(F.col("n") >= MIN_COUNT).selectExpr("lang", "1 AS size", "word AS phrase", "'' AS prefix", "n AS a")]
-    for size in range(2, LONGEST + 1):
-        counted = count_phrases(texts, size, levels[-1]).where(F.col("n") >= MIN_COUNT)
-        levels.append(stored(counted.selectExpr("lang", f"{size} AS size", "concat(prefix, ' ', word) AS phrase", "prefix", "n AS a"), f"phrases-{size}"))
+    words = stored(count_phrases(texts, (1,)), "words")
+    phrase = F.concat_ws(" ", F.when(F.col("size") > 1, F.col("prefix")), "word").alias("phrase")
+    frequent = lambda counted: counted.where(F.col("n") >= MIN_COUNT).select("lang", "size", phrase, "prefix", F.col("n").alias("a"))
+    levels = [frequent(words)]
+    keys, known = frequent_pair_keys(texts, levels[0]), 2
+    for sizes in ((2, 3), *((size,) for size in range(4, LONGEST + 1))):
+        levels.append(stored(frequent(count_phrases(texts, sizes, known, keys)), f"phrases-{sizes[-1]}"))
+        known = sizes[-1]
+        keys = _keys_of(levels[-1].where(F.col("size") == known))
     return reduce(DataFrame.unionByName, levels), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
