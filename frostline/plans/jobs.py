@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import terms as T
-from frostline.operators import derive, integrity, operations, quality, reports, sequence, views
+from frostline.operators import billing, derive, integrity, mart, operations, quality, reports, sequence, trips, views
 from frostline.plans import catalog, layouts, snapshots, store
 from frostline.session import checkpoint_root, get_session, scratch_path
 from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SOURCE_SYSTEMS, TABLES
@@ -152,6 +152,29 @@ def excursion_episodes(spark, path):
     return operations.excursion_episodes(load_tables(spark, path))
 
 
+def fleet_utilization(spark, path):
+    return trips.fleet_utilization(load_tables(spark, path))
+
+
+def trip_monitoring_record(spark, path):
+    return trips.trip_monitoring_record(load_tables(spark, path))
+
+
+def stage_durations(spark, path):
+    return trips.stage_durations(load_tables(spark, path))
+
+
+def receivables_rollforward(spark, path):
+    return billing.receivables_rollforward(load_tables(spark, path))
+
+
+def build_shipment_mart(spark, path, out=None):
+    """Write one wide row per shipment for BI tools; returns the table."""
+    target = f"{_out(spark, out, 'mart')}/shipment_mart.parquet"
+    store.write_table(mart.shipment_mart(load_tables(spark, path)), target)
+    return spark.read.parquet(target)
+
+
 # --- acceptance metrics ---------------------------------------------------
 
 def table_row_counts(spark, path):
