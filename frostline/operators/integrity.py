@@ -69,25 +69,31 @@ def _explode_rules(df: DataFrame, table: Table, rules: list[Column]) -> DataFram
 
 # --- not null and row checks ---------------------------------------------
 
-def not_null_violations(df: DataFrame, table: Table) -> DataFrame | None:
-    """NULLs in required columns; a missing required column is NULL on every row."""
-    rules = [
+def not_null_rules(df: DataFrame, table: Table) -> list[Column]:
+    """Per required column: its rule's name where it is NULL; a missing column is NULL on every row."""
+    return [
         F.when(_column_or_null(df, c.name).isNull(), F.lit(f"{table.name}_{c.name}_not_null"))
         for c in table.columns
         if c.required
     ]
-    return _explode_rules(df, table, rules)
 
 
-def check_violations(df: DataFrame, table: Table) -> DataFrame | None:
-    """Rows whose check condition is FALSE (NULL passes)."""
+def check_rules(df: DataFrame, table: Table) -> list[Column]:
+    """Per check: its name where its condition is FALSE (NULL passes)."""
     present = set(df.columns)
-    rules = [
+    return [
         F.when(~F.coalesce(check.column(), F.lit(True)), F.lit(check.name))
         for check in table.checks
         if set(check.columns) <= present
     ]
-    return _explode_rules(df, table, rules)
+
+
+def not_null_violations(df: DataFrame, table: Table) -> DataFrame | None:
+    return _explode_rules(df, table, not_null_rules(df, table))
+
+
+def check_violations(df: DataFrame, table: Table) -> DataFrame | None:
+    return _explode_rules(df, table, check_rules(df, table))
 
 
 def validate_not_null(t: Tables) -> DataFrame:
@@ -165,8 +171,8 @@ def validate_all(t: Tables) -> DataFrame:
 
 # --- types, lengths and defaults ------------------------------------------
 
-def conform_problems(df: DataFrame, table: Table) -> DataFrame | None:
-    """Values that do not fit their declared type or length.
+def type_rules(df: DataFrame, table: Table) -> list[Column]:
+    """Per column that a value may not fit: its name and the problem, where there is one.
 
     Problems: ``too_long`` (more characters than the limit, spaces counted),
     ``overflow`` (a number that does not fit after rounding to the declared
@@ -190,6 +196,12 @@ def conform_problems(df: DataFrame, table: Table) -> DataFrame | None:
         else:
             problem = F.lit("not_castable")
         rules.append(F.when(failed, F.struct(F.lit(c.name).alias("column_name"), problem.alias("problem"))))
+    return rules
+
+
+def conform_problems(df: DataFrame, table: Table) -> DataFrame | None:
+    """Values that do not fit their declared type or length."""
+    rules = type_rules(df, table)
     if not rules:
         return None
     found = F.filter(F.array(*rules), lambda x: x.isNotNull())

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import terms as T
+from frostline.sources.schema import TABLES
 from frostline.sources.tables import table_path
 
 # One-line description of each published view.
@@ -29,8 +30,8 @@ CURRENT_STATUS_SQL = """
 SELECT l.shipment_id, s.reference_number, l.e.status AS current_status,
        l.e.status_time AS status_time, l.e.notes AS notes
 FROM (SELECT shipment_id, max(struct(status_time, status_id, status, notes)) AS e
-      FROM parquet.`{history}` GROUP BY shipment_id) l
-JOIN parquet.`{shipments}` s ON s.shipment_id = l.shipment_id
+      FROM {history} GROUP BY shipment_id) l
+JOIN {shipments} s ON s.shipment_id = l.shipment_id
 """
 
 # The on-time rate is 100 x on time / delivered in hundredths, rounded half away
@@ -43,7 +44,7 @@ WITH per AS (
          count_if(actual_delivery_at > scheduled_delivery_at) AS late,
          count_if(actual_delivery_at <= scheduled_delivery_at) AS on_time,
          sum(CASE WHEN actual_delivery_at IS NOT NULL THEN agreed_revenue END) AS revenue
-  FROM parquet.`{shipments}` GROUP BY customer_id),
+  FROM {shipments} GROUP BY customer_id),
 frac AS (
   SELECT *, CAST(on_time AS DECIMAL(38,0)) * 20000 + delivered AS num,
             CAST(delivered AS DECIMAL(38,0)) * 2 AS den
@@ -57,7 +58,7 @@ SELECT c.customer_id, c.customer_name,
        CAST((r.q0 - CASE WHEN r.q0 * r.den > r.num THEN 1 ELSE 0 END
                   + CASE WHEN (r.q0 + 1) * r.den <= r.num THEN 1 ELSE 0 END) / 100 AS DECIMAL(5,2)) AS on_time_pct,
        CAST(coalesce(p.revenue, 0) AS DECIMAL(22,2)) AS delivered_revenue
-FROM parquet.`{customers}` c
+FROM {customers} c
 LEFT JOIN per p ON p.customer_id = c.customer_id
 LEFT JOIN rounded r ON r.customer_id = c.customer_id
 """
@@ -71,7 +72,7 @@ SELECT invoice_id, invoice_number, shipment_id, amount, payment_status, due_date
             WHEN datediff(DATE'{as_of}', due_date) BETWEEN 31 AND 60 THEN '31-60 DAYS'
             WHEN datediff(DATE'{as_of}', due_date) BETWEEN 61 AND 90 THEN '61-90 DAYS'
             ELSE '90+ DAYS' END AS aging_bucket
-FROM parquet.`{invoices}`
+FROM {invoices}
 """
 
 
@@ -79,16 +80,34 @@ def _sql_text(text: str) -> str:
     return text.replace("'", "\\'")
 
 
+# The tables that the views read.
+VIEW_TABLES = ("customers", "shipments", "shipment_status_history", "invoices")
+
+
 def publish_views(spark: SparkSession, root: str, as_of=T.AS_OF, database: str | None = None) -> DataFrame:
-    """Register the three views over the tables under ``root``.
+    """Register the three views over the tables under ``root``; returns view_name and row_count for each."""
+    return _publish(spark, {name: [table_path(root, name)] for name in VIEW_TABLES}, as_of, database)
+
+
+def publish_store_views(spark: SparkSession, manifest: dict, as_of=T.AS_OF, database: str | None = None) -> DataFrame | None:
+    """Register the three views over one version of a store; None while it lacks a table that they read.
+
+    Jobs that commit a version call this with it, so the views show the newest version.
+    """
+    if not all(manifest["tables"].get(name) for name in VIEW_TABLES):
+        return None
+    return _publish(spark, {name: manifest["tables"][name] for name in VIEW_TABLES}, as_of, database)
+
+
+def _publish(spark: SparkSession, folders: dict[str, list[str]], as_of, database: str | None) -> DataFrame:
+    """Register the views over the folders of each table.
 
     Views are session views unless ``database`` names a catalog database, in
     which case they are created there for every SQL user of the catalog.
-    Returns view_name and row_count for each view.
     """
     paths = {
-        name: table_path(root, name)
-        for name in ("customers", "shipments", "shipment_status_history", "invoices")
+        name: "(" + " UNION ALL ".join(f"SELECT {', '.join(TABLES[name].column_names)} FROM parquet.`{f}`" for f in found) + ")"
+        for name, found in folders.items()
     }
     bodies = {
         "vw_shipment_current_status": CURRENT_STATUS_SQL.format(

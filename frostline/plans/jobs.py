@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import terms as T
 from frostline.operators import billing, derive, integrity, mart, operations, quality, reports, sequence, trips, views
-from frostline.plans import catalog, layouts, snapshots, store
+from frostline.plans import archive, catalog, layouts, quarantine, reporting_tables, snapshots, store
 from frostline.session import checkpoint_root, get_session, scratch_path
 from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SOURCE_SYSTEMS, TABLES
 from frostline.sources.tables import Tables, load_raw_tables, load_tables, read_raw
@@ -467,14 +467,14 @@ def _row_counts(frames: dict[str, DataFrame], label: str = "table_name") -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_validated_store(spark, path, out=None, now=None, as_of=T.AS_OF):
+def build_validated_store(spark, path, out=None, now=T.AS_OF, as_of=T.AS_OF):
     """Conform, default, migrate and validate the eight tables; publish only when clean.
 
     Returns the violations (empty when a new version was published). When
     clean, the version is committed after all eight tables are written, then
     the four access layouts are written and the three views published over it.
+    ``now`` fills an omitted ``created_at``; it isn't the clock, so that a second run writes the same tables.
     """
-    now = now or dt.datetime.now(dt.timezone.utc)
     raw = load_raw_tables(spark, path)
     frames = conformed_tables(raw, now)
     violations = _materialized(integrity.validate_all(Tables(**frames)))
@@ -486,8 +486,7 @@ def build_validated_store(spark, path, out=None, now=None, as_of=T.AS_OF):
         published = store.read_store(spark, root, manifest)
         layout_root = f"{root}/layouts/{manifest['version']}"
         layouts.write_all_layouts(published, layout_root)
-        version_root = manifest["tables"]["shipments"][0].rpartition("/")[0]
-        catalog.publish_views(spark, version_root, as_of)
+        catalog.publish_store_views(spark, manifest, as_of)
     return violations
 
 
@@ -515,9 +514,42 @@ def append_validated_batch(
     violations = _materialized(validate_batch(t, table, batch, current))
     if violations.isEmpty():
         store.append_batch(spark, root, table, batch)
+        catalog.publish_store_views(spark, store.current_manifest(spark, root))
     return violations
 
 
+def refresh_reporting_tables(spark, path, cutoff=dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc), as_of=T.AS_OF, out=None):
+    """Bring the stored reporting views up to date with the rows created at or after ``cutoff``.
+
+    On the first run the views are stored as they were at the cutoff. Rows that an earlier run took in change nothing,
+    so a scheduled run can start from any time before the last one.
+    """
+    t = load_tables(spark, path)
+    root = _out(spark, out, "reporting")
+    before = F.coalesce(F.col("created_at") < T.instant_lit(cutoff), F.lit(False))
+    if store.current_manifest(spark, root) is None:
+        earlier = Tables(**{name: df.where(before) for name, df in t.items()})
+        reporting_tables.refresh(spark, root, earlier, earlier, as_of)
+    return reporting_tables.refresh(spark, root, t, Tables(**{name: df.where(~before) for name, df in t.items()}), as_of)
+
+
+def load_with_quarantine(spark, path, out=None):
+    """Store every row that keeps the schema's rules and set the others aside; one row per row set aside."""
+    root = _out(spark, out, "quarantine")
+    manifest = quarantine.load(spark, root, load_raw_tables(spark, path))
+    catalog.publish_store_views(spark, manifest)
+    return quarantine.report(spark, manifest)
+
+
+def archive_old_readings(spark, path, cutoff=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), out=None):
+    """Move the readings of trips closed before ``cutoff`` into an archive; returns its daily summary.
+
+    The first run takes the readings from ``path``, later ones from the live table in the store, where new readings arrive.
+    """
+    t = load_tables(spark, path)
+    return archive.archive_readings(spark, _out(spark, out, "archive"), t.shipments, t.temperature_readings, cutoff)
+
+
 def validate_batch(t: Tables, table: str, batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Violations of the batch rows only: rules, keys against stored rows, references."""
     spec = TABLES[table]
@@ -538,6 +570,7 @@ def reload_store(spark, path, out=None, now=None):
     frames = {name: integrity.conform(df, TABLES[name]) for name, df in t.items()}
     root = _out(spark, out, "reload")
     manifest = store.publish_version(spark, root, frames)
+    catalog.publish_store_views(spark, manifest)
     written = store.read_store(spark, root, manifest)
     return _row_counts(dict(written.items()))
 
