@@ -510,8 +510,19 @@ def append_validated_batch(
     root = _out(spark, out, "append")
     if store.current_manifest(spark, root) is None:
         store.publish_version(spark, root, {table: stored})
-    current = store.read_store_table(spark, store.current_manifest(spark, root), table)
-    violations = _materialized(validate_batch(t, table, batch, current))
+    return append_batch(spark, t, root, table, batch)
+
+
+def append_batch(spark: SparkSession, t: Tables, root: str, table: str, batch: DataFrame) -> DataFrame:
+    """Append ``batch`` to the store under ``root`` unless it breaks a rule; returns what it breaks.
+
+    ``t`` has the parent tables. The reporting views then show the new rows. A batch that was appended before is
+    recognised and breaks nothing.
+    """
+    manifest = store.current_manifest(spark, root)
+    if store.is_appended(manifest, table, store.batch_folder(spark, root, table, batch)):
+        return integrity._empty_violations(spark)
+    violations = _materialized(validate_batch(t, table, batch, store.read_store_table(spark, manifest, table)))
     if violations.isEmpty():
         store.append_batch(spark, root, table, batch)
         catalog.publish_store_views(spark, store.current_manifest(spark, root))
@@ -660,7 +671,7 @@ JOBS = {
     name: fn
     for name, fn in dict(globals()).items()
     if callable(fn) and getattr(fn, "__module__", None) == __name__ and not name.startswith("_")
-    and name not in {"migrate_source_system", "source_system_report", "conformed_tables", "validate_batch", "main"}
+    and name not in {"migrate_source_system", "source_system_report", "conformed_tables", "append_batch", "validate_batch", "main"}
 }
 # The schema report is known to users by the name of what it checks.
 JOBS["load_tables"] = load_tables_schema

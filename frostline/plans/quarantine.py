@@ -103,7 +103,8 @@ def load(spark: SparkSession, root: str, raw: Tables) -> dict:
             {c: F.when(~F.array_contains("_cleared", c), F.col(c)) for c in references}
         )
         frames[name] = integrity.conform(kept, TABLES[name])
-        frames[ASIDE.format(name)] = rows.where("_reason IS NOT NULL").drop("_cleared").withColumnRenamed("_reason", "reason")
+        aside = rows.where("_reason IS NOT NULL").withColumnRenamed("_reason", "reason")
+        frames[ASIDE.format(name)] = aside.select(*dict.fromkeys([*raw.get(name).columns, *aside.drop("_cleared").columns]))
     return store.publish_version(spark, root, frames)
 
 
