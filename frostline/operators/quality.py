@@ -60,14 +60,12 @@ def _flag(name: str) -> Column:
 
 # --- per-shipment existence flags ----------------------------------------
 
-def shipment_flags(t: Tables, needed: set[str], reading_keys: DataFrame | None = None) -> DataFrame:
+def shipment_flags(t: Tables, needed: set[str]) -> DataFrame:
     """Shipments with the requested existence flags (all keyed by shipment id).
 
     Flags: has_event, has_delivered_event, has_cancelled_event, has_reading,
     has_invoice. Each source is reduced to one row per shipment before the
     join, so the joins are one-to-one and share one hash partitioning.
-    ``reading_keys``, when given, is an already reduced frame of readings with
-    a ``shipment_id`` column to take the reading flag from.
     """
     out = t.shipments
     history_flags = [f for f in ("has_event", "has_delivered_event", "has_cancelled_event") if f in needed]
@@ -79,13 +77,9 @@ def shipment_flags(t: Tables, needed: set[str], reading_keys: DataFrame | None =
         }
         flags = t.shipment_status_history.groupBy("shipment_id").agg(*[aggs[f].alias(f) for f in history_flags])
         out = out.join(flags, "shipment_id", "left")
-    if "has_reading" in needed:
-        source = t.temperature_readings if reading_keys is None else reading_keys
-        readings = source.select("shipment_id").groupBy("shipment_id").agg(F.lit(True).alias("has_reading"))
-        out = out.join(readings, "shipment_id", "left")
-    if "has_invoice" in needed:
-        invoices = t.invoices.select("shipment_id").groupBy("shipment_id").agg(F.lit(True).alias("has_invoice"))
-        out = out.join(invoices, "shipment_id", "left")
+    for flag, source in (("has_reading", t.temperature_readings), ("has_invoice", t.invoices)):
+        if flag in needed:
+            out = out.join(source.select("shipment_id").groupBy("shipment_id").agg(F.lit(True).alias(flag)), "shipment_id", "left")
     return out
 
 
@@ -258,10 +252,9 @@ def reading_key_counts(t: Tables) -> DataFrame:
     return T.distinct_readings(t.temperature_readings, *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def duplicate_reading_keys(t: Tables, per_key: DataFrame | None = None) -> DataFrame:
+def duplicate_reading_keys(t: Tables) -> DataFrame:
     """(shipment, sensor, instant) keys held by two or more distinct reading ids."""
-    per_key = reading_key_counts(t) if per_key is None else per_key
-    return per_key.where(_c("n") > 1).agg(F.count(F.lit(1)).alias(DUPLICATE_READINGS))
+    return reading_key_counts(t).where(_c("n") > 1).agg(F.count(F.lit(1)).alias(DUPLICATE_READINGS))
 
 
 def _single(t: Tables, name: str, tolerance=0.01) -> DataFrame:
@@ -339,27 +332,29 @@ def dq_payment_mismatch(t: Tables) -> DataFrame:
 
 
 def structural_counts(t: Tables, tolerance=0.01) -> DataFrame:
-    """The fifteen structural counts, fused into four aggregations.
+    """The fifteen structural counts, fused into three aggregations.
 
     Every shipment-level check runs in one pass over shipments joined with
-    their existence flags and reference flags; the two grouped duplicate
-    checks run on their own keys; the three invoice checks share one pass
-    over invoices joined with their shipment. The per-key reading counts feed
-    both the reading flag and the duplicate-reading check, so readings are
-    scanned and shuffled once.
+    their existence flags and reference flags. Readings are scanned once: they are reduced to one row per
+    shipment that tells both that it has readings and how many of their keys are shared, and readings of
+    unknown shipments come along in an outer join for the latter. The three invoice checks share one pass
+    over invoices joined with their shipment.
     """
-    flag_checks = {n: (c, need) for n, (k, c, need) in SHIPMENT_CHECKS.items()}
-    needed = set().union(*[need for _, need in flag_checks.values()])
-    per_key = reading_key_counts(t)
-    shipments = _resolved(t, shipment_flags(t, needed, reading_keys=per_key))
+    needed = set().union(*[need for _, _, need in SHIPMENT_CHECKS.values()]) - {"has_reading"}
+    readings = reading_key_counts(t).groupBy("shipment_id").agg(F.lit(True).alias("has_reading"), T.count_where(_c("n") > 1).alias("_shared"))
+    shipments = t.shipments.withColumn("_listed", F.lit(True)).join(readings, "shipment_id", "full")
+    shipments = _resolved(t, shipment_flags(t.replace(shipments=shipments), needed))
+    per_shipment = shipments.agg(
+        *[T.count_where(_c("_listed") & cond()).alias(name) for name, (_, cond, _) in SHIPMENT_CHECKS.items()],
+        F.coalesce(F.sum("_shared"), F.lit(0)).alias(DUPLICATE_READINGS),
+    )
     known = t.shipments.select(
         "shipment_id", "actual_delivery_at", "agreed_revenue", F.lit(True).alias("_known")
     )
     invoices = t.invoices.join(known, "shipment_id", "left")
     parts = [
-        _count_checks(shipments, {n: c() for n, (c, _) in flag_checks.items()}),
+        _counts_to_rows(per_shipment, [*SHIPMENT_CHECKS, DUPLICATE_READINGS]),
         _counts_to_rows(duplicate_references(t), [DUPLICATE_REFERENCES]),
-        _counts_to_rows(duplicate_reading_keys(t, per_key), [DUPLICATE_READINGS]),
         _count_checks(
             invoices,
             {
@@ -418,10 +413,13 @@ def unassigned_count(t: Tables) -> DataFrame:
 
 
 def _excursion_totals(t: Tables, threshold) -> DataFrame:
-    stats = T.reading_stats(t.temperature_readings, t.shipments, threshold)
-    return stats.agg(
-        F.coalesce(F.sum("excursion_readings"), F.lit(0)).alias(EXCURSION_READINGS),
-        T.count_where(_c("excursion_readings") > 0).alias(EXCURSION_SHIPMENTS),
+    """How many readings and how many shipments are out of range; only such readings are shuffled to drop their copies."""
+    targets = t.shipments.where(_c("required_temperature_c").isNotNull()).select("shipment_id", "required_temperature_c")
+    deviation = T.deviation(_c("temperature_c"), _c("required_temperature_c"))
+    found = t.temperature_readings.join(targets, "shipment_id").where(deviation > F.lit(threshold))
+    per_shipment = T.distinct_readings(found, "shipment_id").groupBy("shipment_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_shipment.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias(EXCURSION_READINGS), F.count(F.lit(1)).alias(EXCURSION_SHIPMENTS)
     )
 
 

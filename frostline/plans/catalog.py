@@ -23,7 +23,7 @@ from frostline.sources.tables import table_path
 VIEW_DESCRIPTIONS = {
     "vw_shipment_current_status": "Where each shipment stands now, by its newest event.",
     "vw_customer_delivery_performance": "How punctually each customer's freight arrives, and what it earns.",
-    "vw_invoice_aging": "Reproducible invoice aging as of the publishing date.",
+    "vw_invoice_aging": "Which invoices are settled, due or late on the reporting date, and how late.",
 }
 
 CURRENT_STATUS_SQL = """

@@ -18,6 +18,7 @@ import argparse
 import datetime as dt
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,114 +59,54 @@ def _write_all(outputs: dict[str, tuple[DataFrame, str]], workers: int = 4) -> N
             future.result()
 
 
-# --- business reports -----------------------------------------------------
-
-def executive_summary(spark, path):
-    return reports.executive_summary(load_tables(spark, path))
-
-
-def customer_performance(spark, path):
-    return reports.customer_performance(load_tables(spark, path))
-
-
-def lane_volume(spark, path):
-    return reports.lane_volume(load_tables(spark, path))
-
-
-def active_exceptions(spark, path):
-    return reports.active_exceptions(load_tables(spark, path))
-
-
-def monthly_revenue_growth(spark, path):
-    return reports.monthly_revenue_growth(load_tables(spark, path))
-
-
-def rolling_monthly_trend(spark, path):
-    return reports.rolling_monthly_trend(load_tables(spark, path))
-
-
-def top_customers_by_month(spark, path):
-    return reports.top_customers_by_month(load_tables(spark, path))
-
+def _job(operator):
+    """The job that runs ``operator`` on the tables of a folder, with the operator's own parameters."""
 
-def driver_ranking(spark, path):
-    return reports.driver_ranking(load_tables(spark, path))
+    def job(spark, path, **options):
+        return operator(load_tables(spark, path), **options)
 
+    first, *rest = inspect.signature(operator).parameters.values()
+    given = [inspect.Parameter(name, first.kind) for name in ("spark", "path")]
+    job.__name__, job.__doc__, job.__signature__ = operator.__name__, operator.__doc__, inspect.Signature(given + rest)
+    return job
 
-def worst_temperature_excursions(spark, path):
-    return reports.worst_temperature_excursions(load_tables(spark, path))
-
-
-def receivables_aging(spark, path):
-    return reports.receivables_aging(load_tables(spark, path))
-
-
-def above_average_customers(spark, path):
-    return reports.above_average_customers(load_tables(spark, path))
 
+# --- business reports -----------------------------------------------------
 
-def exception_severity_report(spark, path):
-    return reports.exception_severity_report(load_tables(spark, path))
+executive_summary = _job(reports.executive_summary)
+customer_performance = _job(reports.customer_performance)
+lane_volume = _job(reports.lane_volume)
+active_exceptions = _job(reports.active_exceptions)
+monthly_revenue_growth = _job(reports.monthly_revenue_growth)
+rolling_monthly_trend = _job(reports.rolling_monthly_trend)
+top_customers_by_month = _job(reports.top_customers_by_month)
+driver_ranking = _job(reports.driver_ranking)
+worst_temperature_excursions = _job(reports.worst_temperature_excursions)
+receivables_aging = _job(reports.receivables_aging)
+above_average_customers = _job(reports.above_average_customers)
+exception_severity_report = _job(reports.exception_severity_report)
 
 
 # --- views and worklists --------------------------------------------------
 
-def shipment_current_status(spark, path):
-    return views.shipment_current_status(load_tables(spark, path))
-
-
-def customer_delivery_performance(spark, path):
-    return views.customer_delivery_performance(load_tables(spark, path))
-
-
-def invoice_aging(spark, path):
-    return views.invoice_aging(load_tables(spark, path))
-
-
-def latest_status_count(spark, path):
-    return views.latest_status_count(load_tables(spark, path))
-
-
-def oldest_open_shipments(spark, path):
-    return views.oldest_open_shipments(load_tables(spark, path))
-
-
-def oldest_outstanding_invoices(spark, path):
-    return views.oldest_outstanding_invoices(load_tables(spark, path))
-
-
-def customer_delivery_slice(spark, path):
-    return views.customer_delivery_slice(load_tables(spark, path))
+shipment_current_status = _job(views.shipment_current_status)
+customer_delivery_performance = _job(views.customer_delivery_performance)
+invoice_aging = _job(views.invoice_aging)
+latest_status_count = _job(views.latest_status_count)
+oldest_open_shipments = _job(views.oldest_open_shipments)
+oldest_outstanding_invoices = _job(views.oldest_outstanding_invoices)
+customer_delivery_slice = _job(views.customer_delivery_slice)
 
 
 # --- operational monitoring -----------------------------------------------
 
-def lane_monthly_performance(spark, path):
-    return operations.lane_monthly_performance(load_tables(spark, path))
-
-
-def event_arrival_lag(spark, path):
-    return operations.event_arrival_lag(load_tables(spark, path))
-
-
-def excursion_episodes(spark, path):
-    return operations.excursion_episodes(load_tables(spark, path))
-
-
-def fleet_utilization(spark, path):
-    return trips.fleet_utilization(load_tables(spark, path))
-
-
-def trip_monitoring_record(spark, path):
-    return trips.trip_monitoring_record(load_tables(spark, path))
-
-
-def stage_durations(spark, path):
-    return trips.stage_durations(load_tables(spark, path))
-
-
-def receivables_rollforward(spark, path):
-    return billing.receivables_rollforward(load_tables(spark, path))
+lane_monthly_performance = _job(operations.lane_monthly_performance)
+event_arrival_lag = _job(operations.event_arrival_lag)
+excursion_episodes = _job(operations.excursion_episodes)
+fleet_utilization = _job(trips.fleet_utilization)
+trip_monitoring_record = _job(trips.trip_monitoring_record)
+stage_durations = _job(trips.stage_durations)
+receivables_rollforward = _job(billing.receivables_rollforward)
 
 
 def build_shipment_mart(spark, path, out=None):
@@ -177,94 +118,32 @@ def build_shipment_mart(spark, path, out=None):
 
 # --- acceptance metrics ---------------------------------------------------
 
-def table_row_counts(spark, path):
-    return quality.table_row_counts(load_tables(spark, path))
-
-
-def delivery_snapshot(spark, path):
-    return quality.delivery_snapshot(load_tables(spark, path))
-
-
-def lifecycle_snapshot(spark, path):
-    return quality.lifecycle_snapshot(load_tables(spark, path))
-
-
-def extreme_on_time_rates(spark, path):
-    return quality.extreme_on_time_rates(load_tables(spark, path))
-
-
-def status_distribution(spark, path):
-    return quality.status_distribution(load_tables(spark, path))
-
-
-def customer_on_time_range(spark, path):
-    return quality.customer_on_time_range(load_tables(spark, path))
+table_row_counts = _job(quality.table_row_counts)
+delivery_snapshot = _job(quality.delivery_snapshot)
+lifecycle_snapshot = _job(quality.lifecycle_snapshot)
+extreme_on_time_rates = _job(quality.extreme_on_time_rates)
+status_distribution = _job(quality.status_distribution)
+customer_on_time_range = _job(quality.customer_on_time_range)
 
 
 # --- structural checks ----------------------------------------------------
 
-def dq_missing_required(spark, path):
-    return quality.dq_missing_required(load_tables(spark, path))
-
-
-def dq_duplicate_references(spark, path):
-    return quality.dq_duplicate_references(load_tables(spark, path))
-
-
-def dq_broken_foreign_keys(spark, path):
-    return quality.dq_broken_foreign_keys(load_tables(spark, path))
-
-
-def dq_same_origin_destination(spark, path):
-    return quality.dq_same_origin_destination(load_tables(spark, path))
-
-
-def dq_invalid_timelines(spark, path):
-    return quality.dq_invalid_timelines(load_tables(spark, path))
-
-
-def dq_missing_history(spark, path):
-    return quality.dq_missing_history(load_tables(spark, path))
-
-
-def dq_delivered_mismatch(spark, path):
-    return quality.dq_delivered_mismatch(load_tables(spark, path))
-
-
-def dq_cancelled_with_activity(spark, path):
-    return quality.dq_cancelled_with_activity(load_tables(spark, path))
-
-
-def dq_missing_readings(spark, path):
-    return quality.dq_missing_readings(load_tables(spark, path))
-
-
-def dq_dry_goods_readings(spark, path):
-    return quality.dq_dry_goods_readings(load_tables(spark, path))
-
-
-def dq_duplicate_readings(spark, path):
-    return quality.dq_duplicate_readings(load_tables(spark, path))
-
-
-def dq_missing_invoices(spark, path):
-    return quality.dq_missing_invoices(load_tables(spark, path))
-
-
-def dq_undelivered_invoices(spark, path):
-    return quality.dq_undelivered_invoices(load_tables(spark, path))
-
-
-def dq_invoice_amount_mismatch(spark, path):
-    return quality.dq_invoice_amount_mismatch(load_tables(spark, path))
-
-
-def dq_payment_mismatch(spark, path):
-    return quality.dq_payment_mismatch(load_tables(spark, path))
-
-
-def structural_quality_report(spark, path):
-    return quality.structural_quality_report(load_tables(spark, path))
+dq_missing_required = _job(quality.dq_missing_required)
+dq_duplicate_references = _job(quality.dq_duplicate_references)
+dq_broken_foreign_keys = _job(quality.dq_broken_foreign_keys)
+dq_same_origin_destination = _job(quality.dq_same_origin_destination)
+dq_invalid_timelines = _job(quality.dq_invalid_timelines)
+dq_missing_history = _job(quality.dq_missing_history)
+dq_delivered_mismatch = _job(quality.dq_delivered_mismatch)
+dq_cancelled_with_activity = _job(quality.dq_cancelled_with_activity)
+dq_missing_readings = _job(quality.dq_missing_readings)
+dq_dry_goods_readings = _job(quality.dq_dry_goods_readings)
+dq_duplicate_readings = _job(quality.dq_duplicate_readings)
+dq_missing_invoices = _job(quality.dq_missing_invoices)
+dq_undelivered_invoices = _job(quality.dq_undelivered_invoices)
+dq_invoice_amount_mismatch = _job(quality.dq_invoice_amount_mismatch)
+dq_payment_mismatch = _job(quality.dq_payment_mismatch)
+structural_quality_report = _job(quality.structural_quality_report)
 
 
 def quality_gate(spark, path):
@@ -280,62 +159,24 @@ def enforce_quality_gate(spark, path):
 
 # --- operational exceptions -----------------------------------------------
 
-def late_delivery_count(spark, path):
-    return quality.late_delivery_count(load_tables(spark, path))
-
-
-def unassigned_count(spark, path):
-    return quality.unassigned_count(load_tables(spark, path))
-
-
-def excursion_reading_count(spark, path):
-    return quality.excursion_reading_count(load_tables(spark, path))
-
-
-def excursion_shipment_count(spark, path):
-    return quality.excursion_shipment_count(load_tables(spark, path))
-
-
-def overdue_invoice_count(spark, path):
-    return quality.overdue_invoice_count(load_tables(spark, path))
-
-
-def outstanding_invoice_count(spark, path):
-    return quality.outstanding_invoice_count(load_tables(spark, path))
-
-
-def operational_exception_summary(spark, path):
-    return quality.operational_exception_summary(load_tables(spark, path))
-
-
-def excursion_readings(spark, path):
-    return quality.excursion_readings(load_tables(spark, path))
-
-
-def overdue_invoices(spark, path):
-    return quality.overdue_invoices(load_tables(spark, path))
-
-
-def recent_latest_statuses(spark, path):
-    return quality.recent_latest_statuses(load_tables(spark, path))
+late_delivery_count = _job(quality.late_delivery_count)
+unassigned_count = _job(quality.unassigned_count)
+excursion_reading_count = _job(quality.excursion_reading_count)
+excursion_shipment_count = _job(quality.excursion_shipment_count)
+overdue_invoice_count = _job(quality.overdue_invoice_count)
+outstanding_invoice_count = _job(quality.outstanding_invoice_count)
+operational_exception_summary = _job(quality.operational_exception_summary)
+excursion_readings = _job(quality.excursion_readings)
+overdue_invoices = _job(quality.overdue_invoices)
+recent_latest_statuses = _job(quality.recent_latest_statuses)
 
 
 # --- integrity --------------------------------------------------------------
 
-def validate_not_null(spark, path):
-    return integrity.validate_not_null(load_tables(spark, path))
-
-
-def validate_checks(spark, path):
-    return integrity.validate_checks(load_tables(spark, path))
-
-
-def validate_unique(spark, path):
-    return integrity.validate_unique(load_tables(spark, path))
-
-
-def validate_foreign_keys(spark, path):
-    return integrity.validate_foreign_keys(load_tables(spark, path))
+validate_not_null = _job(integrity.validate_not_null)
+validate_checks = _job(integrity.validate_checks)
+validate_unique = _job(integrity.validate_unique)
+validate_foreign_keys = _job(integrity.validate_foreign_keys)
 
 
 def conform_types(spark, path):
@@ -659,9 +500,11 @@ def snapshot_tables(spark, path, out=None, now=None):
     return snapshots.snapshot_tables(spark, load_tables(spark, path), _out(spark, out, "snapshots"), now)
 
 
-def restore_snapshot(spark, path, out=None):
-    """Snapshot the tables at ``path``, restore into a separate target and verify it."""
+def restore_snapshot(spark, path, out=None, snapshot=None):
+    """Restore ``snapshot``, or a new one of the tables at ``path``, into a separate target and verify it."""
     root = _out(spark, out, "restore")
+    if snapshot:
+        return snapshots.restore_snapshot(spark, snapshot, f"{root}/target", primary=path)
     manifest = snapshot_tables(spark, path, f"{root}/snapshots")
     name = manifest.first()["snapshot_name"]
     return snapshots.restore_snapshot(spark, f"{root}/snapshots/{name}", f"{root}/target", primary=path)
@@ -677,6 +520,21 @@ JOBS = {
 JOBS["load_tables"] = load_tables_schema
 
 
+# Parameters that the command line passes on to jobs that have them.
+OPTIONS = {
+    "as_of": (str, "reporting date, such as 2026-07-16"),
+    "cutoff": (str, "instant from which rows are new, or before which trips are closed"),
+    "limit": (int, "rows to return"),
+    "threshold": (Decimal, "degrees from the target above which a reading is an excursion"),
+    "customer_id": (int, "customer to look up"),
+    "parent": (str, "table to delete from"),
+    "table": (str, "table to change"),
+    "ids": (lambda text: [int(i) for i in text.split(",")], "ids to delete, separated by commas"),
+    "snapshot": (str, "folder of the snapshot to restore"),
+    "database": (str, "catalog database that keeps the views; without one they end with the job"),
+}
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(description="Run one frostline job over a folder of freight tables.")
     parser.add_argument("job", choices=sorted(JOBS))
@@ -687,22 +545,29 @@ def main(argv=None) -> None:
         "for the others: write the result here as Parquet instead of printing it",
     )
     parser.add_argument("--master", default=None)
+    for option, (kind, text) in OPTIONS.items():
+        parser.add_argument(f"--{option.replace('_', '-')}", type=kind, help=text)
     args = parser.parse_args(argv)
-    spark = get_session(args.master)
     job = JOBS[args.job]
-    writes = "out" in inspect.signature(job).parameters
-    if args.job == "acceptance_suite":
-        result = acceptance_suite(spark, args.tables, out=args.out, enforce=True)
-    elif writes:
-        result = job(spark, args.tables, out=args.out)
-    else:
-        result = job(spark, args.tables)
+    takes = inspect.signature(job).parameters
+    given = {option: value for option in OPTIONS if (value := getattr(args, option)) is not None}
+    if unknown := [option for option in given if option not in takes]:
+        parser.error(f"{args.job} has no {', '.join(unknown)}")
+    spark = get_session(args.master)
+    if "ids" in given:
+        given["ids"] = spark.createDataFrame([(i,) for i in given["ids"]], "id bigint")
+    if "enforce" in takes:
+        given["enforce"] = True
+    writes = "out" in takes
+    result = job(spark, args.tables, **given, **({"out": args.out} if writes else {}))
+    if args.job == "quality_gate":
+        result = _materialized(result)
     if args.out and not writes:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)
     if args.job == "quality_gate":
-        enforce_quality_gate(spark, args.tables)
+        quality.enforce_quality_gate(result)
 
 
 if __name__ == "__main__":

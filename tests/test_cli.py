@@ -8,6 +8,7 @@ import sys
 
 import pytest
 
+from frostline.plans import jobs, store
 from tests.conftest import data_root
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -47,3 +48,23 @@ def test_writing_job_uses_out_as_its_location(tmp_path):
     )
     assert done.returncode == 0, done.stderr[-2000:]
     assert (out / "layout_open_shipments.parquet" / "_SUCCESS").exists()
+
+
+def test_jobs_take_their_parameters(spark, tmp_path, capsys):
+    tables = os.path.join(data_root(), "sf0.001")
+    jobs.main(["receivables_aging", "--tables", tables, "--as-of", "2020-01-01"])
+    assert "DAYS" not in capsys.readouterr().out
+    jobs.main(["receivables_aging", "--tables", tables])
+    assert "DAYS" in capsys.readouterr().out
+    jobs.main(["customer_performance", "--tables", tables, "--limit", "2", "--out", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 2
+    with pytest.raises(SystemExit):
+        jobs.main(["table_row_counts", "--tables", tables, "--limit", "2"])
+
+
+def test_a_named_snapshot_is_restored(spark, tmp_path):
+    tables = os.path.join(data_root(), "sf0.001")
+    name = jobs.snapshot_tables(spark, tables, str(tmp_path / "backup")).first()["snapshot_name"]
+    jobs.main(["restore_snapshot", "--tables", tables, "--snapshot", f"{tmp_path}/backup/{name}", "--out", str(tmp_path / "restored")])
+    restored = store.read_store(spark, str(tmp_path / "restored" / "target"))
+    assert restored.shipments.count() == spark.read.parquet(f"{tables}/shipments.parquet").count()

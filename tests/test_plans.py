@@ -54,9 +54,15 @@ def test_latest_status_count_reads_one_column(t):
     assert "ReadSchema: struct<shipment_id:bigint>" in text
 
 
-def test_structural_report_reads_readings_once_per_use(t):
-    text = formatted(quality.structural_quality_report(t))
-    assert text.count("temperature_readings.parquet") <= 3
+@pytest.mark.parametrize("report", [quality.structural_quality_report, quality.operational_exception_summary])
+def test_quality_reports_scan_readings_once(t, report):
+    assert formatted(report(t)).count("temperature_readings.parquet") == 1
+
+
+def test_excursions_are_filtered_before_copies_are_dropped(t):
+    text = quality.excursion_reading_count(t)._jdf.queryExecution().optimizedPlan().toString()
+    # in the printed tree, what comes first in the plan stands further down
+    assert text.index("Aggregate [reading_id") < text.index("abs((temperature_c")
 
 
 def test_reading_totals_combine_before_every_shuffle(t):
