@@ -9,6 +9,7 @@ regular expression.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,21 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
+def past_columns(docs: DataFrame, used: tuple[str, ...], operate: Callable[[DataFrame], DataFrame], added: str | None = None) -> DataFrame:
+    """The rows that ``operate`` makes of the columns ``used``, with all columns of ``docs`` as they were.
+
+    The other columns go past it in one struct, so their names can't clash with its own. What it adds is left out, unless
+    ``added`` is given: then it follows, with this prefix where ``docs`` has a column of that name.
+    """
+    others = [c for c in docs.columns if c not in used]
+    kept = [c for c in docs.columns if c in used]
+    carried = F.struct(F.lit(0).alias("_"), *(docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(others)))
+    out = operate(docs.select(*kept, carried.alias("_carried")))
+    back = [F.col(c) if c in used else F.col(f"_carried.c{others.index(c)}").alias(c) for c in docs.columns]
+    new = [c for c in out.columns if c not in (*kept, "_carried")] if added is not None else []
+    return out.select(*back, *(F.col(c).alias(f"{added}{c}" if c in docs.columns else c) for c in new))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once into the session's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

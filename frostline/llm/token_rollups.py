@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import re
 import uuid
+from collections.abc import Iterator
 from functools import cache
 
 import pandas as pd
@@ -31,6 +32,17 @@ SUMS = "source string, lang string, tokenizer string, n_docs bigint, n_tokens bi
 #: How the byte-pair vocabularies split texts into pieces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A run of white space is cut after every thousandth character, since the tokenizer can't take very long ones.
+_LONG_SPACE = re.compile(r"\s{1000}(?=\s)")
+
+
+def _parts(text: str) -> Iterator[str]:
+    at = 0
+    for run in _LONG_SPACE.finditer(text):
+        yield text[at : run.end()]
+        at = run.end()
+    yield text[at:]
+
 
 @cache
 def _encoding(ranks: bytes):
@@ -51,7 +63,7 @@ def with_token_counts(docs: DataFrame, rank_file: str, text: str = "text") -> Da
 
     def count(texts: pd.Series) -> pd.Series:
         encode = _encoding(ranks.value).encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+        return pd.Series([sum(len(encode(part)) for part in _parts(t)) if t else 0 for t in texts], dtype="int64")
 
     return docs.withColumn("n_tokens", F.pandas_udf(count, "bigint")(F.col(text)))
 
