@@ -29,7 +29,7 @@ from frostline.operators import billing, derive, integrity, mart, operations, qu
 from frostline.plans import archive, catalog, layouts, quarantine, reporting_tables, snapshots, store
 from frostline.session import checkpoint_root, get_session, scratch_path
 from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SOURCE_SYSTEMS, TABLES
-from frostline.sources.tables import Tables, load_raw_tables, load_tables, read_raw
+from frostline.sources.tables import Tables, check_stored_types, load_raw_tables, load_tables, read_raw
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -431,8 +431,10 @@ def load_tables_schema(spark, path):
     """One row per declared column as read: table, column, type and declared nullability.
 
     Spark reads every Parquet column as nullable, so nullability is the
-    declared contract's, while the type is the one the scan produced.
+    declared contract's, while the type is the one the scan produced. Tables
+    stored with types that can't be read as the declared ones are refused.
     """
+    check_stored_types(spark, path)
     t = load_tables(spark, path)
     rows = [
         (name, f.name, f.dataType.simpleString(), not TABLES[name].col(f.name).required)

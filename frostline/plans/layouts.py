@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import terms as T
 from frostline.operators.views import OUTSTANDING_STATUSES
-from frostline.session import partitions_for
+from frostline.session import partitions_to_write
 from frostline.sources.tables import Tables
 
 # Sort orders of the four layouts, as (column, descending) pairs.
@@ -32,14 +32,10 @@ def _order(spec) -> list[Column]:
     return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in spec]
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or partitions_for(df)
-
-
 def sorted_layout(df: DataFrame, order, partitions: int | None = None) -> DataFrame:
     """``df`` range-partitioned and sorted on ``order`` ((column, descending) pairs)."""
     keys = _order(order)
-    return df.repartitionByRange(_partitions(df, partitions), *keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(partitions or partitions_to_write(df), *keys).sortWithinPartitions(*keys)
 
 
 def _write(df: DataFrame, path: str) -> None:

@@ -75,6 +75,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
+def partitions_to_write(df) -> int:
+    """How many partitions ``df`` needs so that each writes about the target size.
+
+    Its rows are counted, at the width of their types, so an extract of a large table gets few files.
+    """
+    width = df._jdf.schema().defaultSize()
+    target = int(df.sparkSession.conf.get("frostline.targetPartitionBytes", str(TARGET_PARTITION_BYTES)))
+    return max(1, -(-df.count() * width // target))
+
+
 # Plan leaves whose size is known before they run: file scans and number ranges.
 SIZED_LEAVES = ("LogicalRelation", "HiveTableRelation", "DataSourceV2Relation", "DataSourceV2ScanRelation", "Range")
 

@@ -12,6 +12,16 @@ import os
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    ShortType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from frostline.sources.schema import TABLE_NAMES, TABLES
 
@@ -32,6 +42,11 @@ class Tables:
     def items(self):
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
+    @property
+    def descriptions(self) -> dict[str, str]:
+        """What each table holds; the columns carry theirs in their metadata."""
+        return {name: TABLES[name].description for name, _ in self.items()}
+
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
@@ -64,5 +79,32 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(**{name: read_table(spark, root, name) for name in TABLE_NAMES})
 
 
+class StoredTypeError(TypeError):
+    """A table is stored with a type that can't be read as the declared one."""
+
+
+def check_stored_types(spark: SparkSession, root: str) -> None:
+    """Fail unless every stored column can be read as its declared type without changing a value."""
+    problems = []
+    for name, table in TABLES.items():
+        stored = {f.name: f.dataType for f in spark.read.parquet(table_path(root, name)).schema}
+        problems += [
+            f"{name}.{c.name} is stored as {stored[c.name].simpleString()}, not {c.dtype.simpleString()}"
+            for c in table.columns
+            if c.name in stored and not _readable(stored[c.name], c.dtype)
+        ]
+    if problems:
+        raise StoredTypeError("; ".join(problems))
+
+
+def _readable(stored: DataType, declared: DataType) -> bool:
+    whole = (ByteType, ShortType, IntegerType, LongType)
+    if isinstance(stored, whole) and isinstance(declared, whole):
+        return whole.index(type(stored)) <= whole.index(type(declared))
+    if isinstance(stored, DecimalType) and isinstance(declared, DecimalType):
+        return stored.scale == declared.scale and stored.precision <= declared.precision
+    return stored == declared or (isinstance(stored, TimestampNTZType) and isinstance(declared, TimestampType))
+
+
 def load_raw_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(**{name: read_raw(spark, root, name) for name in TABLE_NAMES})

@@ -29,28 +29,32 @@ def _fs(spark: SparkSession, path: str):
 
 def completed_attempts(spark: SparkSession, folder: str) -> dict[int, str]:
     """``{n: path}`` for subfolders ``<name>=n`` of ``folder`` holding a completed attempt."""
-    jvm, root, fs = _fs(spark, folder)
+    _, root, fs = _fs(spark, folder)
     found: dict[int, str] = {}
-    if not fs.exists(root):
-        return found
-    for entry in fs.listStatus(root):
+    for entry in fs.listStatus(root) if fs.exists(root) else []:
         name = entry.getPath().getName()
-        if "=" not in name:
-            continue
-        number = int(name.split("=", 1)[1])
-        for attempt in fs.listStatus(entry.getPath()):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
-                found[number] = attempt.getPath().toString()
-                break
+        if "=" in name and (attempt := completed_attempt(spark, entry.getPath().toString())):
+            found[int(name.split("=", 1)[1])] = attempt
     return found
 
 
+def completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The attempt in ``folder`` whose write was completed, if any."""
+    jvm, root, fs = _fs(spark, folder)
+    attempts = [entry.getPath() for entry in fs.listStatus(root)] if fs.exists(root) else []
+    return next((a.toString() for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a, "_SUCCESS"))), None)
+
+
 def write_once(df: DataFrame, folder: str, number: int, label: str) -> str:
-    """Write ``df`` as ``folder/<label>=number/attempt=<uuid>`` unless one is already complete."""
-    done = completed_attempts(df.sparkSession, folder)
-    if number in done:
-        return done[number]
-    path = os.path.join(folder, f"{label}={number:012d}", f"attempt={uuid.uuid4().hex}")
+    """Write ``df`` as ``folder/<label>=number/attempt=<uuid>`` unless one is already complete.
+
+    Only the batch's own folder is looked at, however many came before it.
+    """
+    own = os.path.join(folder, f"{label}={number:012d}")
+    done = completed_attempt(df.sparkSession, own)
+    if done:
+        return done
+    path = os.path.join(own, f"attempt={uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return path
 
