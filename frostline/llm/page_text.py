@@ -1,20 +1,19 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
 1. Every page is cut into tokens: the paths of its container elements, and its
-   text blocks, articles included. Pages with the same tokens are copies and count once.
+   text blocks, menus and articles included. Pages with the same tokens are copies and count once.
 2. Across the pages of one host, each token has an occurrence vector (how often
    it occurs on which page). Tokens with equal vectors form an equivalence class.
    The vector is kept as a sum of hashes, so it is built by partial
    aggregation and no task gathers a host's pages.
 3. A class is valid if it holds markup and occurs on at least half of the host's
-   pages, three or more. The valid classes, nested by their paths, are the
+   pages, three or more. The valid classes are the
    host's template, and text in them is part of it (menus, notices).
-4. What is left are the template's slots. Slots for navigation, adverts, forms and
-   the like are dropped by the name of their element; the others, in
-   page order, are the main text.
-5. An element that marks an article is a further check. If it holds most of the text in the slots, the
-   rest is left out; if not, it is a teaser beside the main text. If the template would take
-   most of such an article, the host's pages are near copies, and the article stays whole.
+4. What is left stands in the template's slots. Slots for adverts, comments and other text that changes from page to
+   page but isn't the article's are dropped by the name of their element; all others, in
+   page order, are the main text, however much text each has.
+5. If the template would take most of an article that holds most of a page's text, the host's pages are near copies, and
+   the article stays whole.
 
 White space inside a block becomes one space, and blocks are joined by line feeds.
 
@@ -53,6 +52,8 @@ INLINE = frozenset((
 ))
 VOID = frozenset(("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"))
 ARTICLE = frozenset(("article", "main"))
+#: Elements that hold the whole page, whatever their classes name.
+WHOLE = frozenset(("html", "body", "main"))
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(" + "|".join(sorted(SILENT)) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -62,14 +63,21 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
+#: A tag that the page ends in the middle of.
+_UNFINISHED = re.compile(r"<[!/?a-zA-Z][^<>]*\Z")
+
 TOKENS = "array<struct<token:string,markup:boolean>>"
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name with its classes and ids, and whether it lies outside the main text."""
+def _label(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+    """An element's name with its classes and ids, and whether it lies outside the main text.
+
+    The header of an article has its title; any other belongs to the page.
+    """
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
-    named = CHROME_WORDS.intersection(re.split(r"[^a-z]+", names)) if names else ()
-    return f"{tag}.{names}" if names else tag, tag in CHROME or bool(named) or bool(attributes and _HIDDEN.search(attributes))
+    named = CHROME_WORDS.intersection(re.split(r"[^a-z]+", names)) if names and tag not in WHOLE else frozenset()
+    outside = named - {"header"} if in_article else named or tag == "header"
+    return f"{tag}.{names}" if names else tag, tag in CHROME or bool(outside) or bool(attributes and _HIDDEN.search(attributes))
 
 
 def blocks(page: str | None) -> tuple[list[tuple[str, bool, bool]], list[str]]:
@@ -97,7 +105,7 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool, bool]], list[str]]:
                 text.append(" ")
             continue
         if tag == "span":
-            if not _label(tag, m.group(4))[1]:
+            if not _label(tag, m.group(4), stack[-1][2])[1]:
                 continue
         elif tag not in VOID or tag == "hr":
             close_block()
@@ -106,14 +114,12 @@ def blocks(page: str | None) -> tuple[list[tuple[str, bool, bool]], list[str]]:
             if depth:
                 del stack[depth:]
         elif tag not in VOID:
-            label, chrome = _label(tag, m.group(4))
+            _, path, in_article, in_chrome = stack[-1]
+            label, chrome = _label(tag, m.group(4), in_article)
             if tag in CONTAINERS or chrome:
-                _, path, in_article, in_chrome = stack[-1]
-                if tag == "header" and not in_article:
-                    chrome = True
                 stack.append((tag, f"{path}/{label}", in_article or tag in ARTICLE, in_chrome or chrome))
                 paths.append(stack[-1][1])
-    text.append(page[at:].partition("<")[0] if "<" in page[at:] else page[at:])
+    text.append(_UNFINISHED.sub("", page[at:]))
     close_block()
     return found, paths
 
@@ -124,11 +130,9 @@ def text_mark(said: str) -> str:
 
 
 def page_tokens(page: str | None) -> list[dict]:
-    """Container paths and the marks of the text blocks that may belong to a template."""
+    """Container paths and the marks of all text blocks."""
     found, paths = blocks(page)
-    return [{"token": p, "markup": True} for p in paths] + [
-        {"token": text_mark(said), "markup": False} for said, _, in_chrome in found if not in_chrome
-    ]
+    return [{"token": p, "markup": True} for p in paths] + [{"token": text_mark(said), "markup": False} for said, *_ in found]
 
 
 def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
@@ -142,9 +146,7 @@ def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
     (article, whole), (left, _) = sizes(found), sizes(slots)
     if 2 * article >= whole and 2 * left < article:
         slots = [block for block in found if block[1]]
-    left, whole = sizes(slots)
-    marked = left and 2 * left >= whole
-    return "\n".join(said for said, in_article in slots if in_article or not marked)
+    return "\n".join(said for said, _ in slots)
 
 
 def host_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:

@@ -193,3 +193,26 @@ def test_rollup_counts_each_batch_once(spark, tmp_path):
     assert rollup.commit("b2", changes([("a", "en", "v1", 10, -1), ("a", "en", "v2", 12, 1), (None, None, "v1", 0, -1)]))
     assert rollup.commit("b3", changes([]))
     assert {tuple(r) for r in rollup.totals().collect()} == {("a", "en", "v1", 1, 5), ("a", "en", "v2", 1, 12)}
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article><p>{'long ' * 60}</p></article><div>{'also main ' * 28}</div>", ("long " * 60).strip() + "\n" + ("also main " * 28).strip()),
+        ("<p>If a < b then c is large", "If a < b then c is large"),
+        ("<p>Cut off <div cla", "Cut off"),
+        ('<body class="single has-sidebar"><p>Text</p></body>', "Text"),
+        ('<article><header class="entry-header"><h1>Title</h1></header><p>Text</p></article>', "Title\nText"),
+        ('<header class="top"><h1>Site</h1></header><article><p>Text</p><div class="comments">Nice</div></article>', "Text"),
+    ],
+)
+def test_no_text_of_the_article_is_lost(page, text):
+    assert page_text.main_text(page) == text
+
+
+def test_menus_without_telling_names_are_found_by_the_template(spark):
+    page = "<body><div>Home Shop</div><div><p>{}</p></div><div>{}</div></body>"
+    pages = [(i, f"http://h/{i}", page.format(prose(i), "Our terms")) for i in range(5)]
+    out = page_text.page_texts(frame(spark, pages, "page_id long, url string, html string")).collect()
+    assert all(r.text == prose(r.page_id) for r in out)
+    assert page_text.main_text(pages[0][2]) == f"Home Shop\n{prose(0)}\nOur terms"
