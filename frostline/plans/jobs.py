@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from frostline.functions import terms as T
 from frostline.operators import billing, derive, integrity, mart, operations, quality, reports, sequence, trips, views
-from frostline.plans import archive, catalog, layouts, quarantine, reporting_tables, snapshots, store
+from frostline.plans import archive, catalog, corrections, layouts, quarantine, reporting_tables, snapshots, store
 from frostline.session import checkpoint_root, get_session, scratch_path
 from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SOURCE_SYSTEMS, TABLES
 from frostline.sources.tables import Tables, check_stored_types, load_raw_tables, load_tables, read_raw
@@ -402,6 +402,16 @@ def archive_old_readings(spark, path, cutoff=dt.datetime(2026, 1, 1, tzinfo=dt.t
     return archive.archive_readings(spark, _out(spark, out, "archive"), t.shipments, t.temperature_readings, cutoff)
 
 
+def issue_missing_invoices(spark, path, as_of=T.AS_OF, out=None):
+    """Bill every delivered shipment that has no invoice; returns the new invoices."""
+    return corrections.issue_missing_invoices(spark, _out(spark, out, "invoicing"), load_tables(spark, path), as_of)
+
+
+def unify_locations(spark, path, out=None):
+    """Merge facilities with one address and point their shipments to the one that stays; one row per removed facility."""
+    return corrections.unify_locations(spark, _out(spark, out, "locations"), load_tables(spark, path))
+
+
 def validate_batch(t: Tables, table: str, batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Violations of the batch rows only: rules, keys against stored rows, references."""
     spec = TABLES[table]
