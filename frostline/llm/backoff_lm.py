@@ -2,13 +2,14 @@
 
 The model is learnt from a whole corpus. Every word has a unigram probability, smoothed by one
 count. Every word is also a state of an automaton: a state has an arc for each pair of words that begins
-with its word and occurs at least twice, and a failure arc to the root that carries the back-off weight.
-Reading a text from left to right, the automaton follows the arc of the next word, or fails to
+with its word, and a failure arc to the root that carries the back-off weight. Reading a text
+from left to right, the automaton follows the arc of the next word, or fails to
 the root and takes the word's unigram from there; log-probabilities add up on the way. The
 probabilities after any state sum to one.
 
-States and arcs grow with the corpus and are never gathered: documents are dealt out in blocks, and each
-block is joined with the part of the automaton that its own words and pairs can reach.
+States and arcs grow with the corpus and are never gathered. The texts are stored once, as numbered words in
+blocks. A block asks for the counts of its own words and pairs only: it sends their hashes in order, cut into ranges;
+each range is summed over all blocks and answered in the same order. Words and pairs are told apart by 63 bits of hash.
 
 Defined results: a null or empty text is one token, the end; without a training text every count is 0;
 repeated rows count and are scored as often as they occur.
@@ -16,28 +17,29 @@ repeated rows count and are scored as often as they occur.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frostline.llm.common import fold_of, stored, words_of
 
 #: The token after a text's last word. No word is empty.
 END = b""
-#: Occurrences from which on a pair of words has an arc.
-MIN_PAIRS = 2
-#: Pseudo-counts with which the unigrams are mixed into a state's arcs.
-PRIOR = 200.0
-#: Characters of text in a block.
-BLOCK_CHARS = 12_000_000
-#: Distinct words that a task holds before it hands its counts on.
-HELD_WORDS = 400_000
+#: A word seen c times is taken to have FOLLOWERS * c ** GROWTH kinds of followers, as vocabularies grow with texts.
+FOLLOWERS, GROWTH = 4.0, 0.8
+#: Characters of text from which on a block is closed.
+BLOCK_CHARS = 32_000_000
+#: Tokens of the corpus for each range of hashes; a task sums one range at a time.
+RANGE_TOKENS = 4_000_000
+#: Hashes of pairs have this bit, those of words don't.
+PAIR = np.uint64(1 << 63)
 
 
 @dataclass
@@ -70,135 +72,183 @@ class BackoffAutomaton:
         return np.where(self.keys[at] == wanted, self.arc[at], failed)
 
 
-def partial_automaton(
-    count: np.ndarray, unigram: np.ndarray, followed: np.ndarray, reached: np.ndarray, arcs: tuple[np.ndarray, np.ndarray, np.ndarray]
-) -> BackoffAutomaton:
-    """The automaton of some words, with those ``arcs`` (state, next state, count) that are wanted.
+def automaton_of(unigram: np.ndarray, followed: np.ndarray, keys: np.ndarray, n: np.ndarray) -> BackoffAutomaton:
+    """The automaton of some words, with the arcs ``keys`` (sorted) that were seen ``n`` times.
 
-    ``followed`` has the summed counts of all arcs of each word, ``reached`` the summed unigram probabilities
-    of the words that they lead to, so failure weights are right whichever arcs are left out.
+    ``followed`` has how often each word was followed by any word. The more kinds of followers a word is taken to have,
+    the more of its probability goes to the failure arc; the arcs share the rest by their counts. No weight
+    depends on arcs that are left out, so a part of the automaton scores like the whole.
     """
-    first, second, n = arcs
-    arc = (n + PRIOR * unigram[second]) / (count[first] + PRIOR)
-    above = (followed + PRIOR * reached) / (count + PRIOR)
-    failure = np.log10(np.maximum(1 - above, 1e-12) / np.maximum(1 - reached, 1e-12))
-    keys = first << 32 | second
-    order = np.argsort(keys)
-    return BackoffAutomaton(keys[order], np.log10(arc[order]), np.append(failure, 0.0))
+    keys, n = keys[n > 0], n[n > 0]
+    first, second = keys >> 32, keys & 0xFFFFFFFF
+    kinds = FOLLOWERS * np.maximum(followed, 1) ** GROWTH
+    fails = np.where(followed > 0, kinds / (kinds + followed), 1.0)
+    arc = (1 - fails[first]) * n / followed[first] + fails[first] * unigram[second]
+    return BackoffAutomaton(keys, np.log10(arc), np.append(np.log10(fails), 0.0))
 
 
 def build_automaton(words: dict[bytes, int], pairs: dict[tuple[bytes, bytes], int], n: int, v: int) -> BackoffAutomaton:
     """The whole automaton of a small corpus with ``n`` tokens of ``v`` kinds, from its counts."""
     number = {w: i for i, w in enumerate(words)}
-    count = np.array([*words.values()], np.float64)
-    unigram = (count + 1) / (n + v + 1)
-    first, second = (np.array([number[p[k]] for p in pairs], np.int64) for k in (0, 1))
+    unigram = (np.array([*words.values()], np.float64) + 1) / (n + v + 1)
+    keys = np.array([number[a] << 32 | number[b] for a, b in pairs], np.int64)
     times = np.array([*pairs.values()], np.float64)
-    followed, reached = (np.bincount(first, x, len(words)) for x in (times, unigram[second]))
-    return partial_automaton(count, unigram, followed, reached, (first, second, times))
+    order = np.argsort(keys)
+    return automaton_of(unigram, np.bincount(keys >> 32, times, len(words)), keys[order], times[order])
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as bytes, all first bytes before all second ones: small numbers compress to little."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
 
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    """Sorted hashes, as the steps between them."""
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, word, count in training texts) of a task's documents, summed as far as memory allows."""
-    held: dict[int, Counter] = defaultdict(Counter)
 
-    def handed_on() -> Iterator[pa.RecordBatch]:
-        for block, counts in held.items():
-            columns = [pa.array(np.full(len(counts), block, np.int32)), pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "word", "n"])
-        held.clear()
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
 
+
+@dataclass
+class Block:
+    """Texts as numbered words: sorted hashes of the distinct ``words``, all ``tokens`` as places among them."""
+
+    words: np.ndarray
+    tokens: np.ndarray
+    sizes: np.ndarray
+    learn: np.ndarray
+
+    @classmethod
+    def read(cls, row: dict) -> Block:
+        tokens = np.frombuffer(row["tokens"], np.int32).astype(np.int64)
+        return cls(_unpacked_hashes(row["words"]), tokens, np.array(row["sizes"], np.int64), np.array(row["learn"], bool))
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct pairs of neighbours as arc keys, their counts in training texts, their hashes, and the order of these."""
+        follows = np.ones(len(self.tokens), bool)
+        follows[self.starts] = False
+        second = np.flatnonzero(follows)
+        keys, which = np.unique(self.tokens[second - 1] << 32 | self.tokens[second], return_inverse=True)
+        n = np.bincount(which, np.repeat(self.learn, self.sizes)[second], len(keys)).astype(np.int64)
+        # the hashes of words are random already; an odd factor tells a pair from its reverse
+        hashes = (self.words[keys >> 32] * np.uint64(0x9E3779B97F4A7C15) + self.words[keys & 0xFFFFFFFF]) | PAIR
+        return keys, n, hashes, np.argsort(hashes, kind="stable")
+
+
+def _number_words(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A task's documents in blocks."""
+
+    def block() -> pa.RecordBatch:
+        hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) >> 1 for w in place), np.uint64, len(place))
+        order = np.argsort(hashes)
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        values = (ids, learn, sizes, len(tokens), rank[np.frombuffer(tokens, np.int32)].tobytes(), _packed_hashes(hashes[order]))
+        return pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(values, schema)], schema=schema)
+
+    def emptied() -> tuple:
+        place: defaultdict[bytes, int] = defaultdict()
+        place.default_factory = place.__len__
+        return place, array("i"), [], [], [], 0
+
+    place, tokens, ids, learn, sizes, chars = emptied()
     for batch in batches:
-        for text, block, learn in zip(*(batch[c].to_pylist() for c in ("text", "block", "learn"))):
-            counts = held[block]
-            tokens = [*words_of(text), END]
-            if learn:
-                counts.update(tokens)
-            else:
-                counts.update(dict.fromkeys(tokens, 0))
-        if sum(map(len, held.values())) > HELD_WORDS:
-            yield from handed_on()
-    yield from handed_on()
-
-
-def _coded(texts: pa.Table, words: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """A block's distinct words by id, the tokens of its texts as places among them, and where each text begins."""
-    words = words.take(np.unique(words["id"].to_numpy(), return_index=True)[1])
-    place = {word: i for i, word in enumerate(words["word"].to_pylist())}
-    tokens, sizes = [], []
-    for text in texts["text"].to_pylist():
-        tokens += [place[w] for w in words_of(text)]
-        tokens.append(place[END])
-        sizes.append(len(tokens))
-    return words, np.array(tokens, np.int64), np.append(0, sizes[:-1]).astype(np.int64)
-
-
-def _count_pairs(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """The distinct pairs of words in a block that can have an arc, with their count in its training texts."""
-    words, tokens, starts = _coded(texts, words)
-    count, ids = words["n"].to_numpy(), words["id"].to_numpy()
-    follows = count[tokens] >= MIN_PAIRS
-    follows[1:] &= follows[:-1]
-    follows[starts] = False
-    second = np.flatnonzero(follows)
-    learn = np.repeat(texts["learn"].to_numpy(), np.diff(np.append(starts, len(tokens))))
-    pairs, which = np.unique(tokens[second - 1] << 32 | tokens[second], return_inverse=True)
-    n = np.bincount(which, learn[second], len(pairs)).astype(np.int64)
-    block = np.full(len(pairs), texts["block"][0].as_py(), np.int32)
-    columns = (block, ids[pairs >> 32], ids[pairs & 0xFFFFFFFF], n, count[pairs & 0xFFFFFFFF])
-    return pa.Table.from_arrays([pa.array(c) for c in columns], names=["block", "id", "next", "n", "next_n"])
+        for doc_id, text, learns in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "learn"))):
+            before = len(tokens)
+            tokens.extend(map(place.__getitem__, words_of(text)))
+            tokens.append(place[END])
+            ids.append(doc_id)
+            learn.append(learns)
+            sizes.append(len(tokens) - before)
+            chars += len(text or "")
+            if chars >= BLOCK_CHARS:
+                yield block()
+                place, tokens, ids, learn, sizes, chars = emptied()
+    if ids:
+        yield block()
+
+
+def _ask(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """The hashes of each block's words and pairs with their counts in its training texts, by range."""
+    width = np.uint64(((1 << 64) - 1) // ranges)
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            block = Block.read(row)
+            _, n, hashes, order = block.pairs()
+            hashes = np.append(block.words, hashes[order])
+            seen = np.bincount(block.tokens, np.repeat(block.learn, block.sizes), len(block.words)).astype(np.int64)
+            n = np.append(seen, n[order])
+            part = (hashes // width).astype(np.int64)
+            cuts = np.append(0, np.flatnonzero(np.diff(part)) + 1)
+            asked = [
+                (row["block"], int(part[a]), _packed_hashes(hashes[a:b]), _packed(n[a:b])) for a, b in zip(cuts, np.append(cuts[1:], len(part)))
+            ]
+            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*asked), types)], names=["block", "part", "hashes", "n"])
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """One range's counts over all blocks, for each block in the order in which it asked; the first row has the number of known words."""
+    hashes = [_unpacked_hashes(h) for h in asked["hashes"].to_pylist()]
+    distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
+    n = np.bincount(which, np.concatenate([_unpacked(x) for x in asked["n"].to_pylist()])).astype(np.int64)
+    ends = np.cumsum([len(h) for h in hashes])
+    totals = [_packed(n[w]) for w in np.split(which, ends[:-1])]
+    known = np.zeros(len(totals), np.int64)
+    known[0] = np.count_nonzero(n[distinct < PAIR])
+    return pa.Table.from_arrays([asked["block"], asked["part"], pa.array(totals, pa.binary()), pa.array(known)], names=["block", "part", "n", "known"])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``learn``) with their scores; the model is learnt where ``learn`` is true."""
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // BLOCK_CHARS
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
-    dealt = docs.repartition(int(blocks), "block")
-    # a block's word can occur in more than one row, if its task had to hand counts on early
-    seen = stored(dealt.mapInArrow(_count_words, "block int, word binary, n bigint"), "block-words")
-    counts = seen.groupBy("word").agg(F.sum("n").alias("n")).withColumn("id", F.monotonically_increasing_id())
-    counts = stored(counts, "vocabulary")
-    n, v = counts.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-
-    slices = seen.select("block", "word").join(counts, "word")
-    pairs = docs.groupBy("block").cogroup(slices.groupBy("block")).applyInArrow(
-        _count_pairs, "block int, id bigint, next bigint, n bigint, next_n bigint"
-    )
-    # every block keeps its own row of a pair, with the count in all blocks; the first block's row stands for the pair
-    pair = Window.partitionBy("id", "next")
-    whole = {"n": F.sum("n").over(pair), "counted": F.min("block").over(pair) == F.col("block")}
-    arcs = stored(pairs.withColumns(whole).where(F.col("n") >= MIN_PAIRS), "arcs")
-    followers = arcs.where("counted").groupBy("id").agg(
-        F.sum("n").cast("double").alias("followed"), (F.sum(F.col("next_n") + 1) / F.lit(float(n + v + 1))).alias("reached")
-    )
-    states = seen.select("block", "word").join(counts.join(followers, "id", "left"), "word")
-    known = states.unionByName(arcs.select("block", "id", "next", "n"), allowMissingColumns=True)
-
-    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        is_word = pc.is_valid(known["word"])
-        arcs = known.filter(pc.invert(is_word))
-        words, tokens, starts = _coded(texts, known.filter(is_word))
-        count, ids = words["n"].to_numpy(), words["id"].to_numpy()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    fields = f"doc_ids array<{kind}>, learn array<boolean>, sizes array<int>, n_tokens bigint, tokens binary, words binary"
+    arrow_id = docs.select("doc_id").limit(0).toArrow().schema.field("doc_id").type
+    types = (pa.list_(arrow_id), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.int64(), pa.binary(), pa.binary())
+    schema = pa.schema(list(zip(("doc_ids", "learn", "sizes", "n_tokens", "tokens", "words"), types)))
+    blocks = docs.mapInArrow(lambda batches: _number_words(batches, schema), fields)
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+    learnt = F.aggregate(F.arrays_zip("learn", "sizes"), F.lit(0).cast("bigint"), lambda n, d: n + F.when(d["learn"], d["sizes"]).otherwise(0))
+    tokens, n = blocks.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in (F.col("n_tokens"), learnt))).first()
+    ranges = 1 + tokens // RANGE_TOKENS
+    asked = blocks.drop("doc_ids").mapInArrow(lambda batches: _ask(batches, ranges), "block bigint, part bigint, hashes binary, n binary")
+    counts = stored(asked.groupBy("part").applyInArrow(_answer, "block bigint, part bigint, n binary, known bigint"), "counts")
+    v = counts.agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        row = texts.to_pylist()[0]
+        block = Block.read(row)
+        totals = np.concatenate([_unpacked(x) for x in counts.sort_by("part")["n"].to_pylist()])
+        count = totals[: len(block.words)]
+        keys, times, _, order = block.pairs()
+        times[order] = totals[len(block.words) :]
         share = (count + 1) / (n + v + 1)
-        followed, reached = (pc.fill_null(words[c], 0.0).to_numpy() for c in ("followed", "reached"))
-        ends = (np.searchsorted(ids, arcs[c].to_numpy()) for c in ("id", "next"))
-        model = partial_automaton(count, share, followed, reached, (*ends, arcs["n"].to_numpy()))
-        unigram = np.log10(share)[tokens]
-        steps = model.steps(tokens, starts, unigram)
-        total = lambda values: np.add.reduceat(values, starts)
-        sizes = np.diff(np.append(starts, len(tokens)))
-        columns = (sizes, total((count[tokens] > 0).astype(np.int64)), np.full(len(sizes), n, np.int64), total(unigram), total(steps))
+        unigram = np.log10(share)[block.tokens]
+        # every word of a training text is followed by a word or the end
+        steps = automaton_of(share, count, keys, times).steps(block.tokens, block.starts, unigram)
+        sums = [np.add.reduceat(x, block.starts) for x in ((count[block.tokens] > 0).astype(np.int64), unigram, steps)]
+        columns = (block.learn, block.sizes, sums[0], np.full(len(block.sizes), n, np.int64), *sums[1:])
         return pa.Table.from_arrays(
-            [texts["doc_id"], texts["learn"], *map(pa.array, columns)],
+            [pa.array(row["doc_ids"], arrow_id), *map(pa.array, columns)],
             names=["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return (
-        docs.groupBy("block")
-        .cogroup(known.groupBy("block"))
+        blocks.groupBy("block")
+        .cogroup(counts.groupBy("block"))
         .applyInArrow(
             score,
             f"doc_id {kind}, learn boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",

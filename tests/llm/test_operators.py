@@ -143,14 +143,15 @@ def test_rare_pairs_count_in_a_large_corpus(spark):
     assert out[5].score < out[4].score - 2
 
 
-@pytest.mark.parametrize("block_chars", [12_000_000, 400])
-def test_scores_equal_the_whole_automaton(spark, monkeypatch, block_chars):
+@pytest.mark.parametrize(("block_chars", "range_tokens"), [(32_000_000, 4_000_000), (400, 100)])
+def test_scores_equal_the_whole_automaton(spark, monkeypatch, block_chars, range_tokens):
     monkeypatch.setattr(backoff_lm, "BLOCK_CHARS", block_chars)
+    monkeypatch.setattr(backoff_lm, "RANGE_TOKENS", range_tokens)
     rows = [(i, prose(i), i % 4 > 0) for i in range(30)]
     tokens = {i: [*text.encode().split(), b""] for i, text, _ in rows}
     learnt = [tokens[i] for i, _, learn in rows if learn]
     words = Counter(w for t in learnt for w in t)
-    pairs = {p: c for p, c in Counter(p for t in learnt for p in zip(t, t[1:])).items() if c > 1}
+    pairs = Counter(p for t in learnt for p in zip(t, t[1:]))
     n, v, number = words.total(), len(words), {w: i for i, w in enumerate(words)}
     whole = backoff_lm.build_automaton(words, pairs, n, v)
     for r in backoff_lm.score_texts(frame(spark, rows, "doc_id long, text string, learn boolean")).collect():
