@@ -35,9 +35,9 @@ END = b""
 #: A word seen c times is taken to have FOLLOWERS * c ** GROWTH kinds of followers, as vocabularies grow with texts.
 FOLLOWERS, GROWTH = 4.0, 0.8
 #: Characters of text from which on a block is closed.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 12_000_000
 #: Tokens of the corpus for each range of hashes; a task sums one range at a time.
-RANGE_TOKENS = 4_000_000
+RANGE_TOKENS = 2_000_000
 #: Hashes of pairs have this bit, those of words don't.
 PAIR = np.uint64(1 << 63)
 
@@ -201,9 +201,11 @@ def _ask(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBa
 def _answer(asked: pa.Table) -> pa.Table:
     """One range's counts over all blocks, for each block in the order in which it asked; the first row has the number of known words."""
     hashes = [_unpacked_hashes(h) for h in asked["hashes"].to_pylist()]
-    distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
-    n = np.bincount(which, np.concatenate([_unpacked(x) for x in asked["n"].to_pylist()])).astype(np.int64)
     ends = np.cumsum([len(h) for h in hashes])
+    distinct, which = np.unique(np.concatenate(hashes), return_inverse=True)
+    n = np.zeros(len(distinct), np.int64)
+    for places, seen in zip(np.split(which, ends[:-1]), asked["n"].to_pylist()):
+        np.add.at(n, places, _unpacked(seen))
     totals = [_packed(n[w]) for w in np.split(which, ends[:-1])]
     known = np.zeros(len(totals), np.int64)
     known[0] = np.count_nonzero(n[distinct < PAIR])

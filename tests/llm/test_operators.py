@@ -143,7 +143,7 @@ def test_rare_pairs_count_in_a_large_corpus(spark):
     assert out[5].score < out[4].score - 2
 
 
-@pytest.mark.parametrize(("block_chars", "range_tokens"), [(32_000_000, 4_000_000), (400, 100)])
+@pytest.mark.parametrize(("block_chars", "range_tokens"), [(12_000_000, 2_000_000), (400, 100)])
 def test_scores_equal_the_whole_automaton(spark, monkeypatch, block_chars, range_tokens):
     monkeypatch.setattr(backoff_lm, "BLOCK_CHARS", block_chars)
     monkeypatch.setattr(backoff_lm, "RANGE_TOKENS", range_tokens)
