@@ -12,10 +12,13 @@
    tells how much of the item is there, in order; reworded passages keep most of it. The
    item's last words, where its answer stands, must be there too.
 
-The benchmark is the query set: it is taken in blocks of about ``QUERIES`` items and passages, each a pass over all documents.
+Items of fewer than ``MIN_WORDS`` words are too short to be told from chance once they are reworded. They are searched word for word.
 
-Defined results: null and empty texts or items match nothing; items without ``MIN_WORDS`` words are
-too short to tell a leak from chance and match nothing; repeated documents and repeated items each get their own
+The benchmark is the query set: it is taken in blocks of about ``QUERIES`` items and passages, or ``COPIES`` short items, each a
+pass over all documents.
+
+Defined results: null and empty texts or items match nothing, nor do items of fewer than ``MIN_COPIED`` words,
+which are everyday phrases; repeated documents and repeated items each get their own
 rows. Letter case, punctuation and white space do not matter.
 """
 
@@ -37,7 +40,10 @@ RANK = 64
 #: Random directions for what the latent space leaves out.
 REST = 96
 QUERIES = 15_000
+#: Short items that are searched in one pass.
+COPIES = 200_000
 MIN_WORDS = 8
+MIN_COPIED = 4
 MIN_COSINE = 0.5
 MIN_COVERAGE = 0.7
 ANSWER_WORDS = 5
@@ -236,20 +242,53 @@ def _search(docs: DataFrame, items: list[tuple[int, list[bytes]]]) -> DataFrame:
     return texts.mapInArrow(leaks, f"doc_id {kind}, item_id bigint, coverage double")
 
 
+def _search_copies(docs: DataFrame, items: list[tuple[int, list[bytes]]]) -> DataFrame:
+    """The leaks of one block of short items: documents that hold an item's words in a row."""
+    ids: dict[tuple[bytes, ...], list[int]] = {}
+    sizes: dict[bytes, set[int]] = {}
+    for item_id, words in items:
+        ids.setdefault(tuple(words), []).append(item_id)
+        sizes.setdefault(words[0], set()).add(len(words))
+    shared = docs.sparkSession.sparkContext.broadcast((ids, sizes))
+
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sizes = shared.value
+        for batch in batches:
+            place, item = [], []
+            for row, text in enumerate(batch["text"]):
+                words = plain_words(text.as_py())
+                runs = (tuple(words[i : i + n]) for i, w in enumerate(words) if w in sizes for n in sizes[w])
+                for run in {run for run in runs if run in ids}:
+                    item += ids[run]
+                    place += [row] * len(ids[run])
+            columns = [batch["doc_id"].take(pa.array(place, pa.int64())), pa.array(item, pa.int64()), pa.array([1.0] * len(item), pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "coverage"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(copies, f"doc_id {kind}, item_id bigint, coverage double")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents and the benchmark items found in them, with the share of the item that is there."""
     docs = docs.select("doc_id", "text")
-    blocks, block, queries = [], [], 0
+    blocks, block, short, queries = [], [], [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         words = plain_words(row.text)
         if len(words) >= MIN_WORDS:
             block.append((row.item_id, words))
             queries += len(item_parts(words))
+        elif len(words) >= MIN_COPIED:
+            short.append((row.item_id, words))
         if queries >= QUERIES:
             blocks.append(_search(docs, block))
             block, queries = [], 0
+        if len(short) >= COPIES:
+            blocks.append(_search_copies(docs, short))
+            short = []
     if block:
         blocks.append(_search(docs, block))
+    if short:
+        blocks.append(_search_copies(docs, short))
     none = docs.select("doc_id", F.lit(None).cast("long").alias("item_id"), F.lit(None).cast("double").alias("coverage")).limit(0)
     return reduce(DataFrame.unionByName, blocks) if blocks else none
 

@@ -65,6 +65,17 @@ def test_decontamination_finds_copies_and_rewordings(spark):
     assert decontaminate.find_leaks(frame(spark, rows), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [200_000, 1])
+def test_short_items_are_found_word_for_word(spark, monkeypatch, copies):
+    monkeypatch.setattr(decontaminate, "COPIES", copies)
+    item, other = "Who painted the blue heron?", "who painted the red barn"
+    texts = {1: f"{prose(1)} who  PAINTED the blue\nheron {prose(2)}", 2: f"{prose(3)} who painted the heron blue", 3: other, 4: f"{item} {other} {item}", 5: "", 6: None}
+    bench = frame(spark, [(7, item), (8, other), (9, item), (10, "the river"), (11, prose(1000, 40))], "item_id long, text string")
+    found = decontaminate.find_leaks(frame(spark, [(i, t, "en", "a") for i, t in texts.items()]), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 7), (1, 9), (3, 8), (4, 7), (4, 8), (4, 9)]
+    assert {r.coverage for r in found} == {1.0}
+
+
 def test_leaked_documents_without_an_id_are_removed(spark):
     item = prose(1000, 40)
     rows = [(i, prose(i, 200), "en", "a") for i in range(30)] + [(None, f"{prose(100)} {item}", "en", "a"), (None, prose(101), "en", "a"), *ODD]
