@@ -2,7 +2,7 @@
 
 Every document gets two histograms: its characters by class (lower case, upper
 case, other letters, digits, white space, sentence punctuation, symbols) and
-its common words. The reference of a language is the median of each histogram
+the most frequent words of its language, which are counted in the corpus itself. The reference of a language is the median of each histogram
 cell over that language's documents, so junk cannot bend it unless it is the
 majority. A document is rejected when the Jensen-Shannon distance between one
 of its histograms and the reference exceeds a limit. Texts too short for a
@@ -26,13 +26,11 @@ from pyspark.sql import functions as F
 
 from frostline.llm.common import SPACE_CLASS, broadcast_if_small, stored
 
-#: Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "with", "as",
-    "der", "die", "und", "den", "das", "mit", "von", "zu", "ist", "nicht", "ein", "sich",
-    "le", "la", "les", "des", "et", "du", "une", "que", "est", "pour", "dans", "qui",
-    "el", "los", "las", "del", "y", "un", "por", "con", "para", "se", "una", "de",
-)
+#: How many of a language's most frequent words make up a histogram, how long they can be, and how many words are tracked
+#: to find them: one that makes up more than a thousandth of a language's words is never missed.
+COMMON_WORDS = 24
+MAX_COMMON_LENGTH = 32
+TRACKED_WORDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,11 +54,24 @@ def _share(counts: Column, total: Column) -> Column:
     return F.transform(counts, lambda n: n / F.greatest(total, F.lit(1)))
 
 
-def with_histograms(docs: DataFrame, text: str = "text") -> DataFrame:
+def _words(text: str) -> Column:
+    return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), f"{SPACE_CLASS}+"), "")
+
+
+def frequent_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """One row per language (``_of``) with its most frequent words, counted over all documents in bounded memory."""
+    words = docs.select(F.col(lang).alias("_of"), F.explode(_words(text)).alias("_word")).where(F.length("_word") <= MAX_COMMON_LENGTH)
+    top = F.expr(f"approx_top_k(_word, {COMMON_WORDS}, {TRACKED_WORDS})")
+    return words.groupBy("_of").agg(top.alias("_top")).select("_of", F.sort_array(F.col("_top.item")).alias("_frequent"))
+
+
+def with_histograms(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` with ``_words``, ``_length`` and the two histograms ``_classes`` and ``_common``."""
     t = F.coalesce(F.col(text), F.lit(""))
+    frequent = broadcast_if_small(frequent_words(docs, text, lang))
     docs = (
-        docs.withColumn("_words", F.array_remove(F.split(t, f"{SPACE_CLASS}+"), ""))
+        docs.join(frequent, F.col(lang).eqNullSafe(F.col("_of")), "left")
+        .withColumn("_words", _words(text))
         .withColumn("_length", F.length(t))
         .withColumn("_rest", _removed(t, "[a-z]+"))
     )
@@ -76,14 +87,18 @@ def with_histograms(docs: DataFrame, text: str = "text") -> DataFrame:
         F.length(_removed(rest, r"[\p{L}\p{N}\s.,;:?'\"()-]+")),
     )
     n_words = F.size("_words")
-    docs = docs.withColumn("_hits", F.array_join(F.filter("_words", lambda w: w.isin(*COMMON_WORDS)), "  ", ""))
+    docs = docs.withColumn("_hits", F.array_join(F.filter("_words", lambda w: F.array_contains("_frequent", w)), "  ", ""))
     hits = F.concat(F.lit(" "), F.col("_hits"), F.lit(" "))
-    found = [(F.length(hits) - F.length(F.replace(hits, F.lit(f" {w} "), F.lit("")))) / (len(w) + 2) for w in COMMON_WORDS]
+
+    def found(word: Column) -> Column:
+        spaced = F.concat(F.lit(" "), word, F.lit(" "))
+        return F.coalesce((F.length(hits) - F.length(F.replace(hits, spaced, F.lit("")))) / F.length(spaced), F.lit(0.0))
+
     return (
         docs.withColumn("_classes", _share(classes, F.col("_length")))
-        .withColumn("_found", F.array(*found))
+        .withColumn("_found", F.array(*(found(F.get("_frequent", F.lit(i))) for i in range(COMMON_WORDS))))
         .withColumn("_common", _share(F.concat(F.array(n_words - F.aggregate("_found", F.lit(0.0), lambda s, x: s + x)), F.col("_found")), n_words))
-        .drop("_hits", "_found")
+        .drop("_hits", "_found", "_of", "_frequent")
     )
 
 
@@ -104,7 +119,7 @@ def language_references(rows: DataFrame, rules: QualityRules = QualityRules(), l
         .agg(
             F.count(F.lit(1)).alias("_docs"),
             medians("_classes", 7).alias("_ref_classes"),
-            medians("_common", len(COMMON_WORDS) + 1).alias("_ref_common"),
+            medians("_common", COMMON_WORDS + 1).alias("_ref_common"),
         )
         .where(F.col("_docs") >= rules.min_reference_docs)
         .drop("_docs")
@@ -167,7 +182,7 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "t
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rest, dropped = F.col("_rest"), ("_words", "_rest", "_windows", "_placed", "_lines")
     measured = (
-        with_histograms(docs, text)
+        with_histograms(docs, text, lang)
         .withColumn("_windows", repeated_words(F.col("_words")))
         .withColumn("_placed", _sorted_windows(F.col("_windows")))
         .withColumn("_lines", lines)
