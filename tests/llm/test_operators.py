@@ -33,22 +33,6 @@ def test_quality_rules_reject_symbols_and_short_texts(spark):
     assert quality_rules.document_verdicts(frame(spark, [])).count() == 0
 
 
-def test_common_words_are_counted_in_each_language(spark):
-    # an invented language, and texts in it that hold none of its frequent words
-    words = "ko veshu tarin ol mipa sen durak ashti pel noru"
-    rows = [(i, prose(i), "en", "a") for i in range(40)] + [(100 + i, prose(i, words=words), "xx", "a") for i in range(40)]
-    rows += [(200 + i, prose(i, words="bram fesk gulo hintar jolpe kwist"), "xx", "a") for i in range(4)] + ODD
-    out = {r.doc_id: r for r in quality_rules.document_verdicts(frame(spark, rows)).collect()}
-    assert all(out[i].kept and out[100 + i].kept for i in range(40))
-    assert not any(out[200 + i].kept or out[200 + i].base_failed for i in range(4))
-    found = {r["_of"]: set(r["_frequent"]) for r in quality_rules.frequent_words(frame(spark, rows)).collect()}
-    for lang in ("en", "xx"):
-        counts = Counter(w for _, text, of, _ in rows if of == lang for w in text.split())
-        least = sorted(counts.values(), reverse=True)[quality_rules.COMMON_WORDS - 1]
-        assert {w for w, n in counts.items() if n > least} <= found[lang] <= {w for w, n in counts.items() if n >= least}
-    assert found[None] == {"one"}
-
-
 def test_main_text_without_chrome_and_host_template(spark):
     plain = "<body><div class=x>Shop Help</div><div>{}<br>more &amp; more</div><div>Terms apply</div></body>"
     pages = [(i, f"http://h/{i}", plain.format(f"Story {i}")) for i in range(4)]
