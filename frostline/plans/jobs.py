@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frostline.functions import terms as T
-from frostline.operators import billing, derive, integrity, mart, operations, quality, reports, sequence, trips, views
-from frostline.plans import archive, catalog, corrections, layouts, quarantine, reporting_tables, snapshots, store
+from frostline.operators import billing, derive, dispatch, integrity, mart, operations, quality, reports, sensors, sequence, trips, views
+from frostline.plans import archive, catalog, corrections, customer_records, layouts, quarantine, reporting_tables, snapshots, store
 from frostline.session import checkpoint_root, get_session, scratch_path
 from frostline.sources.schema import DEFAULT_SOURCE_SYSTEM, SOURCE_SYSTEMS, TABLES
 from frostline.sources.tables import Tables, check_stored_types, load_raw_tables, load_tables, read_raw
@@ -106,6 +106,10 @@ excursion_episodes = _job(operations.excursion_episodes)
 fleet_utilization = _job(trips.fleet_utilization)
 trip_monitoring_record = _job(trips.trip_monitoring_record)
 stage_durations = _job(trips.stage_durations)
+daily_status_counts = _job(dispatch.daily_status_counts)
+empty_moves = _job(dispatch.empty_moves)
+late_delivery_risk = _job(dispatch.late_delivery_risk)
+sensor_agreement = _job(sensors.sensor_agreement)
 receivables_rollforward = _job(billing.receivables_rollforward)
 
 
@@ -412,6 +416,11 @@ def unify_locations(spark, path, out=None):
     return corrections.unify_locations(spark, _out(spark, out, "locations"), load_tables(spark, path))
 
 
+def publish_customer_records(spark, path, out=None):
+    """Write shipments, events, readings and invoices by the customer they belong to; rows per customer."""
+    return customer_records.publish(spark, _out(spark, out, "customer-records"), load_tables(spark, path))
+
+
 def validate_batch(t: Tables, table: str, batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Violations of the batch rows only: rules, keys against stored rows, references."""
     spec = TABLES[table]
@@ -537,6 +546,7 @@ OPTIONS = {
     "as_of": (str, "reporting date, such as 2026-07-16"),
     "cutoff": (str, "instant from which rows are new, or before which trips are closed"),
     "limit": (int, "rows to return"),
+    "window_minutes": (float, "minutes that two sensors' readings may be apart"),
     "threshold": (Decimal, "degrees from the target above which a reading is an excursion"),
     "customer_id": (int, "customer to look up"),
     "parent": (str, "table to delete from"),
