@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import pandas as pd
@@ -105,8 +105,26 @@ def inserted(docs: DataFrame, rank_file: str, tokenizer: str) -> DataFrame:
     return counted.select("source", "lang", F.lit(tokenizer).alias("tokenizer"), "n_tokens", F.lit(1).alias("sign"))
 
 
+def revised(old: DataFrame, new: DataFrame, rank_file: str, tokenizer: str) -> DataFrame:
+    """Changes that put the documents ``new`` in the place of ``old``; with an empty ``new`` they are deletes.
+
+    Only documents that were changed are needed. Rows that are in both cancel out before any token is counted. Equal
+    rows become one change, whose sign says how many came (above zero) or went.
+    """
+    keys = ("source", "lang", "text")
+    both = old.select(*keys, F.lit(-1).alias("sign")).unionByName(new.select(*keys, F.lit(1).alias("sign")))
+    left = both.groupBy(*keys).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    return with_token_counts(left, rank_file).select("source", "lang", F.lit(tokenizer).alias("tokenizer"), "n_tokens", "sign")
+
+
+def batch_totals(spark: SparkSession, batches: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """The totals of a new rollup to which ``batches`` (id and changes) were committed in order; repeated ids count once."""
+    rollup = TokenRollup(spark, scratch_path(spark, "token-rollup"))
+    for batch_id, changes in batches:
+        rollup.commit(batch_id, changes)
+    return rollup.totals()
+
+
 def document_token_totals(docs: DataFrame, rank_file: str, tokenizer: str = "byte-bpe-50k") -> DataFrame:
     """The totals of a new rollup into which every document was inserted."""
-    rollup = TokenRollup(docs.sparkSession, scratch_path(docs.sparkSession, "token-rollup"))
-    rollup.commit("all-documents", inserted(docs, rank_file, tokenizer))
-    return rollup.totals()
+    return batch_totals(docs.sparkSession, [("all-documents", inserted(docs, rank_file, tokenizer))])
