@@ -140,13 +140,16 @@ def validate_unique(t: Tables) -> DataFrame:
 def foreign_key_violations(df: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame | None:
     """Child rows whose non-null reference matches no parent id.
 
-    The rows are read once and looked up in the id set of each parent.
+    The rows are read once and looked up in the id set of each parent. Ids of a parent that is itself a child, such as
+    shipments, are hashed: the rows then needn't be sorted, however many name one parent.
     """
     checked = [fk for fk in table.foreign_keys if fk.column in df.columns and fk.parent in parents]
     rows = df.select(*{c: None for c in (table.key, *(fk.column for fk in checked)) if c in df.columns})
     rules = []
     for n, fk in enumerate(checked):
         ids = parents[fk.parent].select(F.col(TABLES[fk.parent].key).alias(f"_id{n}")).distinct()
+        if TABLES[fk.parent].foreign_keys:
+            ids = ids.hint("shuffle_hash")
         rows = rows.join(ids, F.col(fk.column) == F.col(f"_id{n}"), "left")
         rules.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_id{n}").isNull(), F.lit(fk.name)))
     return _explode_rules(rows, table, rules)

@@ -97,3 +97,21 @@ def canonical(value):
 
 def canonical_rows(rows) -> list[tuple]:
     return [tuple(canonical(v) for v in row) for row in rows]
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of the tables that a store writes, by their columns, with joins planned as for large tables."""
+    from frostline.plans import store
+
+    plans, write = [], store.write_table
+
+    def recorded(df, path):
+        plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        write(df, path)
+
+    monkeypatch.setattr(store, "write_table", recorded)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield plans
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

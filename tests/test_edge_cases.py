@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from frostline.operators import integrity, quality, reports, views
+from frostline.sources.schema import TABLES
 from tests.builders import customer, event, invoice, location, make_tables, reading, shipment, ts
 
 
@@ -326,3 +327,10 @@ def test_dates_are_utc_whatever_the_session_zone(spark):
     assert months == [(dt.date(2026, 2, 1), 1), (dt.date(2026, 3, 1), 1)]
     assert invoices[1][0] == dt.date(2026, 3, 2)
     assert invoices[1][1] == dt.datetime(2026, 3, 8)
+
+
+def test_rows_are_not_sorted_to_look_up_their_shipment(spark, written_plans):
+    t = make_tables(spark, shipments=[shipment(1)], temperature_readings=[reading(1, 1, "2.00"), reading(2, 9, "2.00")])
+    found = integrity.foreign_key_violations(t.temperature_readings, TABLES["temperature_readings"], dict(t.items()))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r.row_key for r in found.collect()] == ["2"]
