@@ -26,7 +26,7 @@ def daily_summary(readings: DataFrame, shipments: DataFrame, threshold=T.EXCURSI
     """
     day = T.utc_date("recorded_at").alias("reading_date")
     per = T.distinct_readings(readings, "shipment_id", "recorded_at", "temperature_c").groupBy("shipment_id", day, "temperature_c")
-    counts = per.agg(F.count(F.lit(1)).alias("n")).join(shipments.select("shipment_id", "required_temperature_c"), "shipment_id")
+    counts = per.agg(F.count(F.lit(1)).alias("n")).join(shipments.select("shipment_id", "required_temperature_c").hint("shuffle_hash"), "shipment_id")
     warm = T.deviation(F.col("temperature_c"), F.col("required_temperature_c")) > F.lit(threshold)
     return counts.groupBy("shipment_id", "reading_date").agg(
         F.sum("n").alias("reading_count"),
@@ -45,15 +45,18 @@ def archive_readings(spark: SparkSession, root: str, shipments: DataFrame, readi
     before = (store.current_manifest(spark, root) or {"tables": {}})["tables"]
     read = lambda paths: spark.read.schema(TABLES[LIVE].schema()).parquet(*paths)
     live = read(before[LIVE]) if LIVE in before else readings
-    closed = shipments.where(F.col("actual_delivery_at") < T.instant_lit(cutoff)).select("shipment_id").distinct()
+    # ids are hashed, so that the readings, many of which can belong to one trip, needn't be sorted by trip
+    closed = shipments.where(F.col("actual_delivery_at") < T.instant_lit(cutoff)).select("shipment_id").hint("shuffle_hash")
     moved = live.join(closed, "shipment_id", "left_semi").select(*live.columns)
     if SUMMARY in before and moved.isEmpty():
         return spark.read.parquet(*before[SUMMARY])
     written = store.write_frames(root, {LIVE: live.join(closed, "shipment_id", "left_anti").select(*live.columns), ARCHIVE: moved})
     archive = before.get(ARCHIVE, []) + written[ARCHIVE]
-    touched = read(written[ARCHIVE]).select("shipment_id").distinct()
-    days = daily_summary(read(archive).join(touched, "shipment_id", "left_semi"), shipments, threshold)
-    if SUMMARY in before:
+    if SUMMARY not in before:
+        days = daily_summary(read(archive), shipments, threshold)
+    else:
+        touched = read(written[ARCHIVE]).select("shipment_id").distinct().hint("shuffle_hash")
+        days = daily_summary(read(archive).join(touched, "shipment_id", "left_semi"), shipments, threshold)
         days = spark.read.parquet(*before[SUMMARY]).join(touched, "shipment_id", "left_anti").select(*days.columns).unionByName(days)
     written |= store.write_frames(root, {SUMMARY: days})
 

@@ -61,3 +61,12 @@ def test_archive_rerun_late_arrivals_and_a_stopped_run(spark, tmp_path, monkeypa
     assert len(stored(spark, root)[0]) == len(live) + 3
     assert {tuple(r) for r in run()} == by_hand(rows + late)
     assert [len(part) for part in stored(spark, root)] == [len(live) + 1, len(old) + 2]
+
+
+def test_readings_are_never_sorted_by_trip(spark, tmp_path, written_plans):
+    t, _ = tables(spark, 50)
+    run = lambda: archive.archive_readings(spark, str(tmp_path), t.shipments, t.temperature_readings, CUTOFF)
+    run()
+    store.append_batch(spark, str(tmp_path), archive.LIVE, make_tables(spark, temperature_readings=[reading(9000, 1, "9.00")]).temperature_readings)
+    run()
+    assert len(written_plans) == 7 and not any("SortMergeJoin" in plan for _, plan in written_plans)
