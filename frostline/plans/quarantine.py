@@ -27,55 +27,96 @@ INVALID, DUPLICATE, ORPHAN = "invalid", "duplicate", "orphan"
 ASIDE = "quarantined_{}"
 # Tables whose newest row wins a shared key, since re-issued documents replace earlier ones.
 NEWEST_WINS = ("invoices",)
+# Findings with up to so many rows (of one or two numbers) are sent to every executor instead of shuffling the table.
+BROADCAST_ROWS = 2_000_000
 
 
 def _any(rules: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, [rule.isNotNull() for rule in rules], F.lit(False))
 
 
-def _with_reason(raw: DataFrame, table: Table) -> DataFrame:
-    """Different rows of ``raw`` with ``_reason`` invalid or NULL."""
-    rows = raw.distinct()
-    if table.name == "shipments":
-        given = F.col("source_system") if "source_system" in rows.columns else F.lit(None)
-        rows = rows.withColumn("source_system", F.coalesce(given, F.lit(DEFAULT_SOURCE_SYSTEM)))
+def _with_source(raw: DataFrame, table: Table) -> DataFrame:
+    """``raw`` with the default source system where a shipment has none."""
+    if table.name != "shipments":
+        return raw
+    given = F.col("source_system") if "source_system" in raw.columns else F.lit(None)
+    return raw.withColumn("source_system", F.coalesce(given, F.lit(DEFAULT_SOURCE_SYSTEM)))
+
+
+def _with_reason(rows: DataFrame, table: Table) -> DataFrame:
+    """``rows`` with ``_reason`` invalid or NULL, and a hash of their ``_content``."""
     misfit = _any(integrity.type_rules(rows, table))
-    return rows.withColumn(
-        "_reason", F.when(misfit | _any(integrity.not_null_rules(rows, table)) | _any(integrity.check_rules(rows, table)), INVALID)
-    )
+    invalid = misfit | _any(integrity.not_null_rules(rows, table)) | _any(integrity.check_rules(rows, table))
+    return rows.withColumns({"_content": F.xxhash64(*rows.columns), "_reason": F.when(invalid, INVALID)})
+
+
+class _Findings:
+    """Intermediate findings about rows, each written once to a folder of their own."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.written = spark, scratch_path(spark, "judged"), 0
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.written += 1
+        path = f"{self.folder}/{self.written}.parquet"
+        store.write_table(df, path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def lookup(self, df: DataFrame) -> DataFrame:
+        """``df`` to be joined to whole rows: if it is short, they stay where they are."""
+        kept = self.keep(df)
+        return F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
+
 
+def _beaten(rows: DataFrame, table: Table, findings: _Findings) -> DataFrame:
+    """Key and ``_content`` of the valid rows that share a unique key with a valid row that has precedence.
 
-def _without_duplicates(rows: DataFrame, table: Table) -> DataFrame:
-    """``rows`` with ``_reason`` duplicate where a valid row with precedence shares a unique key."""
+    Hashes of the keys tell which rows can share one; only those are compared.
+    """
+    valid = rows.where("_reason IS NULL")
+    hashes = [
+        F.when(reduce(lambda a, b: a & b, [F.col(p).isNotNull() for p in parts]), F.xxhash64(F.lit(n), *parts))
+        for n, (_, parts) in enumerate(table.unique)
+    ]
+    columns = dict.fromkeys([table.key, *(p for _, parts in table.unique for p in parts)])
+    held = valid.select(*columns, "_content", F.explode(F.array_compact(F.array(*hashes))).alias("_hash"))
+    # repeats of a row have its content, so they share nothing with each other
+    shared = held.groupBy("_hash").agg(F.min("_content").alias("a"), F.max("_content").alias("b")).where("a <> b").select("_hash")
+    rivals = findings.keep(held.join(findings.lookup(shared), "_hash", "left_semi").drop("_hash").distinct())
     # rows that differ but share an id are told apart by their content
-    content = F.xxhash64(*[c for c in rows.columns if c != "_reason"])
     age = F.col(table.key).cast("bigint")
-    rows = rows.withColumn("_rank", F.struct((-age if table.name in NEWEST_WINS else age).alias("age"), content.alias("content")))
-    valid = rows.where("_reason IS NULL")
-    beaten = F.lit(False)
-    for n, (_, parts) in enumerate(table.unique):
-        # only keys that several rows share are joined back
-        shared = valid.dropna(subset=list(parts)).groupBy(*parts).agg(F.min("_rank").alias(f"_first{n}"), F.count(F.lit(1)).alias("_rows"))
-        rows = rows.join(shared.where("_rows > 1").drop("_rows"), list(parts), "left")
-        beaten = beaten | F.coalesce(F.col("_rank") > F.col(f"_first{n}"), F.lit(False))
-    rows = rows.withColumn("_reason", F.coalesce("_reason", F.when(beaten, DUPLICATE)))
-    return rows.drop("_rank", *(f"_first{n}" for n in range(len(table.unique))))
-
-
-def _with_parents(rows: DataFrame, table: Table, accepted: dict[str, DataFrame]) -> DataFrame:
-    """``rows`` with ``_reason`` orphan where a required parent isn't accepted, and other missing parents in ``_cleared``."""
+    rivals = rivals.withColumn("_rank", F.struct((-age if table.name in NEWEST_WINS else age).alias("age"), F.col("_content").alias("content")))
+    beaten = []
+    for _, parts in table.unique:
+        first = rivals.groupBy(*parts).agg(F.min("_rank").alias("_first"))
+        losers = rivals.join(first, list(parts)).where("_rank > _first")
+        beaten.append(losers.select(F.col(table.key).alias("_beaten"), F.col("_content").alias("_beaten_content")))
+    return reduce(DataFrame.union, beaten).distinct()
+
+
+def _judged(raw: DataFrame, table: Table, accepted: dict[str, DataFrame], findings: _Findings) -> DataFrame:
+    """Different rows of ``raw`` with ``_reason`` (NULL: accepted) and ``_cleared``, the references to clear.
+
+    What is wrong with rows is found from their keys alone, so that whole rows are shuffled once, to drop repeats.
+    """
+    rows = _with_source(raw, table)
+    beaten = findings.lookup(_beaten(_with_reason(rows, table), table, findings))
+    rows = _with_reason(rows.distinct(), table)
+    rows = rows.join(beaten, (F.col(table.key) == F.col("_beaten")) & (F.col("_content") == F.col("_beaten_content")), "left")
     orphan, cleared = F.lit(False), []
     for n, fk in enumerate(table.foreign_keys):
-        parents = accepted[fk.parent].select(F.col(TABLES[fk.parent].key).alias(f"_parent{n}"))
-        rows = rows.join(parents, F.col(fk.column) == F.col(f"_parent{n}"), "left")
-        missing = F.col(f"_parent{n}").isNull()
+        parents = accepted[fk.parent].select(F.col(TABLES[fk.parent].key).alias("_parent"))
+        named = raw.select(F.col(fk.column).alias(f"_missing{n}")).dropna().distinct()
+        absent = findings.lookup(named.join(parents, F.col(f"_missing{n}") == F.col("_parent"), "left_anti"))
+        rows = rows.join(absent, F.col(fk.column) == F.col(f"_missing{n}"), "left")
+        missing = F.col(f"_missing{n}").isNotNull()
         if fk.on_delete == "set_null":
             cleared.append(F.when(missing, fk.column))
         else:
             orphan = orphan | missing
-    reason = F.coalesce("_reason", F.when(orphan, ORPHAN))
+    reason = F.coalesce("_reason", F.when(F.col("_beaten").isNotNull(), DUPLICATE), F.when(orphan, ORPHAN))
     rows = rows.withColumns({"_reason": reason, "_cleared": F.array_compact(F.array(*cleared).cast("array<string>"))})
-    return rows.drop(*(f"_parent{n}" for n in range(len(table.foreign_keys))))
+    return rows.drop("_content", "_beaten", "_beaten_content", *(f"_missing{n}" for n in range(len(table.foreign_keys))))
 
 
 def judge(spark: SparkSession, raw: Tables) -> dict[str, DataFrame]:
@@ -83,13 +124,9 @@ def judge(spark: SparkSession, raw: Tables) -> dict[str, DataFrame]:
 
     Each table is written once, after its parents, so nothing is judged twice.
     """
-    folder, judged, accepted = scratch_path(spark, "judged"), {}, {}
+    findings, judged, accepted = _Findings(spark), {}, {}
     for name, df in raw.items():
-        table = TABLES[name]
-        rows = _with_parents(_without_duplicates(_with_reason(df, table), table), table, accepted)
-        path = f"{folder}/{name}.parquet"
-        store.write_table(rows, path)
-        judged[name] = spark.read.schema(rows.schema).parquet(path)
+        judged[name] = findings.keep(_judged(df, TABLES[name], accepted, findings))
         accepted[name] = judged[name].where("_reason IS NULL")
     return judged
 

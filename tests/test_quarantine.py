@@ -47,7 +47,9 @@ def test_invalid_rows_are_those_that_the_validators_report(spark, loaded):
     assert {tuple(r) for r in found.collect()} == {(r.table_name, r.row_key) for r in report if r.reason == "invalid"}
 
 
-def test_reasons_in_order_and_down_to_the_last_child(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [quarantine.BROADCAST_ROWS, 0])
+def test_reasons_in_order_and_down_to_the_last_child(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(quarantine, "BROADCAST_ROWS", broadcast_rows)
     t = make_tables(
         spark,
         customers=[customer(1, email="a"), customer(2, email="a"), customer(3, customer_type="SHOP", email="b"), customer(4, email="b"), customer(4, email="b")],
@@ -71,6 +73,23 @@ def test_reasons_in_order_and_down_to_the_last_child(spark, tmp_path):
     assert set(kept) == {1, 3} and kept[1].driver_id is None and kept[1].vehicle_id is None
 
 
+def test_whole_rows_are_shuffled_once(spark, written_plans):
+    t = make_tables(spark, customers=[customer(1)], locations=[location(1), location(2)], shipments=[shipment(1)], temperature_readings=[reading(1, 1, "2.00")])
+    quarantine.judge(spark, t)
+    judged = [plan for columns, plan in written_plans if "_reason" in columns]
+    assert len(judged) == len(TABLE_NAMES)
+    assert [plan.count("Exchange hashpartitioning") for plan in judged] == [1] * len(TABLE_NAMES)
+
+
+def test_a_shipment_without_source_repeats_the_one_with_the_default(spark, tmp_path):
+    t = make_tables(
+        spark, customers=[customer(1)], locations=[location(1), location(2)],
+        shipments=[shipment(1, source_system=None), shipment(1, source_system="SYNTHETIC_GENERATOR")],
+    )
+    manifest = quarantine.load(spark, str(tmp_path), t)
+    assert quarantine.report(spark, manifest).isEmpty() and store.read_store_table(spark, manifest, "shipments").count() == 1
+
+
 def test_clean_tables_become_a_store_whose_views_follow_appends(spark, loaded, tmp_path):
     # the accepted rows, as plain tables
     clean, root = str(tmp_path / "clean"), str(tmp_path / "store")
